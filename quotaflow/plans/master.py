@@ -206,3 +206,18 @@ def merge_new_accounts(existing: DataFrame, later_export: DataFrame) -> tuple[Da
         .unionByName(skipped.agg(F.count(F.lit(1)).alias("n")).select(F.lit("keys_skipped").alias("metric"), "n"))
     )
     return inserts, stats
+
+
+def merge_account_export(spark, table_path: str, later_export: DataFrame) -> DataFrame:
+    """Merge a later account export into the clean account table at ``table_path`` in place.
+
+    New keys are appended with their earliest record; keys already in the table
+    are skipped, so the merge is order-safe and repeating it changes nothing.
+    Returns the merge counts (rows read, inserted, keys skipped), measured
+    before the table changes.
+    """
+    existing = spark.read.parquet(table_path)
+    inserts, stats = merge_new_accounts(existing, later_export)
+    counts = stats.collect()
+    inserts.select(*existing.columns).write.mode("append").parquet(table_path)
+    return spark.createDataFrame([(r["metric"], int(r["n"])) for r in counts], "metric string, n bigint")
