@@ -13,18 +13,25 @@ from tests.compare import assert_same, duck_rows, spark_rows
 ORACLES = oracle_queries()
 
 
-@pytest.fixture(scope="module")
-def duck(sf01):
+def _duck(folder):
     con = duckdb.connect()
     for name in TABLES:
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(sf01, name + '.parquet')}')")
-    yield con
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name + '.parquet')}')")
+    return con
+
+
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request, data_root):
+    folder = os.path.join(data_root, request.param)
+    con = _duck(folder)
+    yield folder, con
     con.close()
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, sf01, duck, name):
-    df = getattr(jobs, name)(spark, sf01)
+def test_job_matches_reference_sql(spark, dataset, name):
+    folder, duck = dataset
+    df = getattr(jobs, name)(spark, folder)
     con_rows = duck_rows(duck, ORACLES[name])
     cols = [d[0] for d in duck.execute(ORACLES[name]).description]
     assert cols == df.columns, f"{name}: column names differ: {cols} vs {df.columns}"
