@@ -44,7 +44,7 @@ def account_opportunity_summary(accounts: DataFrame, opportunities: DataFrame) -
         F.coalesce(F.col("Lost"), F.lit(0)).cast("bigint").alias("Lost"),
         F.coalesce(F.col("_open_amt"), zero).cast("double").alias("Open_Amount"),
         F.coalesce(F.col("_won_amt"), zero).cast("double").alias("Won_Amount"),
-        F.coalesce(F.col("_weighted"), F.lit(0.0)).alias("Weighted_Open_Amount"),
+        F.col("_weighted").alias("Weighted_Open_Amount"),
         F.col("Last_Close_Date").cast("date").alias("Last_Close_Date"),
     )
 
