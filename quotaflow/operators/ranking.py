@@ -10,7 +10,8 @@ distinct values are ranked: they are cut into fixed-width value buckets, each
 bucket is ranked on its own, and a bucket's offset is the count of distinct
 values in the buckets above it.  For values with a fixed number of decimals
 (scores rounded to cents) a bucket holds a bounded number of values, so no
-task grows with the data.  The ranks are then joined back on the value.
+task grows with the data.  The ranks are then joined back on the value,
+broadcast after their row count is checked.
 """
 
 from __future__ import annotations
@@ -19,20 +20,51 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_n_per_group(df: DataFrame, group_cols, order_cols: list[Column], n: int, position: str | None = None):
-    """The first ``n`` rows of each group in ``order_cols`` order; optional 1-based position column."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
+# Spark plans a partial per-group limit only up to this limit
+# (spark.sql.optimizer.windowGroupLimitThreshold).
+GROUP_LIMIT_THRESHOLD = 1000
+SALT_BUCKETS = 64
+
+
+def top_n_per_group(
+    df: DataFrame,
+    group_cols,
+    order_cols: list[Column],
+    n: int,
+    position: str | None = None,
+    salt_buckets: int = SALT_BUCKETS,
+):
+    """The first ``n`` rows of each group in ``order_cols`` order; optional 1-based position column.
+
+    ``order_cols`` must order rows totally (end with a unique key).  Up to the
+    group-limit threshold Spark keeps ``n`` rows per group in each input
+    partition before the shuffle.  Above it, each group is first cut into
+    ``salt_buckets`` pieces by a row hash and the top ``n`` of every piece
+    kept; the group's top ``n`` lies among those, so the final ranking sees at
+    most ``salt_buckets * n`` rows per group however large the group is.
+    """
     name = position or "_position"
+    if n > GROUP_LIMIT_THRESHOLD:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt_buckets))
+        pieces = Window.partitionBy(*group_cols, salt).orderBy(*order_cols)
+        df = df.withColumn("_piece_pos", F.row_number().over(pieces)).where(F.col("_piece_pos") <= F.lit(n)).drop(
+            "_piece_pos")
+    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     out = df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= F.lit(n))
     return out if position else out.drop(name)
 
 
+# Largest number of distinct values whose rank table is broadcast for the join back.
+MAX_BROADCAST_VALUES = 2_000_000
+
+
 def dense_rank_by_value(
     df: DataFrame,
     value: str,
     rank: str,
     descending: bool = True,
     bucket_width: float = 1.0,
+    max_broadcast_values: int = MAX_BROADCAST_VALUES,
 ) -> DataFrame:
     """Add ``rank``: the dense rank of ``value`` over all rows (1 = highest when descending).
 
@@ -56,4 +88,10 @@ def dense_rank_by_value(
         local["_v"],
         F.when(local["_v"].isNotNull(), F.col("_offset") + F.col("_local")).cast("bigint").alias(rank),
     )
+    # Few distinct values means many rows per value: a shuffle join on the value
+    # would put each value's rows in one task, so the rank table is broadcast
+    # when its measured size allows, and shuffle-joined (with adaptive skew
+    # splitting) beyond that.
+    if ranks.count() <= max_broadcast_values:
+        ranks = F.broadcast(ranks)
     return df.join(ranks, v.eqNullSafe(F.col("_v")), "left").drop("_v")

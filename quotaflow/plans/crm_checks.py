@@ -61,8 +61,17 @@ def suspicious_values(
 
 
 def call_log_duplicates(call_log: DataFrame) -> DataFrame:
-    """Call ids posted more than once: number of copies and of distinct versions (nulls equal)."""
-    versions = call_log.groupBy(*call_log.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    """Call ids posted more than once: number of copies and of distinct versions (nulls equal).
+
+    Versions are told apart by two independent hashes of the whole row (96
+    bits, computed map-side), so only ids and hashes are shuffled, not the
+    rows with their free-text notes.  Two different rows of one call id share
+    both hashes with negligible probability.
+    """
+    # Null flags keep rows that differ only in which field is null apart (the hashes skip nulls).
+    cols = [F.col(c) for c in call_log.columns] + [F.col(c).isNull() for c in call_log.columns]
+    row_key = [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
+    versions = call_log.groupBy("Call_ID", *row_key).agg(F.count(F.lit(1)).alias("_copies"))
     return versions.groupBy("Call_ID").agg(
         F.sum("_copies").cast("bigint").alias("Copies"), F.count(F.lit(1)).alias("Versions")
     ).where(F.col("Copies") > 1)

@@ -83,9 +83,10 @@ def test_unknown_reps_near_match(spark):
 
 def test_call_log_duplicates_versions(spark):
     t = dt.datetime(2025, 6, 1)
-    rows = [(1, t, "a", Decimal("1.00")), (1, t, "a", Decimal("1.00")), (1, t, None, Decimal("1.00")),
-            (1, t, None, Decimal("1.00")), (2, t, "b", None)]
-    df = spark.createDataFrame(rows, "Call_ID bigint, Date timestamp_ntz, Notes string, Revenue decimal(18,2)")
+    rows = [(1, t, "a", None, Decimal("1.00")), (1, t, "a", None, Decimal("1.00")),
+            (1, t, None, "a", Decimal("1.00")), (1, t, None, "a", Decimal("1.00")), (2, t, "b", "c", None)]
+    df = spark.createDataFrame(rows, "Call_ID bigint, Date timestamp_ntz, Notes string, Rep_Name string, "
+                                     "Revenue decimal(18,2)")
     assert [tuple(r) for r in crm.call_log_duplicates(df).collect()] == [(1, 4, 2)]
 
 

@@ -120,3 +120,18 @@ def test_inactive_rep_book_lists_every_inactive_rep(spark):
     got = {(r.dataset, r.Rep_Name): (r.Rows, r.Revenue_Potential)
            for r in leads.inactive_rep_book(roster, prospects, accounts).collect()}
     assert got == {("prospects", "Old Rep"): (1, 0.0), ("accounts", "Old Rep"): (0, 0.0)}
+
+
+def test_salted_top_n_equals_plain_top_n(spark):
+    from quotaflow.operators.ranking import top_n_per_group
+
+    rng = random.Random(11)
+    rows = [(i, rng.choice(["A", "B", None]), rng.randint(0, 50)) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id bigint, g string, v int")
+    order = [F.col("v").desc(), F.col("id").asc()]
+    got = {(r.g, r.pos, r.id) for r in top_n_per_group(df, ["g"], order, 1500, position="pos").collect()}
+    expected = set()
+    for g in ("A", "B", None):
+        members = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))[:1500]
+        expected |= {(g, i + 1, r[0]) for i, r in enumerate(members)}
+    assert got == expected
