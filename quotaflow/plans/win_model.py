@@ -106,3 +106,14 @@ def holdout_auc(opportunities: DataFrame, accounts: DataFrame, folds: int = 5) -
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="Win_Probability", labelCol="label",
                                               metricName="areaUnderROC")
     return float(evaluator.evaluate(held))
+
+
+def train_and_score(opportunities: DataFrame, accounts: DataFrame, folds: int = 5) -> tuple[DataFrame, float]:
+    """Train once; return every opportunity's win probability and the held-out ROC AUC."""
+    features = opportunity_features(opportunities, accounts).cache()
+    model = train_win_model(features, folds)
+    scored = score_win_probability(model, features).cache()
+    held = scored.where(F.col("label").isNotNull() & holdout_flag(F.col("Opportunity_ID"), folds))
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="Win_Probability", labelCol="label",
+                                              metricName="areaUnderROC")
+    return scored.select("Opportunity_ID", "Win_Probability"), float(evaluator.evaluate(held))
