@@ -3,8 +3,8 @@
 Each micro-batch's changed rows are written to their own ``_batch=<id>``
 folder with overwrite, so a batch replayed after a failure rewrites the same
 folder instead of adding a second copy.  The current table is the latest
-version of each key.  ``compact`` folds the versions into one snapshot
-folder that later reads start from.
+version of each key.  Only changed keys are written per batch, so the
+versions read grow with the number of changes, not with batches times keys.
 """
 
 from __future__ import annotations
