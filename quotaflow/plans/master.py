@@ -19,6 +19,7 @@ from quotaflow.functions.dates import crm_timestamp, is_missing_text
 from quotaflow.operators.dedup import duplicate_stats, keep_first
 from quotaflow.sources.loaders import (
     ACCOUNT_DATES,
+    ACCOUNT_REQUIRED,
     load_accounts,
     load_activities,
     load_contacts,
@@ -31,22 +32,22 @@ CONTACT_COLUMNS = ["Full_Name", "Phone", "Email"]
 FILLED_COUNTS = ["Total_Interactions", "Calls", "Emails", "Meetings", "Company_Size", "Revenue_Potential"]
 
 
+def _activity_aggregate(acts: DataFrame, keys: list[str]) -> DataFrame:
+    kind = F.col("Activity_Type")
+    return acts.groupBy(*keys).agg(
+        F.count("Activity_ID").alias("Total_Interactions"),
+        F.max("Activity_Date").alias("Last_Contact"),
+        F.min("Activity_Date").alias("First_Contact"),
+        F.count_if(kind == "Call").alias("Calls"),
+        F.count_if(kind == "Email").alias("Emails"),
+        F.count_if(kind == "Meeting").alias("Meetings"),
+    )
+
+
 def activity_summary(activities: DataFrame) -> DataFrame:
     """Per non-null account: activity count, kinds counted exactly, first and last date."""
     acts = activities if dict(activities.dtypes).get("Activity_Date") == "timestamp_ntz" else load_activities(activities)
-    kind = F.col("Activity_Type")
-    return (
-        acts.where(F.col("Account_ID").isNotNull())
-        .groupBy("Account_ID")
-        .agg(
-            F.count("Activity_ID").alias("Total_Interactions"),
-            F.max("Activity_Date").alias("Last_Contact"),
-            F.min("Activity_Date").alias("First_Contact"),
-            F.count_if(kind == "Call").alias("Calls"),
-            F.count_if(kind == "Email").alias("Emails"),
-            F.count_if(kind == "Meeting").alias("Meetings"),
-        )
-    )
+    return _activity_aggregate(acts.where(F.col("Account_ID").isNotNull()), ["Account_ID"])
 
 
 def primary_contact(contacts: DataFrame) -> DataFrame:
@@ -58,22 +59,50 @@ def primary_contact(contacts: DataFrame) -> DataFrame:
     return best.select("Account_ID", "_c.Contact_ID", *[f"_c.{c}" for c in CONTACT_COLUMNS])
 
 
+def _null_safe_key(df: DataFrame, key: str) -> DataFrame:
+    """Add the two columns of a null-safe join key on ``key``: value (0 when null) and null flag."""
+    return df.withColumn("_k", F.coalesce(F.col(key), F.lit(0).cast(df.schema[key].dataType))).withColumn(
+        "_k_null", F.col(key).isNull())
+
+
 def build_master(
     accounts: DataFrame,
     contacts: DataFrame | None = None,
     activities: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per account key with primary contact and activity counts."""
-    master = load_accounts(accounts)
+    """One row per account key with primary contact and activity counts.
+
+    The three inputs are each aggregated on the same two key columns (the
+    account id with nulls mapped to 0, and a null flag), which is the
+    null-safe form of the account key.  Both joins then meet inputs that are
+    already hash-partitioned on those columns, so neither join shuffles again.
+    """
+    require_columns(accounts, ACCOUNT_REQUIRED, "accounts")
+    keyed = _null_safe_key(accounts, "Account_ID")
+    order = "Export_Seq" if "Export_Seq" in accounts.columns else None
+    if order is None:
+        keyed = keyed.withColumn("_scan_order", F.monotonically_increasing_id())
+        order = "_scan_order"
+    master = keep_first(keyed, ["_k", "_k_null"], order)
+    if order == "_scan_order":
+        master = master.drop("_scan_order")
+    for c in ACCOUNT_DATES:
+        if c in master.columns:
+            master = master.withColumn(c, crm_timestamp(c))
+    keys = ["_k", "_k_null"]
     if contacts is not None:
-        prim = primary_contact(contacts).select(F.col("Account_ID").alias("_cid"), *CONTACT_COLUMNS)
-        master = master.join(prim, master["Account_ID"].eqNullSafe(prim["_cid"]), "left").drop("_cid")
+        clean = _null_safe_key(load_contacts(contacts), "Account_ID")
+        rank_key = F.struct(F.col("Contact_ID").isNull().alias("no_id"), F.col("Contact_ID").alias("id"))
+        prim = clean.groupBy(*keys).agg(F.min_by(F.struct(*CONTACT_COLUMNS), rank_key).alias("_c")).select(
+            *keys, *[F.col(f"_c.{c}").alias(c) for c in CONTACT_COLUMNS])
+        master = master.join(prim, keys, "left")
     else:
         for c in CONTACT_COLUMNS:
             master = master.withColumn(c, F.lit(None).cast("string"))
     if activities is not None:
-        summary = activity_summary(activities).withColumnRenamed("Account_ID", "_aid")
-        master = master.join(summary, master["Account_ID"] == summary["_aid"], "left").drop("_aid")
+        acts = load_activities(activities).where(F.col("Account_ID").isNotNull())
+        summary = _activity_aggregate(_null_safe_key(acts, "Account_ID"), keys)
+        master = master.join(summary, keys, "left")
     else:
         master = master.select(
             "*",
@@ -89,7 +118,7 @@ def build_master(
             master = master.withColumn(
                 c, F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).try_cast("bigint")
             )
-    ordered = [c for c in master.columns if c not in CONTACT_COLUMNS + ACTIVITY_COLUMNS]
+    ordered = [c for c in master.columns if c not in CONTACT_COLUMNS + ACTIVITY_COLUMNS + keys]
     return master.select(*ordered, *CONTACT_COLUMNS, *ACTIVITY_COLUMNS)
 
 
