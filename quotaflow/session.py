@@ -7,9 +7,13 @@ import tempfile
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: ANSI semantics, UTC wall clock, adaptive
-# execution (partition coalescing and skew-join splitting at run time), and a
-# size-checked automatic broadcast for small dimension tables.
+# execution (partition coalescing and skew-join splitting at run time), a
+# size-checked automatic broadcast for small dimension tables, 256 MB scan
+# splits and shuffle partitions sized at run time toward 256 MB, and the
+# RocksDB state store so streaming state can exceed executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.files.maxPartitionBytes": str(256 * 1024 * 1024),
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

@@ -1,9 +1,13 @@
 """Streaming jobs over the dialer log and the activity export.
 
 * ``ingest_call_log``: accepts each call once (the first post with a call
-  time), drops later re-posts however late they come (streaming
-  deduplication state on ``Call_ID``) and quarantines posts without a call time.
-  Both outputs are file sinks, which commit exactly once per batch.
+  time), drops later re-posts however late they come, and quarantines posts
+  without a call time.  Posts arrive in ``Logged_At`` order and a re-post
+  keeps its original's ``Logged_At``, so deduplication within a watermark on
+  ``Logged_At`` is exact: an original is never behind the watermark, and a
+  re-post behind it is a copy of an accepted call and is rightly dropped.
+  The state holds only the call ids of the last ``dedup_horizon``.  Both
+  outputs are file sinks, which commit exactly once per batch.
 * ``live_daily_kpis``, ``live_rep_breakdown``, ``streaming_activity_summary``
   and ``streaming_compensation``: stateful aggregations in update mode whose
   changed rows go to a ``ChangelogTable``.  Late rows are counted in their
@@ -38,10 +42,20 @@ def _run(query) -> None:
         raise error
 
 
-def ingest_call_log(stream: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str) -> None:
+def _first_posts(stream: DataFrame, dedup_horizon: str) -> DataFrame:
+    # Watermarks need a zoned timestamp; the arrival time is copied, used, then dropped.
+    columns = stream.columns
+    arrived = stream.withColumn("_arrival", F.col("Logged_At").cast("timestamp")).withWatermark(
+        "_arrival", dedup_horizon)
+    return arrived.dropDuplicatesWithinWatermark(["Call_ID"]).select(*columns)
+
+
+def ingest_call_log(
+    stream: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str, dedup_horizon: str = "7 days"
+) -> None:
     """Append first posts of each call to ``accepted_path``; posts without a call time go to quarantine."""
-    accepted = stream.where(F.col("Date").isNotNull()).dropDuplicates(["Call_ID"])
-    quarantined = stream.where(F.col("Date").isNull()).dropDuplicates(["Call_ID"])
+    accepted = _first_posts(stream.where(F.col("Date").isNotNull()), dedup_horizon)
+    quarantined = _first_posts(stream.where(F.col("Date").isNull()), dedup_horizon)
     q1 = (accepted.writeStream.format("parquet").outputMode("append")
           .option("checkpointLocation", f"{checkpoint}/accepted").trigger(availableNow=True).start(accepted_path))
     q2 = (quarantined.writeStream.format("parquet").outputMode("append")
@@ -51,10 +65,20 @@ def ingest_call_log(stream: DataFrame, accepted_path: str, quarantine_path: str,
     _run(q2)
 
 
-def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoint: str) -> None:
-    query = (aggregated.writeStream.outputMode("update").foreachBatch(table.write_batch)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    _run(query)
+# Set to a processing-time interval (for example "1 minute") to keep the live
+# jobs running; the default processes what has arrived and stops.
+LIVE_TRIGGER: str | None = None
+
+
+def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoint: str, every: str | None = None):
+    """Start the update-mode query; with ``every`` it keeps running and the query is returned."""
+    every = every or LIVE_TRIGGER
+    writer = (aggregated.writeStream.outputMode("update").foreachBatch(table.write_batch)
+              .option("checkpointLocation", checkpoint))
+    if every:
+        return writer.trigger(processingTime=every).start()
+    _run(writer.trigger(availableNow=True).start())
+    return None
 
 
 def run_live_daily_kpis(stream: DataFrame, output: str, checkpoint: str) -> ChangelogTable:

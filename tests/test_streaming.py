@@ -119,3 +119,30 @@ def test_streaming_activity_summary_matches_batch(spark, sf01, tmp_path):
     got = live.streaming_activity_summary(spark, table)
     assert_same([tuple(r) for r in got.collect()], [tuple(r) for r in ms.activity_summary(acts).collect()],
                 "streamed activity summary")
+
+
+def test_ingest_drops_reposts_inside_and_beyond_the_horizon(spark, tmp_path):
+    import datetime as dt
+
+    def post(call_id, logged, date="keep"):
+        when = dt.datetime(2025, 6, 1) + dt.timedelta(days=logged)
+        call_time = when - dt.timedelta(hours=1) if date == "keep" else None
+        return (call_id, call_time, when, "R", "East", 1, "c", "Converted", "Retention", None, None, None)
+
+    batches = [
+        [post(1, 0), post(2, 0), post(9, 0, date=None)],
+        [post(3, 2), post(1, 0)],            # re-post of call 1 within the horizon
+        [post(4, 30), post(9, 0, date=None)],  # moves the watermark far ahead
+        [post(2, 0), post(5, 31)],           # re-post of call 2 behind the watermark
+    ]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    base = str(tmp_path / "out")
+    for i, rows in enumerate(batches):
+        spark.createDataFrame(rows, CALL_LOG_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _drop_in(str(tmp_path / f"b{i}"), str(inbox), i)
+        live.ingest_call_log(export_stream(spark, str(inbox), CALL_LOG_SCHEMA, "call_log-*.parquet"),
+                             f"{base}/calls", f"{base}/quarantine", f"{base}/ckpt", dedup_horizon="7 days")
+    calls = sorted(r.Call_ID for r in spark.read.parquet(f"{base}/calls").collect())
+    assert calls == [1, 2, 3, 4, 5]
+    assert [r.Call_ID for r in spark.read.parquet(f"{base}/quarantine").collect()] == [9]
