@@ -15,8 +15,10 @@
   day and rep, account, or month, rep and territory.
 
 Every job takes a checkpoint folder; running it again with the same folder
-resumes where it stopped without losing or double counting rows.  Runs use
-the available-now trigger: process everything that has arrived, then stop.
+resumes where it stopped without losing or double counting rows.  By
+default a run processes everything that has arrived and stops (available-now
+trigger); pass ``every`` (for example ``"1 minute"``) to keep it running,
+with the query listed in ``spark.streams.active``.
 """
 
 from __future__ import annotations
@@ -65,14 +67,8 @@ def ingest_call_log(
     _run(q2)
 
 
-# Set to a processing-time interval (for example "1 minute") to keep the live
-# jobs running; the default processes what has arrived and stops.
-LIVE_TRIGGER: str | None = None
-
-
 def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoint: str, every: str | None = None):
     """Start the update-mode query; with ``every`` it keeps running and the query is returned."""
-    every = every or LIVE_TRIGGER
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(table.write_batch)
               .option("checkpointLocation", checkpoint))
     if every:
@@ -81,7 +77,7 @@ def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoin
     return None
 
 
-def run_live_daily_kpis(stream: DataFrame, output: str, checkpoint: str) -> ChangelogTable:
+def run_live_daily_kpis(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
     """Keep per-day KPI counts current as calls arrive."""
     table = ChangelogTable(output, ["date"])
     daily = stream.where(F.col("Date").isNotNull()).groupBy(F.to_date("Date").alias("date")).agg(
@@ -91,7 +87,7 @@ def run_live_daily_kpis(stream: DataFrame, output: str, checkpoint: str) -> Chan
         F.count_if(_outcome() == "Converted").alias("converted"),
         F.sum(F.col("Revenue").cast(MONEY)).alias("revenue"),
     )
-    _update_to_changelog(daily, table, checkpoint)
+    _update_to_changelog(daily, table, checkpoint, every)
     return table
 
 
@@ -105,7 +101,7 @@ def live_daily_kpis(spark: SparkSession, table: ChangelogTable) -> DataFrame:
     )
 
 
-def run_live_rep_breakdown(stream: DataFrame, output: str, checkpoint: str) -> ChangelogTable:
+def run_live_rep_breakdown(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
     """Keep per-day, per-rep calls, conversions and revenue current as calls arrive."""
     table = ChangelogTable(output, ["date", "Rep_Name"])
     per_rep = stream.where(F.col("Date").isNotNull() & F.col("Rep_Name").isNotNull()).groupBy(
@@ -114,7 +110,7 @@ def run_live_rep_breakdown(stream: DataFrame, output: str, checkpoint: str) -> C
         F.count_if(_outcome() == "Converted").alias("Conversions"),
         F.sum(F.col("Revenue").cast(MONEY)).alias("Revenue"),
     )
-    _update_to_changelog(per_rep, table, checkpoint)
+    _update_to_changelog(per_rep, table, checkpoint, every)
     return table
 
 
@@ -124,7 +120,7 @@ def live_rep_breakdown(spark: SparkSession, table: ChangelogTable) -> DataFrame:
                       F.coalesce(F.col("Revenue"), F.lit(0).cast(MONEY)).cast("double").alias("Revenue"))
 
 
-def run_streaming_activity_summary(stream: DataFrame, output: str, checkpoint: str) -> ChangelogTable:
+def run_streaming_activity_summary(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
     """Keep per-account activity counts and first and last contact current as activities arrive."""
     table = ChangelogTable(output, ["Account_ID"])
     kind = F.col("Activity_Type")
@@ -137,7 +133,7 @@ def run_streaming_activity_summary(stream: DataFrame, output: str, checkpoint: s
         F.count_if(kind == "Email").alias("Emails"),
         F.count_if(kind == "Meeting").alias("Meetings"),
     )
-    _update_to_changelog(summary, table, checkpoint)
+    _update_to_changelog(summary, table, checkpoint, every)
     return table
 
 
@@ -147,7 +143,7 @@ def streaming_activity_summary(spark: SparkSession, table: ChangelogTable) -> Da
         F.col("First_Contact").cast("timestamp_ntz").alias("First_Contact"), "Calls", "Emails", "Meetings")
 
 
-def run_streaming_compensation(stream: DataFrame, output: str, checkpoint: str) -> ChangelogTable:
+def run_streaming_compensation(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
     """Keep the monthly revenue split per rep and territory current as calls arrive."""
     table = ChangelogTable(output, ["Period", "Rep_Name", "Territory"])
     kind = F.col("Revenue_Type")
@@ -159,7 +155,7 @@ def run_streaming_compensation(stream: DataFrame, output: str, checkpoint: str)
         F.sum(F.when(kind == "Retention", revenue)).alias("_ret"),
         F.sum(F.when(kind == "Acquisition", revenue)).alias("_acq"),
     )
-    _update_to_changelog(split, table, checkpoint)
+    _update_to_changelog(split, table, checkpoint, every)
     return table
 
 
