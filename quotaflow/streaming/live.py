@@ -77,7 +77,9 @@ def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoin
     return None
 
 
-def run_live_daily_kpis(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
+def run_live_daily_kpis(
+    stream: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> ChangelogTable:
     """Keep per-day KPI counts current as calls arrive."""
     table = ChangelogTable(output, ["date"])
     daily = stream.where(F.col("Date").isNotNull()).groupBy(F.to_date("Date").alias("date")).agg(
@@ -101,7 +103,9 @@ def live_daily_kpis(spark: SparkSession, table: ChangelogTable) -> DataFrame:
     )
 
 
-def run_live_rep_breakdown(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
+def run_live_rep_breakdown(
+    stream: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> ChangelogTable:
     """Keep per-day, per-rep calls, conversions and revenue current as calls arrive."""
     table = ChangelogTable(output, ["date", "Rep_Name"])
     per_rep = stream.where(F.col("Date").isNotNull() & F.col("Rep_Name").isNotNull()).groupBy(
@@ -120,7 +124,9 @@ def live_rep_breakdown(spark: SparkSession, table: ChangelogTable) -> DataFrame:
                       F.coalesce(F.col("Revenue"), F.lit(0).cast(MONEY)).cast("double").alias("Revenue"))
 
 
-def run_streaming_activity_summary(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
+def run_streaming_activity_summary(
+    stream: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> ChangelogTable:
     """Keep per-account activity counts and first and last contact current as activities arrive."""
     table = ChangelogTable(output, ["Account_ID"])
     kind = F.col("Activity_Type")
@@ -143,7 +149,9 @@ def streaming_activity_summary(spark: SparkSession, table: ChangelogTable) -> Da
         F.col("First_Contact").cast("timestamp_ntz").alias("First_Contact"), "Calls", "Emails", "Meetings")
 
 
-def run_streaming_compensation(stream: DataFrame, output: str, checkpoint: str, every: str | None = None) -> ChangelogTable:
+def run_streaming_compensation(
+    stream: DataFrame, output: str, checkpoint: str, every: str | None = None
+) -> ChangelogTable:
     """Keep the monthly revenue split per rep and territory current as calls arrive."""
     table = ChangelogTable(output, ["Period", "Rep_Name", "Territory"])
     kind = F.col("Revenue_Type")
