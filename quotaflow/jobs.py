@@ -395,3 +395,18 @@ def streaming_compensation(spark, data_dir):
     base = _run_folder(spark, "streaming_compensation")
     table = live.run_streaming_compensation(_call_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
     return live.streaming_compensation(spark, table, _t(spark, data_dir, "comp_plan"))
+
+
+# Further jobs.
+
+def stale_accounts(spark, data_dir):
+    return ms.stale_accounts(
+        _t(spark, data_dir, "accounts"),
+        read_optional(spark, data_dir, "contacts"),
+        read_optional(spark, data_dir, "activities"),
+        AS_OF,
+    )
+
+
+def rep_outcome_mix(spark, data_dir):
+    return rp.rep_outcome_mix(_t(spark, data_dir, "call_log"))

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotaflow.functions.dates import crm_timestamp, is_missing_text
+from quotaflow.functions.dates import crm_timestamp, days_between, is_missing_text, ts_literal
 from quotaflow.operators.dedup import duplicate_stats, keep_first
 from quotaflow.sources.loaders import (
     ACCOUNT_DATES,
@@ -250,3 +250,24 @@ def merge_account_export(spark, table_path: str, later_export: DataFrame) -> Dat
     counts = stats.collect()
     inserts.select(*existing.columns).write.mode("append").parquet(table_path)
     return spark.createDataFrame([(r["metric"], int(r["n"])) for r in counts], "metric string, n bigint")
+
+
+def stale_accounts(
+    accounts: DataFrame,
+    contacts: DataFrame | None,
+    activities: DataFrame | None,
+    as_of="2026-01-01 00:00:00",
+    idle_days: int = 90,
+) -> DataFrame:
+    """Master accounts whose last activity is more than ``idle_days`` before ``as_of``, or that have none.
+
+    One row per such account with its owner, territory, last contact, whole
+    days idle (null when never contacted) and activity count, so each rep can
+    re-engage or hand over accounts going cold.
+    """
+    master = build_master(accounts, contacts, activities)
+    idle = days_between(F.col("Last_Contact"), ts_literal(as_of))
+    return master.select(
+        "Account_ID", "Account_Name", "Rep_Name", "Territory", "Last_Contact", idle.alias("Days_Idle"),
+        "Total_Interactions",
+    ).where(F.col("Days_Idle").isNull() | (F.col("Days_Idle") > idle_days))
