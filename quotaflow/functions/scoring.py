@@ -200,23 +200,33 @@ def with_call_scores(
     """Add ``Engagement_Score``, ``LTV_Score``, ``Fit_Score``, ``Combined_Score`` and ``Tier``.
 
     Expects cleaned inputs: ``Last_Contact`` parsed, the four numbers zero-filled.
+    ``LTV_Score`` and ``Fit_Score`` do not depend on ``as_of``; when the input
+    already has them (see ``with_static_call_scores``) they are kept.
     """
+    if "LTV_Score" not in df.columns or "Fit_Score" not in df.columns:
+        df = with_static_call_scores(df)
     lc = F.col("Last_Contact")
     staged = df.withColumn("_days", days_between(lc, as_of))
     staged = staged.withColumn(
         "_e_raw", recency(F.col("_days")) * _d(0.6) + frequency(F.col("Total_Interactions")) * _d(0.4)
-    ).withColumn(
-        "_l_raw", _ltv_raw(F.col("Company_Size"), F.col("Revenue_Potential"), F.col("Historical_Conversion_Rate"))
     )
     staged = staged.withColumn(
         "Engagement_Score", F.when(lc.isNull(), F.lit(0.0)).otherwise(round_exact(F.col("_e_raw"), 2))
-    ).withColumn("LTV_Score", round_exact(F.col("_l_raw"), 2)).withColumn(
-        "Fit_Score", call_fit_score(F.col("Campaign_Type"))
-    ).drop("_days", "_e_raw", "_l_raw")
+    ).drop("_days", "_e_raw")
     staged = _finish(staged, settings, "Combined_Score")
     return staged.withColumn("Tier", assign_tier(F.col("Combined_Score"), settings))
 
 
+def with_static_call_scores(df: DataFrame) -> DataFrame:
+    """Add the call-sheet scores that do not depend on the scoring date: ``LTV_Score`` and ``Fit_Score``."""
+    staged = df.withColumn(
+        "_l_raw", _ltv_raw(F.col("Company_Size"), F.col("Revenue_Potential"), F.col("Historical_Conversion_Rate"))
+    )
+    return staged.withColumn("LTV_Score", round_exact(F.col("_l_raw"), 2)).withColumn(
+        "Fit_Score", call_fit_score(F.col("Campaign_Type"))
+    ).drop("_l_raw")
+
+
 def with_lead_scores(
     df: DataFrame,
     last_contact: Column,

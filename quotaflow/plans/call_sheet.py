@@ -20,6 +20,7 @@ from quotaflow.functions.scoring import (
     ScoreSettings,
     tier_label,
     with_call_scores,
+    with_static_call_scores,
     zero_filled,
 )
 from quotaflow.operators.ranking import top_n_per_group
@@ -143,7 +144,8 @@ def call_sheet_history(
     settings: ScoreSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """One call sheet per day from ``first`` to ``last``, each scored as of its own midnight."""
-    clean = load_prospects(prospects)
+    # Lifetime value and fit do not depend on the run date: score them once, before the days fan out.
+    clean = with_static_call_scores(load_prospects(prospects))
     days = F.sequence(F.lit(str(first)).cast("date"), F.lit(str(last)).cast("date"), F.expr("INTERVAL 1 DAY"))
     per_day = clean.withColumn("Run_Date", F.explode(days))
     scored = add_call_scores(per_day, F.col("Run_Date").cast("timestamp_ntz"), settings)
