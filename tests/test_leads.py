@@ -135,3 +135,14 @@ def test_salted_top_n_equals_plain_top_n(spark):
         members = sorted((r for r in rows if r[1] == g), key=lambda r: (-r[2], r[0]))[:1500]
         expected |= {(g, i + 1, r[0]) for i, r in enumerate(members)}
     assert got == expected
+
+
+def test_fit_by_industry_bonuses(spark):
+    accounts = spark.createDataFrame(
+        [(1, "A", "East", "Plumbing", 100.0, 6000.0, "Subscription Winback", 1),
+         (2, "B", "East", "Dental", 10.0, 100.0, "Referral", 2),
+         (3, "C", "East", "Roofing", float("nan"), None, "Acquisition Winback", 3)],
+        "Account_ID bigint, Account_Name string, Territory string, Industry string, Company_Size double, "
+        "Revenue_Potential double, Campaign_Type string, Export_Seq bigint")
+    got = {r.Account_ID: (r.Fit_Score, r.Industry_Fit_Score) for r in leads.fit_by_industry(accounts).collect()}
+    assert got == {1: (9.0, 10.0), 2: (5.0, 5.0), 3: (6.0, 7.0)}
