@@ -199,22 +199,31 @@ def contact_coverage(accounts: DataFrame, contacts: DataFrame, activities: DataF
 def orphan_records(accounts: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
     """Per child export: rows, rows without an account reference, rows naming no exported account.
 
-    Child rows are first counted per account reference, so a reference shared by
-    a large share of the rows reaches the join as one row.
+    All children are counted in one aggregation on (dataset, account
+    reference), combined map-side, so a reference shared by a large share of
+    the rows reaches the single join with the exported keys as one row.
     """
     known = accounts.where(F.col("Account_ID").isNotNull()).select(F.col("Account_ID").alias("_k")).distinct()
-    parts = []
-    for dataset, child in children.items():
-        per_ref = child.groupBy("Account_ID").agg(F.count(F.lit(1)).alias("_n"))
-        matched = per_ref.join(known, per_ref["Account_ID"] == known["_k"], "left")
-        parts.append(matched.agg(
-            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("Rows"),
-            F.coalesce(F.sum(F.when(F.col("Account_ID").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
-            .alias("Null_Account"),
-            F.coalesce(F.sum(F.when(F.col("Account_ID").isNotNull() & F.col("_k").isNull(), F.col("_n"))),
-                       F.lit(0)).cast("bigint").alias("Orphans"),
-        ).select(F.lit(dataset).alias("dataset"), "Rows", "Null_Account", "Orphans"))
-    return reduce(DataFrame.unionByName, parts)
+    refs = reduce(DataFrame.unionByName, [
+        child.select(F.lit(dataset).alias("dataset"), F.col("Account_ID").cast("bigint").alias("Account_ID"))
+        for dataset, child in children.items()
+    ])
+    per_ref = refs.groupBy("dataset", "Account_ID").agg(F.count(F.lit(1)).alias("_n"))
+    matched = per_ref.join(known, per_ref["Account_ID"] == known["_k"], "left")
+    counted = matched.groupBy("dataset").agg(
+        F.sum("_n").cast("bigint").alias("Rows"),
+        F.coalesce(F.sum(F.when(F.col("Account_ID").isNull(), F.col("_n"))), F.lit(0)).cast("bigint")
+        .alias("Null_Account"),
+        F.coalesce(F.sum(F.when(F.col("Account_ID").isNotNull() & F.col("_k").isNull(), F.col("_n"))),
+                   F.lit(0)).cast("bigint").alias("Orphans"),
+    )
+    # Every child appears, even an empty one.
+    names = accounts.sparkSession.createDataFrame([(d,) for d in children], "dataset string")
+    out = names.join(counted, "dataset", "left")
+    return out.select(
+        "dataset",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("Rows", "Null_Account", "Orphans")],
+    )
 
 
 def merge_new_accounts(existing: DataFrame, later_export: DataFrame) -> tuple[DataFrame, DataFrame]:
