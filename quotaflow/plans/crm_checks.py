@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import crm_timestamp, month_key, strip_space, ts_literal
 from quotaflow.functions.money import exact_sum
-from quotaflow.session import checkpoint_dir
+from quotaflow.session import materialize
 
 
 def _finite(c: Column) -> Column:
@@ -138,10 +138,9 @@ def linked_account_groups(accounts: DataFrame, contacts: DataFrame, max_iteratio
     smallest label of its emails, and labels jump along the account-label
     chain (pointer jumping), so long chains resolve in few rounds.  The graph
     is kept bipartite, so no account pairs are ever generated, and a widely
-    shared email is a single grouping key reduced map-side.  Each round is
-    checkpointed to the shared checkpoint folder to cut lineage.
+    shared email is a single grouping key reduced map-side.  Each round's
+    labels are written to the shared checkpoint folder, which cuts lineage.
     """
-    checkpoint_dir(accounts.sparkSession)
     ids = accounts.where(F.col("Account_ID").isNotNull()).select("Account_ID").distinct()
     edges = (
         contacts.select("Account_ID", email_key(F.col("Email")).alias("key"))
@@ -151,18 +150,19 @@ def linked_account_groups(accounts: DataFrame, contacts: DataFrame, max_iteratio
     )
     # Only emails held by two or more accounts link anything.
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_accounts")).where(F.col("_accounts") > 1).select("key")
-    edges = edges.join(shared, "key", "left_semi").checkpoint()
+    edges = materialize(edges.join(shared, "key", "left_semi"), "linked-edges")
 
-    labels = edges.select("Account_ID").distinct().withColumn("label", F.col("Account_ID")).checkpoint()
-    for _ in range(max_iterations):
+    labels = materialize(edges.select("Account_ID").distinct().withColumn("label", F.col("Account_ID")),
+                         "linked-labels")
+    for round_no in range(max_iterations):
         email_label = edges.join(labels, "Account_ID").groupBy("key").agg(F.min("label").alias("elabel"))
         proposed = edges.join(email_label, "key").groupBy("Account_ID").agg(F.min("elabel").alias("plabel"))
         stepped = labels.join(proposed, "Account_ID", "left").select(
             "Account_ID", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
         hop = stepped.select(F.col("Account_ID").alias("_via"), F.col("label").alias("_hop"))
-        jumped = stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
+        jumped = materialize(stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
             "Account_ID", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ).checkpoint()
+        ), f"linked-labels-{round_no}")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "Account_ID").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

@@ -20,7 +20,7 @@ from quotaflow.functions.scoring import (
 )
 from quotaflow.operators.ranking import dense_rank_by_value
 from quotaflow.plans.master import build_master
-from quotaflow.session import checkpoint_dir
+from quotaflow.session import materialize
 from quotaflow.sources.loaders import load_accounts
 from quotaflow.sources.sinks import write_table
 
@@ -35,9 +35,8 @@ def add_lead_scores(df: DataFrame, last_contact, as_of, settings: ScoreSettings
     when = ts_literal(as_of) if not hasattr(as_of, "alias") else as_of
     scored = with_lead_scores(df, last_contact, when, settings)
     # The rank reads the scores twice (distinct values, then the join back);
-    # a reliable checkpoint computes the scored table once and cuts its lineage.
-    checkpoint_dir(df.sparkSession)
-    return dense_rank_by_value(scored.checkpoint(), "Priority_Score", "Priority_Rank")
+    # writing the scored table to the shared checkpoint folder computes it once.
+    return dense_rank_by_value(materialize(scored, "scored-leads"), "Priority_Score", "Priority_Rank")
 
 
 def prioritize_leads(
