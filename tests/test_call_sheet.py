@@ -137,3 +137,23 @@ def test_assign_calls_round_robin(spark, four):
     dealt = cs.assign_calls_by_roster(data, roster, AS_OF).collect()
     assert [(r.Slot, r.Assigned_Rep, r.Prospect_ID) for r in dealt] == [
         (1, "Ann", 4), (2, "Bob", 1), (3, "Bob", 3), (4, "Bob", 2)]
+
+
+def test_basic_call_sheet_properties(spark, four):
+    """The properties a call-sheet user relies on, on the four-row example."""
+    from quotaflow.sources.loaders import load_prospects
+    from quotaflow.functions.scoring import assign_tier, call_fit_score
+
+    assert load_prospects(four).count() == 4
+    scored = cs.score_prospects(four, AS_OF).collect()
+    assert all(0 <= r.Engagement_Score <= 10 and 0 <= r.LTV_Score <= 10 for r in scored)
+    camps = spark.createDataFrame([("Subscription Winback",), ("Acquisition Winback",), ("Expired with Payment",)],
+                                  "c string")
+    assert [r[0] for r in camps.select(call_fit_score(F.col("c"))).collect()] == [8.0, 6.0, 7.0]
+    tiers = spark.createDataFrame([(8.0,), (5.5,), (3.0,)], "s double")
+    assert [r[0] for r in tiers.select(assign_tier(F.col("s"))).collect()] == [1, 2, 3]
+    sheet = cs.call_sheet(four, AS_OF).collect()
+    assert sheet and {"Tier", "Combined_Score"} <= set(sheet[0].asDict())
+    assert [r.Tier for r in sheet] == sorted(r.Tier for r in sheet)
+    by_id = {r.Prospect_ID: r.Engagement_Score for r in scored}
+    assert by_id[1] > by_id[2]
