@@ -45,26 +45,32 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 # Account master and data quality.
 
 def load_accounts(spark, data_dir):
+    """Account export cleaned: earliest record per account key, date columns parsed."""
     return loaders.load_accounts(_t(spark, data_dir, "accounts"))
 
 
 def load_contacts(spark, data_dir):
+    """Contact export cleaned: earliest record per contact key, phone and email always present."""
     return loaders.load_contacts(_t(spark, data_dir, "contacts"))
 
 
 def load_activities(spark, data_dir):
+    """Activity export with parsed dates; every row kept, repeats included."""
     return loaders.load_activities(_t(spark, data_dir, "activities"))
 
 
 def activity_summary(spark, data_dir):
+    """Per account: activity counts by kind and first and last activity date."""
     return ms.activity_summary(_t(spark, data_dir, "activities"))
 
 
 def primary_contact(spark, data_dir):
+    """Each account's primary contact: its lowest contact id after deduplication."""
     return ms.primary_contact(_t(spark, data_dir, "contacts"))
 
 
 def build_master(spark, data_dir):
+    """The account master: one cleaned row per account with primary contact and activity counts."""
     return ms.build_master(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
@@ -73,14 +79,17 @@ def build_master(spark, data_dir):
 
 
 def duplicate_count(spark, data_dir):
+    """Rows, distinct keys and removable duplicates of the account and contact exports."""
     return ms.duplicate_count(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "contacts"))
 
 
 def invalid_date_count(spark, data_dir):
+    """Per date column, present values and those that fail to parse."""
     return ms.invalid_date_count(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "activities"))
 
 
 def quality_report(spark, data_dir):
+    """Findings of the master build: duplicate keys removed and dates that failed to parse."""
     return ms.quality_report(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
@@ -89,11 +98,13 @@ def quality_report(spark, data_dir):
 
 
 def contact_coverage(spark, data_dir):
+    """Per territory, accounts without any contact or activity: gaps in CRM coverage."""
     return ms.contact_coverage(
         _t(spark, data_dir, "accounts"), _t(spark, data_dir, "contacts"), _t(spark, data_dir, "activities"))
 
 
 def orphan_records(spark, data_dir):
+    """Per child export, rows without an account reference or naming no exported account."""
     children = {name: _t(spark, data_dir, name)
                 for name in ("contacts", "activities", "prospects", "call_log", "opportunities")}
     return ms.orphan_records(_t(spark, data_dir, "accounts"), children)
@@ -102,26 +113,32 @@ def orphan_records(spark, data_dir):
 # Call sheets.
 
 def load_prospects(spark, data_dir):
+    """Prospect list ready for scoring: contact date parsed, scoring numbers zero-filled."""
     return loaders.load_prospects(_t(spark, data_dir, "prospects"))
 
 
 def score_prospects(spark, data_dir):
+    """Call-sheet scores and tier of every prospect, before the per-rep cap."""
     return cs.score_prospects(_t(spark, data_dir, "prospects"), AS_OF)
 
 
 def call_sheet(spark, data_dir):
+    """Whom each rep should call: scored prospects, at most 25 per rep, best first."""
     return cs.call_sheet(_t(spark, data_dir, "prospects"), AS_OF, CAPACITY)
 
 
 def tier_breakdown(spark, data_dir):
+    """Size of the call sheet and its rows per priority tier."""
     return cs.tier_breakdown(call_sheet(spark, data_dir))
 
 
 def rep_distribution(spark, data_dir):
+    """Call-sheet rows per rep, largest first."""
     return cs.rep_distribution(call_sheet(spark, data_dir))
 
 
 def master_call_sheet(spark, data_dir):
+    """The call sheet built from the account master, so reps call their own accounts."""
     return cs.master_call_sheet(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
@@ -131,20 +148,24 @@ def master_call_sheet(spark, data_dir):
 
 
 def call_sheet_history(spark, data_dir):
+    """One call sheet per day of December 2025, each scored as of its own date, for audit."""
     return cs.call_sheet_history(_t(spark, data_dir, "prospects"), HISTORY_FIRST, HISTORY_LAST, CAPACITY)
 
 
 def call_sheet_by_roster_capacity(spark, data_dir):
+    """Call sheet capped by each rep's roster capacity instead of one cap."""
     return cs.call_sheet_by_roster_capacity(
         _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), AS_OF, CAPACITY)
 
 
 def rep_capacity_utilization(spark, data_dir):
+    """Per roster rep: how full the call sheet is and how many listings wait."""
     return cs.rep_capacity_utilization(
         _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), AS_OF, CAPACITY)
 
 
 def assign_calls_by_roster(spark, data_dir):
+    """Each territory's best prospects dealt round-robin to its active reps up to capacity."""
     return cs.assign_calls_by_roster(
         _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), AS_OF, CAPACITY)
 
@@ -152,6 +173,7 @@ def assign_calls_by_roster(spark, data_dir):
 # Lead ranking.
 
 def prioritize_leads(spark, data_dir):
+    """Lead ranking of the account master: scores, dense priority rank and next action."""
     return ld.prioritize_leads(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
@@ -161,34 +183,42 @@ def prioritize_leads(spark, data_dir):
 
 
 def prioritize_prospects(spark, data_dir):
+    """Lead ranking of the prospect export as it is: scores, dense rank and next action."""
     return ld.prioritize_prospects(_t(spark, data_dir, "prospects"), AS_OF)
 
 
 def top_leads(spark, data_dir):
+    """The ten best-ranked prospect rows with name, score and next action."""
     return ld.top_leads(prioritize_prospects(spark, data_dir), "Prospect_ID")
 
 
 def lead_summary(spark, data_dir):
+    """Headline figures of a ranking: leads scored, mean score and number of distinct scores."""
     return ld.lead_summary(prioritize_prospects(spark, data_dir))
 
 
 def next_action_mix(spark, data_dir):
+    """How many prospects of each rep fall under each suggested next action."""
     return ld.next_action_mix(prioritize_prospects(spark, data_dir))
 
 
 def lead_score_percentiles(spark, data_dir):
+    """Approximate priority-score percentiles per territory, to set thresholds."""
     return ld.lead_score_percentiles(prioritize_prospects(spark, data_dir))
 
 
 def fit_by_industry(spark, data_dir):
+    """Account fit that also rewards target industries and company sizes."""
     return ld.fit_by_industry(_t(spark, data_dir, "accounts"))
 
 
 def prospect_duplicates(spark, data_dir):
+    """Prospect names listed more than once, so no business is called twice."""
     return ld.prospect_duplicates(_t(spark, data_dir, "prospects"))
 
 
 def inactive_rep_book(spark, data_dir):
+    """Prospects and accounts still owned by inactive reps, to reassign them."""
     return ld.inactive_rep_book(
         _t(spark, data_dir, "sales_reps"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "accounts"))
 
@@ -196,161 +226,198 @@ def inactive_rep_book(spark, data_dir):
 # Compensation.
 
 def comp_rules(spark, data_dir):
+    """The pay rule in force for every territory, with the fallback rule filled in."""
     return comp.comp_rules(_t(spark, data_dir, "comp_plan"), _t(spark, data_dir, "call_log"))
 
 
 def load_call_log(spark, data_dir):
+    """The sales log with day and month keys, as the pay and report jobs read it."""
     return loaders.load_call_log(_t(spark, data_dir, "call_log"))
 
 
 def revenue_split(spark, data_dir):
+    """Retention and acquisition revenue per month, rep and territory: the base of pay."""
     return comp.revenue_split(_t(spark, data_dir, "call_log"))
 
 
 def compensation(spark, data_dir):
+    """June 2025 commission statements per rep and territory."""
     return comp.compensation(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"), PAY_PERIOD)
 
 
 def commission_total(spark, data_dir):
+    """Total commission payable for June 2025."""
     return comp.commission_total(compensation(spark, data_dir), PAY_PERIOD)
 
 
 def compensation_all_months(spark, data_dir):
+    """Commission statements of every month in the log, for payroll backfill."""
     return comp.compensation_all_months(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"))
 
 
 def ytd_commission(spark, data_dir):
+    """Year-to-date commission per rep and territory after each month."""
     return comp.ytd_commission(compensation_all_months(spark, data_dir))
 
 
 def projected_pay(spark, data_dir):
+    """Month-to-date June 2025 commission and its projection to month end."""
     return comp.projected_pay(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"), PAY_PERIOD,
                               PAY_CUTOFF)
 
 
 def territory_commission_summary(spark, data_dir):
+    """Statements, revenue and commission per month and territory."""
     return comp.territory_commission_summary(compensation_all_months(spark, data_dir))
 
 
 def rep_month_scorecard(spark, data_dir):
+    """One monthly line per rep: calls, conversions, revenue and commission earned."""
     return comp.rep_month_scorecard(_t(spark, data_dir, "call_log"), compensation_all_months(spark, data_dir))
 
 
 # Reports.
 
 def daily_kpis(spark, data_dir):
+    """Headline call KPIs of 2025-06-16."""
     return rp.daily_kpis(_t(spark, data_dir, "call_log"), REPORT_DAY)
 
 
 def rep_breakdown(spark, data_dir):
+    """Per rep on 2025-06-16: calls with an outcome, conversions and revenue."""
     return rp.rep_breakdown(_t(spark, data_dir, "call_log"), REPORT_DAY)
 
 
 def campaign_breakdown(spark, data_dir):
+    """Per campaign on 2025-06-16: calls, conversions and conversion rate."""
     return rp.campaign_breakdown(_t(spark, data_dir, "call_log"), REPORT_DAY)
 
 
 def rep_leaderboard(spark, data_dir):
+    """The reps of 2025-06-16 ranked by conversions."""
     return rp.rep_leaderboard(_t(spark, data_dir, "call_log"), REPORT_DAY)
 
 
 def daily_report(spark, data_dir):
+    """The daily report of 2025-06-16: KPIs with nested rep and campaign breakdowns."""
     return rp.daily_report(_t(spark, data_dir, "call_log"), REPORT_DAY)
 
 
 def daily_report_text(spark, data_dir):
+    """The daily report of every logged day as fixed-width text."""
     return rp.render_report(rp.daily_report_all_days(_t(spark, data_dir, "call_log")))
 
 
 def weekly_trend(spark, data_dir):
+    """Calls, conversions and rate per day over the week ending 2025-06-16."""
     return rp.weekly_trend(_t(spark, data_dir, "call_log"), REPORT_DAY)
 
 
 def daily_report_all_days(spark, data_dir):
+    """The daily report of every day in the log, for history and dashboards."""
     return rp.daily_report_all_days(_t(spark, data_dir, "call_log"))
 
 
 def rolling_week_trend(spark, data_dir):
+    """For every day, trailing seven-day calls, conversions and rate."""
     return rp.rolling_week_trend(_t(spark, data_dir, "call_log"))
 
 
 def monthly_trend(spark, data_dir):
+    """Monthly calls, conversions, rate and revenue with the change in calls."""
     return rp.monthly_trend(_t(spark, data_dir, "call_log"))
 
 
 def territory_daily_kpis(spark, data_dir):
+    """Daily KPIs per territory, to compare territories."""
     return rp.territory_daily_kpis(_t(spark, data_dir, "call_log"))
 
 
 def weakest_reps(spark, data_dir):
+    """Per territory, the three reps with the lowest June 2025 conversion rate, for coaching."""
     return rp.weakest_reps(_t(spark, data_dir, "call_log"), PAY_PERIOD)
 
 
 def late_call_report(spark, data_dir):
+    """Per call day, calls logged late and the worst delay."""
     return rp.late_call_report(_t(spark, data_dir, "call_log"))
 
 
 def approx_accounts_reached(spark, data_dir):
+    """Distinct accounts each rep called per month (counted exactly)."""
     return rp.approx_accounts_reached(_t(spark, data_dir, "call_log"))
 
 
 def approx_revenue_quantiles(spark, data_dir):
+    """Approximate median and 90th percentile sale value per territory and month."""
     return rp.approx_revenue_quantiles(_t(spark, data_dir, "call_log"))
 
 
 def top_accounts_by_revenue(spark, data_dir):
+    """Per month, the ten accounts that brought the most revenue."""
     return rp.top_accounts_by_revenue(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "accounts"))
 
 
 def campaign_month_breakdown(spark, data_dir):
+    """Calls, conversions, rate and revenue per month and campaign."""
     return rp.campaign_month_breakdown(_t(spark, data_dir, "call_log"))
 
 
 # Cross-export checks.
 
 def suspicious_values(spark, data_dir):
+    """Counts of implausible values in the exports, to review before scoring and pay."""
     return crm.suspicious_values(
         _t(spark, data_dir, "accounts"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "call_log"),
         _t(spark, data_dir, "activities"), AS_OF)
 
 
 def call_log_duplicates(spark, data_dir):
+    """Calls the dialer posted more than once, with copies and distinct versions."""
     return crm.call_log_duplicates(_t(spark, data_dir, "call_log"))
 
 
 def unknown_reps(spark, data_dir):
+    """Rep names in the exports missing from the roster, with the name they probably mean."""
     return crm.unknown_reps(
         _t(spark, data_dir, "sales_reps"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "accounts"),
         _t(spark, data_dir, "call_log"), _t(spark, data_dir, "activities"))
 
 
 def account_call_summary(spark, data_dir):
+    """Per account: calls, conversions, revenue and first and last call from the log."""
     return crm.account_call_summary(_t(spark, data_dir, "call_log"))
 
 
 def off_territory_calls(spark, data_dir):
+    """Per rep and month, calls logged outside the rep's home territory."""
     return crm.off_territory_calls(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "sales_reps"))
 
 
 def linked_account_groups(spark, data_dir):
+    """Accounts linked through shared contact emails: probable duplicate businesses."""
     return crm.linked_account_groups(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "contacts"))
 
 
 def activity_call_reconciliation(spark, data_dir):
+    """Per account and month of 2025, CRM call activities against dialer calls."""
     return crm.activity_call_reconciliation(_t(spark, data_dir, "activities"), _t(spark, data_dir, "call_log"))
 
 
 # Opportunities.
 
 def account_opportunity_summary(spark, data_dir):
+    """Per account, open, won and lost opportunity counts and amounts."""
     return opp.account_opportunity_summary(_t(spark, data_dir, "accounts"), _t(spark, data_dir, "opportunities"))
 
 
 def deal_velocity(spark, data_dir):
+    """Per rep: closed deals, win rate and days to close won deals."""
     return opp.deal_velocity(_t(spark, data_dir, "opportunities"))
 
 
 def conversion_likelihood(spark, data_dir):
+    """Learned probability that each opportunity closes won."""
     return win_model.conversion_likelihood(_t(spark, data_dir, "opportunities"), _t(spark, data_dir, "accounts"))
 
 
@@ -367,24 +434,28 @@ def _call_stream(spark, data_dir):
 
 
 def ingest_call_log(spark, data_dir):
+    """Stream the dialer log into a clean call table, each call once, undated posts quarantined."""
     base = _run_folder(spark, "ingest_call_log")
     live.ingest_call_log(_call_stream(spark, data_dir), f"{base}/calls", f"{base}/quarantine", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/calls")
 
 
 def live_daily_kpis(spark, data_dir):
+    """Daily KPIs kept current as calls stream in, late posts included."""
     base = _run_folder(spark, "live_daily_kpis")
     table = live.run_live_daily_kpis(_call_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
     return live.live_daily_kpis(spark, table)
 
 
 def live_rep_breakdown(spark, data_dir):
+    """Per day and rep, calls, conversions and revenue kept current as calls stream in."""
     base = _run_folder(spark, "live_rep_breakdown")
     table = live.run_live_rep_breakdown(_call_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
     return live.live_rep_breakdown(spark, table)
 
 
 def streaming_activity_summary(spark, data_dir):
+    """Per-account activity summary kept current as activities stream in."""
     base = _run_folder(spark, "streaming_activity_summary")
     stream = export_stream(spark, data_dir, ACTIVITY_SCHEMA, "activities.parquet")
     table = live.run_streaming_activity_summary(stream, f"{base}/table", f"{base}/checkpoint")
@@ -392,6 +463,7 @@ def streaming_activity_summary(spark, data_dir):
 
 
 def streaming_compensation(spark, data_dir):
+    """Monthly commission statements kept current as calls stream in."""
     base = _run_folder(spark, "streaming_compensation")
     table = live.run_streaming_compensation(_call_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
     return live.streaming_compensation(spark, table, _t(spark, data_dir, "comp_plan"))
@@ -400,6 +472,7 @@ def streaming_compensation(spark, data_dir):
 # Further jobs.
 
 def stale_accounts(spark, data_dir):
+    """Master accounts idle for more than 90 days, or never contacted, per owner."""
     return ms.stale_accounts(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
@@ -409,4 +482,5 @@ def stale_accounts(spark, data_dir):
 
 
 def rep_outcome_mix(spark, data_dir):
+    """Per month and rep, calls of each outcome and their share."""
     return rp.rep_outcome_mix(_t(spark, data_dir, "call_log"))
