@@ -36,3 +36,16 @@ def test_win_model_is_deterministic_and_learns(spark, data_root):
     assert first.keys() == {r[0] for r in opps.select("Opportunity_ID").collect()}
     assert all(0.0 <= p <= 1.0 for p in first.values())
     assert max(abs(first[k] - again[k]) for k in first) < 1e-9
+
+
+@pytest.mark.parametrize("name", ["daily_report", "daily_kpis", "weekly_trend", "weakest_reps", "projected_pay"])
+def test_time_cuts_reach_the_scan(spark, sf01, name):
+    plan = getattr(jobs, name)(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "call_log.parquet" in line]
+    assert scans and all("GreaterThanOrEqual(Date" in s or "LessThan(Date" in s for s in scans), scans
+
+
+def test_scans_read_only_needed_columns(spark, sf01):
+    plan = jobs.daily_kpis(spark, sf01)._jdf.queryExecution().executedPlan().toString()
+    schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
+    assert "Notes" not in schema and "Duration_Sec" not in schema and "Call_ID" not in schema
