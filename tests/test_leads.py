@@ -146,3 +146,43 @@ def test_fit_by_industry_bonuses(spark):
         "Revenue_Potential double, Campaign_Type string, Export_Seq bigint")
     got = {r.Account_ID: (r.Fit_Score, r.Industry_Fit_Score) for r in leads.fit_by_industry(accounts).collect()}
     assert got == {1: (9.0, 10.0), 2: (5.0, 5.0), 3: (6.0, 7.0)}
+
+
+def test_column_forms_equal_staged_forms(spark, data_root):
+    import os
+
+    # The plain column forms repeat their arguments, so this comparison uses the small tables.
+    sf01 = os.path.join(data_root, "sf0.001")
+    from quotaflow.functions.dates import crm_timestamp, ts_literal
+    from quotaflow.sources.loaders import load_prospects
+    from quotaflow.sources.tables import read_table
+
+    as_of = ts_literal(AS_OF)
+    clean = load_prospects(read_table(spark, sf01, "prospects"))
+    staged = scoring.with_call_scores(clean, as_of)
+    direct = staged.select(
+        "Prospect_ID", "Engagement_Score", "LTV_Score", "Fit_Score", "Combined_Score", "Tier",
+        scoring.call_engagement_score(F.col("Last_Contact"), F.col("Total_Interactions"), as_of).alias("e"),
+        scoring.ltv_score(F.col("Company_Size"), F.col("Revenue_Potential"), F.col("Historical_Conversion_Rate"))
+        .alias("l"),
+        scoring.call_fit_score(F.col("Campaign_Type")).alias("f"),
+    ).withColumn("c", scoring.weighted_score(F.col("e"), F.col("l"), F.col("f"))).withColumn(
+        "t", scoring.assign_tier(F.col("c")))
+    mismatches = direct.where(
+        (F.col("e") != F.col("Engagement_Score")) | (F.col("l") != F.col("LTV_Score"))
+        | (F.col("f") != F.col("Fit_Score")) | (F.col("c") != F.col("Combined_Score")) | (F.col("t") != F.col("Tier"))
+    ).count()
+    assert mismatches == 0
+
+    raw = read_table(spark, sf01, "prospects")
+    ranked = leads.prioritize_prospects(raw, AS_OF)
+    lc = F.col("_lc")
+    kinds = F.lit(0)
+    check = ranked.withColumn("_lc", crm_timestamp("Last_Contact")).select(
+        "Engagement_Score", "Fit_Score", "Next_Action",
+        scoring.lead_engagement_score(lc, F.col("Total_Interactions").cast("double"), kinds, as_of).alias("e"),
+        scoring.lead_fit_score(F.col("Campaign_Type"), F.col("Revenue_Potential")).alias("f"),
+        scoring.next_action(F.col("Engagement_Score"), F.col("LTV_Score"), lc, as_of).alias("a"),
+    )
+    assert check.where((F.col("e") != F.col("Engagement_Score")) | (F.col("f") != F.col("Fit_Score"))
+                       | (F.col("a") != F.col("Next_Action"))).count() == 0
