@@ -148,41 +148,52 @@ def test_fit_by_industry_bonuses(spark):
     assert got == {1: (9.0, 10.0), 2: (5.0, 5.0), 3: (6.0, 7.0)}
 
 
-def test_column_forms_equal_staged_forms(spark, data_root):
-    import os
-
-    # The plain column forms repeat their arguments, so this comparison uses the small tables.
-    sf01 = os.path.join(data_root, "sf0.001")
-    from quotaflow.functions.dates import crm_timestamp, ts_literal
-    from quotaflow.sources.loaders import load_prospects
-    from quotaflow.sources.tables import read_table
-
+def test_column_forms_equal_staged_forms(spark):
+    from quotaflow.functions.dates import ts_literal
+
+    rng = random.Random(5)
+    campaigns = ["Subscription Winback", "Expired with Payment", "Acquisition Winback", "Referral", None]
+
+    def num():
+        return rng.choice([None, float("nan"), -1.0, 0.0, round(rng.uniform(0, 30000), 2), 5000.0])
+
+    rows = [
+        (i, rng.choice(campaigns),
+         None if i % 9 == 0 else dt.datetime(2026, 1, 1) - dt.timedelta(hours=rng.randint(-300, 2000)),
+         num(), num(), num(), rng.choice([None, float("nan"), 0.3, 1.5, 0.07]))
+        for i in range(400)
+    ]
+    df = spark.createDataFrame(rows, "id bigint, Campaign_Type string, Last_Contact timestamp_ntz, "
+                                     "Total_Interactions double, Company_Size double, Revenue_Potential double, "
+                                     "Historical_Conversion_Rate double")
     as_of = ts_literal(AS_OF)
-    clean = load_prospects(read_table(spark, sf01, "prospects"))
-    staged = scoring.with_call_scores(clean, as_of)
-    direct = staged.select(
-        "Prospect_ID", "Engagement_Score", "LTV_Score", "Fit_Score", "Combined_Score", "Tier",
-        scoring.call_engagement_score(F.col("Last_Contact"), F.col("Total_Interactions"), as_of).alias("e"),
-        scoring.ltv_score(F.col("Company_Size"), F.col("Revenue_Potential"), F.col("Historical_Conversion_Rate"))
-        .alias("l"),
-        scoring.call_fit_score(F.col("Campaign_Type")).alias("f"),
-    ).withColumn("c", scoring.weighted_score(F.col("e"), F.col("l"), F.col("f"))).withColumn(
+    lc, ti = F.col("Last_Contact"), F.col("Total_Interactions")
+    cs, rp, hcr = F.col("Company_Size"), F.col("Revenue_Potential"), F.col("Historical_Conversion_Rate")
+
+    filled = df.select("id", "Campaign_Type", "Last_Contact",
+                       *[scoring.zero_filled(F.col(c)).alias(c) for c in
+                         ("Total_Interactions", "Company_Size", "Revenue_Potential", "Historical_Conversion_Rate")])
+    staged = scoring.with_call_scores(filled, as_of).select(
+        "id", "Combined_Score", "Tier",
+        scoring.call_engagement_score(lc, ti, as_of).alias("e"), "Engagement_Score",
+        scoring.ltv_score(cs, rp, hcr).alias("l"), "LTV_Score",
+        scoring.call_fit_score(F.col("Campaign_Type")).alias("f"), "Fit_Score",
+    )
+    staged = staged.withColumn("c", scoring.weighted_score(F.col("e"), F.col("l"), F.col("f"))).withColumn(
         "t", scoring.assign_tier(F.col("c")))
-    mismatches = direct.where(
+    assert staged.where(
         (F.col("e") != F.col("Engagement_Score")) | (F.col("l") != F.col("LTV_Score"))
         | (F.col("f") != F.col("Fit_Score")) | (F.col("c") != F.col("Combined_Score")) | (F.col("t") != F.col("Tier"))
-    ).count()
-    assert mismatches == 0
-
-    raw = read_table(spark, sf01, "prospects")
-    ranked = leads.prioritize_prospects(raw, AS_OF)
-    lc = F.col("_lc")
-    kinds = F.lit(0)
-    check = ranked.withColumn("_lc", crm_timestamp("Last_Contact")).select(
-        "Engagement_Score", "Fit_Score", "Next_Action",
-        scoring.lead_engagement_score(lc, F.col("Total_Interactions").cast("double"), kinds, as_of).alias("e"),
-        scoring.lead_fit_score(F.col("Campaign_Type"), F.col("Revenue_Potential")).alias("f"),
+    ).count() == 0
+
+    lead = scoring.with_lead_scores(df, lc, as_of).select(
+        "Engagement_Score", "LTV_Score", "Fit_Score", "Next_Action",
+        scoring.lead_engagement_score(lc, ti, F.lit(0), as_of).alias("e"),
+        scoring.ltv_score(cs, rp, hcr).alias("l"),
+        scoring.lead_fit_score(F.col("Campaign_Type"), rp).alias("f"),
         scoring.next_action(F.col("Engagement_Score"), F.col("LTV_Score"), lc, as_of).alias("a"),
     )
-    assert check.where((F.col("e") != F.col("Engagement_Score")) | (F.col("f") != F.col("Fit_Score"))
-                       | (F.col("a") != F.col("Next_Action"))).count() == 0
+    assert lead.where(
+        (F.col("e") != F.col("Engagement_Score")) | (F.col("l") != F.col("LTV_Score"))
+        | (F.col("f") != F.col("Fit_Score")) | (F.col("a") != F.col("Next_Action"))
+    ).count() == 0
