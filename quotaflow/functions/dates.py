@@ -18,9 +18,14 @@ _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?$"
 MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A"]
 
 
+# White space of any kind: ASCII white space, Unicode separators (such as the
+# no-break space) and the remaining C0 separators and next-line control.
+_SPACE = r"[\s\p{Z}\x{1c}-\x{1f}\x{85}]"
+
+
 def strip_space(c: Column) -> Column:
     """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.regexp_replace(c, f"^{_SPACE}+|{_SPACE}+$", "")
 
 
 def crm_timestamp(c) -> Column:

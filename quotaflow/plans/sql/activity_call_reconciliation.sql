@@ -1,7 +1,7 @@
 -- Per account and month of 2025: distinct CRM call activities against distinct dialer calls.
 WITH crm AS (
   SELECT Account_ID, strftime(d, '%Y-%m') AS Month, count(DISTINCT Activity_ID) AS n
-  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS d FROM activities)
+  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS d FROM activities)
   WHERE Account_ID IS NOT NULL AND Activity_Type = 'Call' AND d >= TIMESTAMP '2025-01-01 00:00:00'
     AND d < TIMESTAMP '2026-01-01 00:00:00'
   GROUP BY 1, 2

@@ -13,12 +13,12 @@ WITH a AS (
          count(*) FILTER (WHERE Activity_Type = 'Call') AS calls,
          count(*) FILTER (WHERE Activity_Type = 'Email') AS emails,
          count(*) FILTER (WHERE Activity_Type = 'Meeting') AS meetings
-  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS d FROM activities)
+  FROM (SELECT *, CASE WHEN regexp_full_match(regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS d FROM activities)
   WHERE Account_ID IS NOT NULL GROUP BY Account_ID
 )
 SELECT a.Account_ID, a.Account_Name, a.Territory, a.Rep_Name, a.Campaign_Type, a.Industry,
-       CASE WHEN regexp_full_match(regexp_replace(a.Created_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(a.Created_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS Created_Date,
-       CASE WHEN regexp_full_match(regexp_replace(a.Last_Activity_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(a.Last_Activity_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS Last_Activity_Date,
+       CASE WHEN regexp_full_match(regexp_replace(a.Created_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(a.Created_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS Created_Date,
+       CASE WHEN regexp_full_match(regexp_replace(a.Last_Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(a.Last_Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS Last_Activity_Date,
        CAST(trunc(coalesce(CASE WHEN isnan(a.Company_Size) THEN NULL ELSE a.Company_Size END, 0e0)) AS BIGINT) AS Company_Size,
        CAST(trunc(coalesce(CASE WHEN isnan(a.Revenue_Potential) THEN NULL ELSE a.Revenue_Potential END, 0e0)) AS BIGINT) AS Revenue_Potential,
        a.Historical_Conversion_Rate, a.Export_Seq,

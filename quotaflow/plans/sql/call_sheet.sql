@@ -1,6 +1,6 @@
 -- At most 25 prospects per rep in sheet order (tier, score descending, id).
 WITH p AS (
-  SELECT *, CASE WHEN regexp_full_match(regexp_replace(Last_Contact, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Last_Contact, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS lc,
+  SELECT *, CASE WHEN regexp_full_match(regexp_replace(Last_Contact, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Last_Contact, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS lc,
          coalesce(CASE WHEN isnan(Total_Interactions) THEN NULL ELSE Total_Interactions END, 0e0) AS ti, coalesce(CASE WHEN isnan(Company_Size) THEN NULL ELSE Company_Size END, 0e0) AS cs,
          coalesce(CASE WHEN isnan(Revenue_Potential) THEN NULL ELSE Revenue_Potential END, 0e0) AS rp, coalesce(CASE WHEN isnan(Historical_Conversion_Rate) THEN NULL ELSE Historical_Conversion_Rate END, 0e0) AS hcr
   FROM prospects

@@ -4,16 +4,16 @@ WITH a AS (
   WHERE rn = 1
 )
 SELECT 'accounts' AS dataset, 'Created_Date' AS "column",
-       count(*) FILTER (WHERE NOT (Created_Date IS NULL OR regexp_replace(Created_Date, '^\s+|\s+$', '', 'g') = '' OR Created_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))) AS Present,
-       count(*) FILTER (WHERE NOT (Created_Date IS NULL OR regexp_replace(Created_Date, '^\s+|\s+$', '', 'g') = '' OR Created_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) AND (CASE WHEN regexp_full_match(regexp_replace(Created_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Created_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END) IS NULL) AS Invalid
+       count(*) FILTER (WHERE NOT (Created_Date IS NULL OR regexp_replace(Created_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') = '' OR Created_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))) AS Present,
+       count(*) FILTER (WHERE NOT (Created_Date IS NULL OR regexp_replace(Created_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') = '' OR Created_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) AND (CASE WHEN regexp_full_match(regexp_replace(Created_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Created_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END) IS NULL) AS Invalid
 FROM a
 UNION ALL
 SELECT 'accounts', 'Last_Activity_Date',
-       count(*) FILTER (WHERE NOT (Last_Activity_Date IS NULL OR regexp_replace(Last_Activity_Date, '^\s+|\s+$', '', 'g') = '' OR Last_Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))),
-       count(*) FILTER (WHERE NOT (Last_Activity_Date IS NULL OR regexp_replace(Last_Activity_Date, '^\s+|\s+$', '', 'g') = '' OR Last_Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) AND (CASE WHEN regexp_full_match(regexp_replace(Last_Activity_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Last_Activity_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END) IS NULL)
+       count(*) FILTER (WHERE NOT (Last_Activity_Date IS NULL OR regexp_replace(Last_Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') = '' OR Last_Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))),
+       count(*) FILTER (WHERE NOT (Last_Activity_Date IS NULL OR regexp_replace(Last_Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') = '' OR Last_Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) AND (CASE WHEN regexp_full_match(regexp_replace(Last_Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Last_Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END) IS NULL)
 FROM a
 UNION ALL
 SELECT 'activities', 'Activity_Date',
-       count(*) FILTER (WHERE NOT (Activity_Date IS NULL OR regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g') = '' OR Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))),
-       count(*) FILTER (WHERE NOT (Activity_Date IS NULL OR regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g') = '' OR Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) AND (CASE WHEN regexp_full_match(regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Activity_Date, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END) IS NULL)
+       count(*) FILTER (WHERE NOT (Activity_Date IS NULL OR regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') = '' OR Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A'))),
+       count(*) FILTER (WHERE NOT (Activity_Date IS NULL OR regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') = '' OR Activity_Date IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>', '#N/A')) AND (CASE WHEN regexp_full_match(regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Activity_Date, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END) IS NULL)
 FROM activities

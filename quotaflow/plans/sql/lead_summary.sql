@@ -1,6 +1,6 @@
 -- Lead count, mean priority score and largest rank of the prospect ranking.
 WITH p AS (
-  SELECT *, CASE WHEN regexp_full_match(regexp_replace(Last_Contact, '^\s+|\s+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Last_Contact, '^\s+|\s+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS lc,
+  SELECT *, CASE WHEN regexp_full_match(regexp_replace(Last_Contact, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), '\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2})?') THEN try_strptime(regexp_replace(Last_Contact, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'), ['%Y-%m-%d %H:%M:%S', '%Y-%m-%d']) END AS lc,
          CASE WHEN isnan(Total_Interactions) THEN NULL ELSE Total_Interactions END AS ti,
          CASE WHEN isnan(Company_Size) THEN NULL ELSE Company_Size END AS cs,
          CASE WHEN isnan(Revenue_Potential) THEN NULL ELSE Revenue_Potential END AS rp,

@@ -7,9 +7,9 @@ WITH names AS (
 ), used AS (
   SELECT dataset, Name, count(*) AS Rows FROM names WHERE Name IS NOT NULL GROUP BY ALL
 ), near AS (
-  SELECT lower(regexp_replace(Rep_Name, '^\s+|\s+$', '', 'g')) AS k, min(Rep_Name) AS Near_Match
+  SELECT lower(regexp_replace(Rep_Name, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g')) AS k, min(Rep_Name) AS Near_Match
   FROM sales_reps GROUP BY 1
 )
 SELECT u.dataset, u.Name, u.Rows, n.Near_Match
-FROM used u LEFT JOIN near n ON n.k = lower(regexp_replace(u.Name, '^\s+|\s+$', '', 'g'))
+FROM used u LEFT JOIN near n ON n.k = lower(regexp_replace(u.Name, '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g'))
 WHERE u.Name NOT IN (SELECT Rep_Name FROM sales_reps)

@@ -92,3 +92,9 @@ def test_days_between_floors(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz")
     got = [r[0] for r in df.select(days_between(F.col("t"), as_of)).collect()]
     assert got == [1, 0, -1, 11, None]
+
+
+def test_date_rule_trims_unicode_space(spark):
+    df = spark.createDataFrame([(" 2025-03-01　",), ("\t2025-03-01 10:00:00\n",)], "s string")
+    got = [r[0] for r in df.select(crm_timestamp("s")).collect()]
+    assert got == [dt.datetime(2025, 3, 1), dt.datetime(2025, 3, 1, 10)]
