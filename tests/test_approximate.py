@@ -1,15 +1,22 @@
 """Approximate jobs stay within their stated error."""
 
 import math
+import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from quotaflow.plans import reporting as rp
 from quotaflow.sources.tables import read_table
 
 
-def test_accounts_reached_within_five_percent(spark, sf01):
-    log = read_table(spark, sf01, "call_log")
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
+def test_accounts_reached_within_five_percent(spark, folder):
+    log = read_table(spark, folder, "call_log")
     got = {(r.Period, r.Rep_Name): (r.Calls, r.Accounts) for r in rp.approx_accounts_reached(log).collect()}
     exact = (
         log.where(F.col("Date").isNotNull() & F.col("Rep_Name").isNotNull() & F.col("Account_ID").isNotNull())
@@ -24,8 +31,8 @@ def test_accounts_reached_within_five_percent(spark, sf01):
         assert abs(approx - r.d) <= 0.05 * r.d
 
 
-def test_revenue_quantiles_rank_error(spark, sf01):
-    log = read_table(spark, sf01, "call_log")
+def test_revenue_quantiles_rank_error(spark, folder):
+    log = read_table(spark, folder, "call_log")
     rows = rp.approx_revenue_quantiles(log).collect()
     sales = (
         log.where(F.col("Date").isNotNull() & F.col("Territory").isNotNull() & F.col("Revenue").isNotNull()
@@ -46,3 +53,21 @@ def test_revenue_quantiles_rank_error(spark, sf01):
             target = math.ceil(q * n)
             positions = [i + 1 for i, v in enumerate(values) if v == got]
             assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
+
+
+def test_score_percentiles_rank_error(spark, folder):
+    from quotaflow.plans import leads
+
+    ranked = leads.prioritize_prospects(read_table(spark, folder, "prospects"))
+    scores = {}
+    for r in ranked.where(F.col("Territory").isNotNull()).select("Territory", "Priority_Score").collect():
+        scores.setdefault(r.Territory, []).append(r.Priority_Score)
+    rows = leads.lead_score_percentiles(ranked).collect()
+    assert len(rows) == len(scores)
+    for r in rows:
+        values = sorted(scores[r.Territory])
+        n = len(values)
+        assert r.N == n
+        for q, got in ((0.1, r.P10), (0.25, r.P25), (0.5, r.P50), (0.75, r.P75), (0.9, r.P90)):
+            positions = [i + 1 for i, v in enumerate(values) if v == got]
+            assert positions and min(abs(p - math.ceil(q * n)) for p in positions) <= max(1, 0.01 * n)

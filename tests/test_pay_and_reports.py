@@ -92,10 +92,13 @@ def test_empty_day_gives_zeros(spark):
     assert (r.total_calls, r.revenue, r.conversion_rate, r.rep_breakdown, r.campaign_breakdown) == (0, 0.0, 0.0, [], [])
 
 
-def test_all_days_equals_each_day(spark, sf01):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_all_days_equals_each_day(spark, data_root, folder):
+    import os
+
     from quotaflow.sources.tables import read_table
 
-    log = read_table(spark, sf01, "call_log")
+    log = read_table(spark, os.path.join(data_root, folder), "call_log")
     every = {r.date: r for r in rp.daily_report_all_days(log).collect()}
     for day in ("2025-06-16", "2025-01-02", "2025-12-31"):
         single = rp.daily_report(log, day).first()
