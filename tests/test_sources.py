@@ -75,3 +75,13 @@ def test_write_by_key_replaces_only_written_keys(spark, tmp_path):
     write_by_key(spark.createDataFrame([("b", 3)], "k string, v int"), path, "k")
     write_by_key(spark.createDataFrame([], "k string, v int"), path, "k")
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [("a", 1), ("b", 3)]
+
+
+def test_command_line_runner(spark, sf01, tmp_path):
+    from quotaflow import cli
+
+    out = str(tmp_path / "sheet")
+    assert cli.main(["call_sheet", sf01, out, "--format", "csv"]) == 0
+    back = spark.read.option("header", True).csv(out)
+    assert back.count() > 0 and "Prospect_ID" in back.columns
+    assert "call_sheet" in cli.job_names() and "stale_accounts" in cli.job_names()
