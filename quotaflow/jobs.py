@@ -437,7 +437,7 @@ def ingest_call_log(spark, data_dir):
     """Stream the dialer log into a clean call table, each call once, undated posts quarantined."""
     base = _run_folder(spark, "ingest_call_log")
     live.ingest_call_log(_call_stream(spark, data_dir), f"{base}/calls", f"{base}/quarantine", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/calls")
+    return live.read_ingested(spark, f"{base}/calls")
 
 
 def live_daily_kpis(spark, data_dir):

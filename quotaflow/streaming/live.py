@@ -7,7 +7,7 @@
   ``Logged_At`` is exact: an original is never behind the watermark, and a
   re-post behind it is a copy of an accepted call and is rightly dropped.
   The state holds only the call ids of the last ``dedup_horizon``.  Both
-  outputs are file sinks, which commit exactly once per batch.
+  tables are written per batch id, so replays are idempotent.
 * ``live_daily_kpis``, ``live_rep_breakdown``, ``streaming_activity_summary``
   and ``streaming_compensation``: stateful aggregations in update mode whose
   changed rows go to a ``ChangelogTable``.  Late rows are counted in their
@@ -44,27 +44,42 @@ def _run(query) -> None:
         raise error
 
 
-def _first_posts(stream: DataFrame, dedup_horizon: str) -> DataFrame:
-    # Watermarks need a zoned timestamp; the arrival time is copied, used, then dropped.
-    columns = stream.columns
-    arrived = stream.withColumn("_arrival", F.col("Logged_At").cast("timestamp")).withWatermark(
-        "_arrival", dedup_horizon)
-    return arrived.dropDuplicatesWithinWatermark(["Call_ID"]).select(*columns)
-
-
 def ingest_call_log(
     stream: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str, dedup_horizon: str = "7 days"
 ) -> None:
-    """Append first posts of each call to ``accepted_path``; posts without a call time go to quarantine."""
-    accepted = _first_posts(stream.where(F.col("Date").isNotNull()), dedup_horizon)
-    quarantined = _first_posts(stream.where(F.col("Date").isNull()), dedup_horizon)
-    q1 = (accepted.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/accepted").trigger(availableNow=True).start(accepted_path))
-    q2 = (quarantined.writeStream.format("parquet").outputMode("append")
-          .option("checkpointLocation", f"{checkpoint}/quarantine").trigger(availableNow=True)
-          .start(quarantine_path))
-    _run(q1)
-    _run(q2)
+    """Accept the first post of each call; posts without a call time go to quarantine.
+
+    One query reads the log once and keeps one deduplication state.  Posts
+    of one call id are copies, so they agree on whether the call time is
+    missing.  Each micro-batch is split into the two tables under its batch
+    id, overwriting that batch's folders, so a batch replayed after a failure
+    cannot write rows twice.
+    """
+    columns = stream.columns
+    # Watermarks need a zoned timestamp; the arrival time is copied, used, then dropped.
+    arrived = stream.withColumn("_arrival", F.col("Logged_At").cast("timestamp")).withWatermark(
+        "_arrival", dedup_horizon)
+    first_posts = arrived.dropDuplicatesWithinWatermark(["Call_ID"]).select(*columns)
+
+    def split_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            batch.where(F.col("Date").isNotNull()).write.mode("overwrite").parquet(
+                f"{accepted_path}/_batch={int(batch_id)}")
+            batch.where(F.col("Date").isNull()).write.mode("overwrite").parquet(
+                f"{quarantine_path}/_batch={int(batch_id)}")
+        finally:
+            batch.unpersist()
+
+    query = (first_posts.writeStream.foreachBatch(split_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    _run(query)
+
+
+def read_ingested(spark: SparkSession, path: str) -> DataFrame:
+    """The rows an ingest wrote to ``path`` (accepted calls or quarantine), without batch ids."""
+    table = spark.read.option("basePath", path).parquet(f"{path}/_batch=*")
+    return table.drop("_batch")
 
 
 def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoint: str, every: str | None = None):

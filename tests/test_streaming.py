@@ -100,11 +100,11 @@ def test_ingest_accepts_each_call_once(spark, arrivals, tmp_path):
     _drop_in(parts[2], inbox, 2)
     stream = export_stream(spark, inbox, CALL_LOG_SCHEMA, "call_log-*.parquet")
     live.ingest_call_log(stream, f"{base}/calls", f"{base}/quarantine", f"{base}/ckpt")
-    calls = spark.read.parquet(f"{base}/calls")
+    calls = live.read_ingested(spark, f"{base}/calls")
     expected = log.where(F.col("Date").isNotNull()).dropDuplicates(["Call_ID"])
     assert calls.count() == calls.select("Call_ID").distinct().count() == expected.count()
     assert_same([tuple(r) for r in calls.collect()], [tuple(r) for r in expected.collect()], "accepted calls")
-    quarantine = spark.read.parquet(f"{base}/quarantine")
+    quarantine = live.read_ingested(spark, f"{base}/quarantine")
     assert quarantine.count() == log.where(F.col("Date").isNull()).select("Call_ID").distinct().count()
 
 
@@ -143,6 +143,6 @@ def test_ingest_drops_reposts_inside_and_beyond_the_horizon(spark, tmp_path):
         _drop_in(str(tmp_path / f"b{i}"), str(inbox), i)
         live.ingest_call_log(export_stream(spark, str(inbox), CALL_LOG_SCHEMA, "call_log-*.parquet"),
                              f"{base}/calls", f"{base}/quarantine", f"{base}/ckpt", dedup_horizon="7 days")
-    calls = sorted(r.Call_ID for r in spark.read.parquet(f"{base}/calls").collect())
+    calls = sorted(r.Call_ID for r in live.read_ingested(spark, f"{base}/calls").collect())
     assert calls == [1, 2, 3, 4, 5]
-    assert [r.Call_ID for r in spark.read.parquet(f"{base}/quarantine").collect()] == [9]
+    assert [r.Call_ID for r in live.read_ingested(spark, f"{base}/quarantine").collect()] == [9]
