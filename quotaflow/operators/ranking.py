@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotaflow.session import materialize
+
 
 # Spark plans a partial per-group limit only up to this limit
 # (spark.sql.optimizer.windowGroupLimitThreshold).
@@ -88,6 +90,9 @@ def dense_rank_by_value(
         local["_v"],
         F.when(local["_v"].isNotNull(), F.col("_offset") + F.col("_local")).cast("bigint").alias(rank),
     )
+    # The rank table is small and read twice (its size check, then the join),
+    # so it is written once; the full pass over the input happens once.
+    ranks = materialize(ranks, "value-ranks")
     # Few distinct values means many rows per value: a shuffle join on the value
     # would put each value's rows in one task, so the rank table is broadcast
     # when its measured size allows, and shuffle-joined (with adaptive skew
