@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import crm_timestamp, days_between, is_missing_text, ts_literal
 from quotaflow.operators.dedup import duplicate_stats, keep_first
+from quotaflow.session import materialize
 from quotaflow.sources.loaders import (
     ACCOUNT_DATES,
     ACCOUNT_REQUIRED,
@@ -280,3 +281,50 @@ def stale_accounts(
         "Account_ID", "Account_Name", "Rep_Name", "Territory", "Last_Contact", idle.alias("Days_Idle"),
         "Total_Interactions",
     ).where(F.col("Days_Idle").isNull() | (F.col("Days_Idle") > idle_days))
+
+
+def master_build(
+    accounts: DataFrame,
+    contacts: DataFrame | None = None,
+    activities: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """The master and its quality findings from one deduplication pass over each export.
+
+    The deduplicated accounts (raw date text still in place) and contacts are
+    written once to the checkpoint folder.  The master is built from them, and
+    the findings are derived from the same tables: a key's duplicates are the
+    raw rows minus the deduplicated rows, and the date checks run on the
+    deduplicated accounts.  This saves a second full pass over each export
+    compared with running ``build_master`` and ``quality_report`` apart.
+    """
+    require_columns(accounts, ACCOUNT_REQUIRED, "accounts")
+    first_accounts = materialize(keep_first(accounts, ["Account_ID"], "Export_Seq"), "master-accounts")
+    first_contacts = None
+    if contacts is not None:
+        first_contacts = materialize(load_contacts(contacts), "master-contacts")
+    master = build_master(first_accounts, first_contacts, activities)
+
+    def removed(raw: DataFrame, kept: DataFrame, dataset: str, key: str) -> DataFrame:
+        # Raw rows count +1 and kept rows -1: the sum is the rows the dedup removed.
+        signs = raw.select(F.lit(1).alias("_s")).unionByName(kept.select(F.lit(-1).alias("_s")))
+        return signs.agg(F.coalesce(F.sum("_s"), F.lit(0)).alias("n")).select(
+            F.lit(dataset).alias("dataset"), F.lit(key).alias("column"), "n")
+
+    dups = [removed(accounts, first_accounts, "accounts", "Account_ID")]
+    if contacts is not None:
+        dups.append(removed(contacts, first_contacts, "contacts", "Contact_ID"))
+    found = reduce(DataFrame.unionByName, dups).withColumn("check", F.lit("duplicate"))
+    date_frames = [_date_check(first_accounts, "accounts", c) for c in ACCOUNT_DATES if c in accounts.columns]
+    if activities is not None:
+        date_frames.append(_date_check(activities, "activities", "Activity_Date"))
+    if date_frames:
+        found = found.unionByName(reduce(DataFrame.unionByName, date_frames).select(
+            "dataset", "column", F.col("Invalid").alias("n"), F.lit("invalid_date").alias("check")))
+    message = (
+        F.when(F.col("check") == "duplicate",
+               F.format_string("%s: removed %d duplicate rows by %s", "dataset", "n", "column"))
+        .otherwise(F.format_string("%s: %d invalid values in %s set to null", "dataset", "n", "column"))
+    )
+    findings = found.where(F.col("n") > 0).select(
+        "dataset", "check", "column", F.col("n").cast("bigint").alias("n"), message.alias("message"))
+    return master, findings

@@ -19,7 +19,10 @@ from quotaflow.sources.sinks import write_by_key, write_table, write_text_by_key
 
 
 def publish_master(master: DataFrame, findings: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
-    """Replace ``path/master`` and ``path/quality_report``; return both as read back."""
+    """Replace ``path/master`` and ``path/quality_report``; return both as read back.
+
+    Pass the pair from ``plans.master.master_build``, which deduplicates each export once for both.
+    """
     spark = master.sparkSession
     write_table(master, f"{path}/master")
     write_table(findings, f"{path}/quality_report")

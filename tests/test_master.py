@@ -120,3 +120,19 @@ def test_merge_is_order_safe_and_idempotent(spark, accounts, tmp_path):
     again = {r.metric: r.n for r in ms.merge_account_export(spark, path, later).collect()}
     assert again["rows_inserted"] == 0
     assert spark.read.parquet(path).count() == len(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_master_build_equals_separate_jobs(spark, data_root, folder):
+    import os
+
+    from quotaflow.sources.tables import read_table
+
+    d = os.path.join(data_root, folder)
+    acc, con, act = (read_table(spark, d, t) for t in ("accounts", "contacts", "activities"))
+    master, findings = ms.master_build(acc, con, act)
+    assert master.columns == ms.build_master(acc, con, act).columns
+    assert_same([tuple(r) for r in master.collect()], [tuple(r) for r in ms.build_master(acc, con, act).collect()],
+                "master")
+    assert_same([tuple(r) for r in findings.collect()], [tuple(r) for r in ms.quality_report(acc, con, act).collect()],
+                "findings")
