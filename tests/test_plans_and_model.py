@@ -49,3 +49,21 @@ def test_scans_read_only_needed_columns(spark, sf01):
     plan = jobs.daily_kpis(spark, sf01)._jdf.queryExecution().executedPlan().toString()
     schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "Notes" not in schema and "Duration_Sec" not in schema and "Call_ID" not in schema
+
+
+def test_library_stands_alone():
+    """Neither the package nor its tests import the check folder or the entry module."""
+    import ast
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent.parent
+    for folder in ("quotaflow", "tests"):
+        for path in (root / folder).rglob("*.py"):
+            for node in ast.walk(ast.parse(path.read_text(encoding="utf-8"))):
+                if isinstance(node, ast.Import):
+                    names = [a.name for a in node.names]
+                elif isinstance(node, ast.ImportFrom):
+                    names = [node.module or ""]
+                else:
+                    continue
+                assert not any(n.split(".")[0] in ("_checks", "__spark_entry__") for n in names), path
