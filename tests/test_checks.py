@@ -71,6 +71,7 @@ def test_linked_groups_follow_long_chains(spark):
 
 
 def test_unknown_reps_near_match(spark):
+    # Made-up rep names for the test.
     roster = spark.createDataFrame([("Ann Lee", "East"), ("Bo Kim", "West")], "Rep_Name string, Territory string")
     prospects = spark.createDataFrame([("Ann Lee",), (" ann lee ",), ("Zed",), (None,)], "Rep_Name string")
     empty = spark.createDataFrame([], "Rep_Name string")

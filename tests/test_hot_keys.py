@@ -80,6 +80,7 @@ def test_dense_rank_with_a_hot_value(spark):
 
 
 def test_linked_groups_with_a_hot_email(spark):
+    # Made-up contacts and email addresses for the test.
     contacts = [(i, _hot(i, 1, i % 500 + 1), "n", None, _hot(i, "shared@hub.test", f"u{i}@x.test"), i)
                 for i in range(N)]
     contacts.append((N, 2, "n", None, "shared@hub.test", N))

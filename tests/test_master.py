@@ -15,6 +15,7 @@ ACT = "Activity_ID bigint, Account_ID bigint, Activity_Type string, Activity_Dat
 
 @pytest.fixture()
 def accounts(spark):
+    # Made-up account rows, including bad dates and repeated keys, for the test.
     return spark.createDataFrame([
         (1, "First", "East", "2026-03-01", "2026-02-30", 5000.9, 5000.9, 1),
         (1, "Later", "East", "x", "", None, None, 2),

@@ -14,6 +14,7 @@ PLAN = ("Territory string, retention_weight double, acquisition_weight double, r
         "acquisition_goal double, base_rate double")
 
 
+# Made-up dialer rows for the tests.
 def _call(i, when, rep="R1", terr="East", outcome="Converted", kind="Retention", revenue="0", camp="Referral"):
     return (i, when, when, rep, terr, 1, camp, outcome, kind, Decimal(revenue) if revenue is not None else None)
 
