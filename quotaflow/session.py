@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from quotaflow.sources.files import HadoopPath
 
 # Settings every job relies on: ANSI semantics, UTC wall clock, adaptive
 # execution (partition coalescing and skew-join splitting at run time), a
@@ -56,16 +60,47 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def materialize(df, name: str):
+# Folders that this process wrote under the checkpoint folder and has not removed yet.
+_written: set[str] = set()
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint but computes the plan
-    once (a checkpoint of an unpersisted plan computes it twice), and the
-    table survives the loss of any executor.
+    once, and the table survives the loss of any executor.  The table belongs
+    to this process: it lasts until ``drop_materialized``,
+    ``release_intermediates`` or the end of the process.
     """
-    import uuid
-
     spark = df.sparkSession
+    if not _written:
+        atexit.register(release_intermediates, spark)
     path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    _written.add(path)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table._materialized_at = path
+    return table
+
+
+def drop_materialized(*tables: DataFrame) -> None:
+    """Remove tables made by ``materialize`` that nothing reads any more."""
+    for table in tables:
+        _remove(table.sparkSession, table._materialized_at)
+
+
+def release_intermediates(spark: SparkSession) -> None:
+    """Remove all tables that ``materialize`` made in this process.
+
+    Call it once the results that were built on them are written.
+    """
+    if spark.sparkContext._jsc is None:
+        return
+    for path in list(_written):
+        _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    if path in _written:
+        HadoopPath(spark, path).delete()
+        _written.discard(path)
