@@ -143,7 +143,16 @@ def _sorted_by(rows: DataFrame, digit: str, rest: F.Column) -> DataFrame:
     shared = rows.groupBy(digit).agg(
         F.count(F.lit(1)).alias("_rows"), F.min(rest).alias("_low"), F.max(rest).alias("_high"),
     ).where("_rows > 1").select(digit, (F.col("_low") == F.col("_high")).alias("alike"))
-    return rows.join(shared.hint("shuffle_hash"), digit)
+    return _joined(rows, shared, [digit])
+
+
+def _joined(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows with the values of their group.
+
+    The groups are written first: Spark splits a hot key only if both sides of
+    the join come straight from a shuffle, not from an aggregation.
+    """
+    return rows.join(materialize(groups, "groups"), keys)
 
 
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
@@ -159,7 +168,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     mixed_runs = runs.where(~F.col("alike"))
     contexts = mixed_runs.groupBy("anchor", "context").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "start")).alias("one"))
-    counted = mixed_runs.join(contexts, ["anchor", "context"])
+    counted = _joined(mixed_runs, contexts, ["anchor", "context"])
     open_runs = counted.where((F.col("copies") == 1) | (F.struct("doc_id", "start") == F.col("one"))).groupBy(
         "doc_id").agg(F.collect_list(
             F.struct("start", "windows", "place", (F.col("copies") > 1).alias("known"))).alias("runs"))
@@ -173,7 +182,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
         "core", "edge", "doc_id", "start", "known", F.explode(F.sequence("least", "most")).alias("j")
     ).withColumn("digit", F.substring(F.col("edge"), F.lit(group) - j, F.lit(group - 1)))
     repeated = single.groupBy("core", "j", "digit").agg(F.count(F.lit(1)).alias("_windows")).where("_windows > 1")
-    last = single.where(~F.col("known")).join(repeated, ["core", "j", "digit"])
+    last = _joined(single.where(~F.col("known")), repeated, ["core", "j", "digit"])
 
     def spans(rows: DataFrame, first: F.Column, windows: F.Column) -> DataFrame:
         return rows.select("doc_id", first.alias("start"), (first + windows + F.lit(length - 1)).alias("end"))
