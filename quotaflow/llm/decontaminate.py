@@ -16,6 +16,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,8 +43,8 @@ LEAKS = T.ArrayType(T.StructType([
 ]))
 
 
-def _words(text: str | None) -> list[bytes]:
-    return (text or "").encode().translate(ALNUM_WORDS).split()
+def _words(text: str) -> list[bytes]:
+    return pc.utf8_lower(pa.scalar(text)).as_py().encode().translate(ALNUM_WORDS).split()
 
 
 def overlap(part: list[bytes], passage: list[bytes], size: int = SHINGLE) -> float:
@@ -187,7 +188,7 @@ def _likely(index: BenchmarkIndex, codes: np.ndarray, first_words: np.ndarray) -
 
 
 def _leaks(index: BenchmarkIndex, column: pa.Array, min_question: float, min_answer: float) -> list[list[dict]]:
-    data, offsets = utf8(column)
+    data, offsets = utf8(pc.utf8_lower(column))
     codes, rows, starts, ends = word_codes(data, offsets)
     first_words = np.searchsorted(rows, np.arange(len(column) + 1))
     found: list[dict[int, dict]] = [{} for _ in range(len(column))]

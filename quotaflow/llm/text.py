@@ -102,15 +102,20 @@ def struct_array(fields: dict[str, object], kind: T.StructType) -> pa.Array:
 
 
 def word_codes(
-    data: np.ndarray, offsets: np.ndarray, table: bytes = ALNUM_WORDS
+    data: np.ndarray, offsets: np.ndarray, table: bytes = ALNUM_WORDS, longest: int | None = None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Of every lower-cased word of texts laid end to end: its hash, row, first byte and end."""
+    """Of every lower-cased word of texts laid end to end: its hash, row, first byte and end.
+
+    With ``longest``, a word is hashed by that many bytes at its start only.
+    """
     data = np.frombuffer(table, np.uint8)[data]
     inside = np.r_[False, data != 32, False]
     starts_row = np.zeros(len(data) + 1, bool)
     starts_row[offsets] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | starts_row))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | starts_row))
+    if longest:
+        ends = np.minimum(ends, starts + longest)
     codes = np.zeros(len(starts), np.uint64)
     for part in np.split(np.arange(len(starts)), np.flatnonzero(np.diff(starts >> 19)) + 1):
         if len(part):

@@ -21,6 +21,8 @@ from quotaflow.llm.training import fold, sample_by_label, sigmoid, temperature
 
 HASH_BITS = 20
 FACTORS = 8
+# Besides whole words, their first bytes are terms, so that endings matter less.
+STEMS = (4, 6)
 
 
 class FactorizationMachine(NamedTuple):
@@ -39,14 +41,18 @@ class FactorizationMachine(NamedTuple):
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct hashed words of each text, and their rows."""
-    codes, rows, _, _ = word_codes(*utf8(column))
-    keys = np.unique(rows << HASH_BITS | (codes >> np.uint64(64 - HASH_BITS)).astype(np.int64))
+    """Distinct hashed words and word stems of each text, and their rows."""
+    data, offsets = utf8(column)
+    keys = []
+    for longest in (None, *STEMS):
+        codes, rows, _, _ = word_codes(data, offsets, longest=longest)
+        keys.append(rows << HASH_BITS | (codes >> np.uint64(64 - HASH_BITS)).astype(np.int64))
+    keys = np.unique(np.concatenate(keys))
     return keys & ((1 << HASH_BITS) - 1), keys >> HASH_BITS
 
 
 def hashed_terms(text: Column) -> Column:
-    """The distinct hashed words of a text."""
+    """The distinct hashed terms of a text."""
 
     def emit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in batches:
@@ -119,7 +125,7 @@ def train_toxicity(
     """Learn from about ``per_label`` labelled documents of each class (fewer if there are fewer).
 
     Documents of fold 0 are never learned from.  Three quarters of the sample
-    fit the machine, the rest sets the scale of its scores.
+    fit a first machine, whose scores for the rest set the scale of the final one.
     """
     chosen = sample_by_label(
         labels.where((fold(F.col(id_col)) != 0) & F.col(label_col).isin(0, 1)).select(id_col, label_col),
@@ -138,6 +144,7 @@ def train_toxicity(
         own = own[own >= 0]
         logits[i, 1] = machine.logits(own, np.zeros(len(own), np.int64), 1)[0]
     scale = temperature(logits, target[held_back])
+    machine = fit(terms, target)
     return machine._replace(
         bias=machine.bias * scale, weights=machine.weights * np.float32(scale),
         factors=machine.factors * np.float32(scale ** 0.5))
