@@ -23,10 +23,10 @@ from quotaflow.plans import reporting as rp
 from quotaflow.plans import win_model
 from quotaflow.session import checkpoint_dir
 from quotaflow.sources import loaders
-from quotaflow.sources.tables import read_optional, read_table
+from quotaflow.sources.tables import read_optional, read_table, table_path
 from quotaflow.streaming import live
 from quotaflow.streaming.schemas import ACTIVITY_SCHEMA, CALL_LOG_SCHEMA
-from quotaflow.streaming.sources import export_stream
+from quotaflow.streaming.sources import table_stream
 
 AS_OF = "2026-01-01 00:00:00"
 RUN_DATE = "2026-01-01"
@@ -430,7 +430,7 @@ def _run_folder(spark: SparkSession, job: str) -> str:
 
 
 def _call_stream(spark, data_dir):
-    return export_stream(spark, data_dir, CALL_LOG_SCHEMA, "call_log.parquet")
+    return table_stream(spark, table_path(data_dir, "call_log"), CALL_LOG_SCHEMA)
 
 
 def ingest_call_log(spark, data_dir):
@@ -457,7 +457,7 @@ def live_rep_breakdown(spark, data_dir):
 def streaming_activity_summary(spark, data_dir):
     """Per-account activity summary kept current as activities stream in."""
     base = _run_folder(spark, "streaming_activity_summary")
-    stream = export_stream(spark, data_dir, ACTIVITY_SCHEMA, "activities.parquet")
+    stream = table_stream(spark, table_path(data_dir, "activities"), ACTIVITY_SCHEMA)
     table = live.run_streaming_activity_summary(stream, f"{base}/table", f"{base}/checkpoint")
     return live.streaming_activity_summary(spark, table)
 

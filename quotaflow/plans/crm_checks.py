@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import crm_timestamp, month_key, strip_space, ts_literal
-from quotaflow.functions.money import exact_sum
+from quotaflow.functions.money import MONEY, exact_sum
+from quotaflow.operators.components import connected_components
 from quotaflow.session import materialize
 
 
@@ -24,40 +25,70 @@ def _finite(c: Column) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-def suspicious_values(
-    accounts: DataFrame, prospects: DataFrame, call_log: DataFrame, activities: DataFrame,
-    as_of="2026-01-01 00:00:00",
-) -> DataFrame:
-    """One row per range check with the number of raw rows it hits (nulls and NaN never hit)."""
+def _range_checks(as_of) -> dict[str, list[tuple[str, str, Column]]]:
+    """Per export: column, check and condition; nulls and NaN never meet a range condition."""
     limit = ts_literal(as_of)
-
-    def checks(df: DataFrame, dataset: str, items: list[tuple[str, str, Column]]) -> DataFrame:
-        counts = df.agg(*[F.count_if(cond).alias(f"_{i}") for i, (_, _, cond) in enumerate(items)])
-        return reduce(DataFrame.unionByName, [
-            counts.select(F.lit(dataset).alias("dataset"), F.lit(col).alias("column"), F.lit(check).alias("check"),
-                          F.col(f"_{i}").cast("bigint").alias("n"))
-            for i, (col, check, _) in enumerate(items)
-        ])
-
-    parts = [
-        checks(accounts, "accounts", [
+    return {
+        "accounts": [
             ("Company_Size", "negative_size", _finite(F.col("Company_Size")) < 0),
             ("Historical_Conversion_Rate", "rate_above_one", _finite(F.col("Historical_Conversion_Rate")) > 1),
             ("Revenue_Potential", "negative_revenue", _finite(F.col("Revenue_Potential")) < 0),
-        ]),
-        checks(prospects, "prospects", [
+        ],
+        "prospects": [
             ("Historical_Conversion_Rate", "rate_above_one", _finite(F.col("Historical_Conversion_Rate")) > 1),
             ("Last_Contact", "future_date", crm_timestamp("Last_Contact") > limit),
-        ]),
-        checks(activities, "activities", [
-            ("Activity_Date", "future_date", crm_timestamp("Activity_Date") > limit),
-        ]),
-        checks(call_log, "call_log", [
+        ],
+        "activities": [("Activity_Date", "future_date", crm_timestamp("Activity_Date") > limit)],
+        "call_log": [
             ("Revenue", "negative_revenue", F.col("Revenue") < 0),
             ("Date", "missing_date", F.col("Date").isNull()),
-        ]),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+        ],
+    }
+
+
+def suspicious_values(
+    accounts: DataFrame, prospects: DataFrame, call_log: DataFrame, activities: DataFrame,
+    as_of="2026-01-01 00:00:00",
+) -> DataFrame:
+    """One row per range check with the number of raw rows it hits; each export is read once."""
+    exports = {"accounts": accounts, "prospects": prospects, "activities": activities, "call_log": call_log}
+
+    def counts(dataset: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+        hits = exports[dataset].agg(F.array(*[
+            F.struct(F.lit(dataset).alias("dataset"), F.lit(column).alias("column"), F.lit(check).alias("check"),
+                     F.count_if(condition).alias("n"))
+            for column, check, condition in checks
+        ]).alias("hits"))
+        return hits.select(F.inline("hits"))
+
+    return reduce(DataFrame.unionByName, [counts(*item) for item in _range_checks(as_of).items()])
+
+
+def suspicious_values_detail(
+    accounts: DataFrame, prospects: DataFrame, call_log: DataFrame, activities: DataFrame,
+    as_of="2026-01-01 00:00:00",
+) -> DataFrame:
+    """The rows behind ``suspicious_values``, one per row and check that it meets, as review lists."""
+    exports = {
+        "accounts": (accounts, "Export_Seq", "Rep_Name"), "prospects": (prospects, "Prospect_ID", "Rep_Name"),
+        "activities": (activities, "Activity_ID", "Owner"), "call_log": (call_log, "Call_ID", "Rep_Name"),
+    }
+
+    def rows(dataset: str, checks: list[tuple[str, str, Column]]) -> DataFrame:
+        table, row_id, rep = exports[dataset]
+        hits = F.array_compact(F.array(*[
+            F.when(condition, F.struct(
+                F.lit(column).alias("column"), F.lit(check).alias("check"),
+                (F.lit(None) if check.endswith("date") else F.col(column)).cast("double").alias("Number"),
+                (F.col(column) if check == "future_date" else F.lit(None)).cast("string").alias("Date_Text")))
+            for column, check, condition in checks
+        ]))
+        return table.select(
+            F.lit(dataset).alias("dataset"), F.col(row_id).alias("Row_ID"), "Account_ID", F.col(rep).alias("Rep_Name"),
+            F.inline(hits),
+        ).select("dataset", "column", "check", "Row_ID", "Account_ID", "Rep_Name", "Number", "Date_Text")
+
+    return reduce(DataFrame.unionByName, [rows(*item) for item in _range_checks(as_of).items()])
 
 
 def call_log_duplicates(call_log: DataFrame) -> DataFrame:
@@ -109,15 +140,16 @@ def account_call_summary(call_log: DataFrame) -> DataFrame:
 
 def off_territory_calls(call_log: DataFrame, roster: DataFrame) -> DataFrame:
     """Per roster rep and month, calls logged under a territory other than the rep's home."""
-    home = roster.select(F.col("Rep_Name").alias("_rep"), F.col("Territory").alias("Home_Territory"))
-    rows = call_log.where(F.col("Date").isNotNull())
-    joined = rows.join(home, rows["Rep_Name"] == home["_rep"], "inner")
-    off = F.col("Territory").isNotNull() & (F.col("Territory") != F.col("Home_Territory"))
-    out = joined.groupBy("Rep_Name", month_key(F.col("Date")).alias("Month"), "Home_Territory").agg(
-        F.count_if(off).alias("Calls"),
-        F.count_distinct(F.when(off, F.col("Territory"))).alias("Territories"),
-        exact_sum(F.col("Revenue"), off).alias("Revenue"),
-        F.count(F.lit(1)).alias("All_Calls"),
+    home = roster.select("Rep_Name", F.col("Territory").alias("Home_Territory"))
+    per_territory = call_log.where(F.col("Date").isNotNull()).groupBy(
+        "Rep_Name", month_key(F.col("Date")).alias("Month"), "Territory"
+    ).agg(F.count(F.lit(1)).alias("_calls"), F.sum(F.col("Revenue").cast(MONEY)).alias("_revenue"))
+    off = F.col("Territory") != F.col("Home_Territory")
+    out = per_territory.join(home, "Rep_Name").groupBy("Rep_Name", "Month", "Home_Territory").agg(
+        F.coalesce(F.sum(F.when(off, F.col("_calls"))), F.lit(0)).alias("Calls"),
+        F.count_if(off).alias("Territories"),
+        F.coalesce(F.sum(F.when(off, F.col("_revenue"))), F.lit(0)).cast("double").alias("Revenue"),
+        F.sum("_calls").alias("All_Calls"),
     ).where(F.col("Calls") > 0)
     return out.select("Rep_Name", "Month", "Home_Territory", "Calls", "Territories", "Revenue", "All_Calls",
                       (F.col("Calls").cast("double") / F.col("All_Calls").cast("double")).alias("Share"))
@@ -130,51 +162,29 @@ def email_key(c: Column) -> Column:
     return F.when(valid, key)
 
 
-def linked_account_groups(accounts: DataFrame, contacts: DataFrame, max_iterations: int = 100) -> DataFrame:
+def linked_account_groups(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     """Accounts connected through shared contact emails, directly or by chains of any length.
 
-    Connected components of the account-email graph by min-label propagation:
-    each email takes the smallest label of its accounts, each account the
-    smallest label of its emails, and labels jump along the account-label
-    chain (pointer jumping), so long chains resolve in few rounds.  The graph
-    is kept bipartite, so no account pairs are ever generated, and a widely
-    shared email is a single grouping key reduced map-side.  Each round's
-    labels are written to the shared checkpoint folder, which cuts lineage.
+    Each account is linked to the smallest account that holds the same email,
+    so an email shared by many accounts makes one link per account and never
+    pairs of them.  Groups are the connected components of these links.
     """
     ids = accounts.where(F.col("Account_ID").isNotNull()).select("Account_ID").distinct()
-    edges = (
+    held = (
         contacts.select("Account_ID", email_key(F.col("Email")).alias("key"))
         .where(F.col("key").isNotNull())
         .join(ids, "Account_ID", "left_semi")
         .distinct()
     )
     # Only emails held by two or more accounts link anything.
-    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("_accounts")).where(F.col("_accounts") > 1).select("key")
-    edges = materialize(edges.join(shared, "key", "left_semi"), "linked-edges")
-
-    labels = materialize(edges.select("Account_ID").distinct().withColumn("label", F.col("Account_ID")),
-                         "linked-labels")
-    for round_no in range(max_iterations):
-        email_label = edges.join(labels, "Account_ID").groupBy("key").agg(F.min("label").alias("elabel"))
-        proposed = edges.join(email_label, "key").groupBy("Account_ID").agg(F.min("elabel").alias("plabel"))
-        stepped = labels.join(proposed, "Account_ID", "left").select(
-            "Account_ID", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"))
-        hop = stepped.select(F.col("Account_ID").alias("_via"), F.col("label").alias("_hop"))
-        jumped = materialize(stepped.join(hop, stepped["label"] == hop["_via"], "left").select(
-            "Account_ID", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label")
-        ), f"linked-labels-{round_no}")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "Account_ID").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("Group_Size"))
-    emails = edges.groupBy("Account_ID").agg(F.count(F.lit(1)).alias("Emails"))
-    out = labels.join(sizes, "label").join(emails, "Account_ID")
-    return out.where(F.col("Group_Size") > 1).select(
-        "Account_ID", F.col("label").alias("Group_ID"), F.col("Group_Size").cast("bigint").alias("Group_Size"),
-        F.col("Emails").cast("bigint").alias("Emails"))
+    shared = held.groupBy("key").agg(
+        F.count(F.lit(1)).alias("_accounts"), F.min("Account_ID").alias("_first")).where(F.col("_accounts") > 1)
+    links = materialize(held.join(shared, "key").select("Account_ID", "_first"), "linked-emails")
+    groups = connected_components(links.select(F.col("Account_ID").alias("src"), F.col("_first").alias("dst")))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("Group_Size"))
+    emails = links.groupBy("Account_ID").agg(F.count(F.lit(1)).alias("Emails"))
+    out = groups.join(sizes, "component").join(emails, F.col("node") == F.col("Account_ID"))
+    return out.select("Account_ID", F.col("component").alias("Group_ID"), "Group_Size", "Emails")
 
 
 def activity_call_reconciliation(activities: DataFrame, call_log: DataFrame, year: int = 2025) -> DataFrame:

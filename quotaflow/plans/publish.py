@@ -8,14 +8,14 @@ keyed by date or month replace only the keys written.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.plans.call_sheet import rep_distribution, tier_breakdown
 from quotaflow.plans.compensation import commission_total
 from quotaflow.plans.leads import lead_summary, top_leads
 from quotaflow.plans.reporting import render_report
-from quotaflow.sources.sinks import write_by_key, write_table, write_text_by_key
+from quotaflow.sources.sinks import write_one_key, write_table, write_text_by_key
 
 
 def publish_master(master: DataFrame, findings: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -31,16 +31,11 @@ def publish_master(master: DataFrame, findings: DataFrame, path: str) -> tuple[D
 
 def publish_call_sheet(sheet: DataFrame, path: str, run_date) -> dict[str, DataFrame]:
     """Write the sheet and its tier and rep summaries under ``Run_Date=run_date`` only."""
-    spark: SparkSession = sheet.sparkSession
-    day = F.lit(str(run_date)).cast("date")
-    write_by_key(sheet.withColumn("Run_Date", day), f"{path}/sheet", "Run_Date")
-    written = spark.read.parquet(f"{path}/sheet").where(F.col("Run_Date") == day).drop("Run_Date")
-    write_by_key(tier_breakdown(written).withColumn("Run_Date", day), f"{path}/tier_breakdown", "Run_Date")
-    write_by_key(rep_distribution(written).withColumn("Run_Date", day), f"{path}/rep_distribution", "Run_Date")
+    written = write_one_key(sheet, f"{path}/sheet", "Run_Date", run_date)
     return {
         "sheet": written,
-        "tier_breakdown": spark.read.parquet(f"{path}/tier_breakdown").where(F.col("Run_Date") == day),
-        "rep_distribution": spark.read.parquet(f"{path}/rep_distribution").where(F.col("Run_Date") == day),
+        "tier_breakdown": write_one_key(tier_breakdown(written), f"{path}/tier_breakdown", "Run_Date", run_date),
+        "rep_distribution": write_one_key(rep_distribution(written), f"{path}/rep_distribution", "Run_Date", run_date),
     }
 
 
@@ -57,19 +52,15 @@ def publish_lead_ranking(ranked: DataFrame, path: str, id_col: str) -> dict[str,
 def publish_statements(statements: DataFrame, path: str, period: str) -> DataFrame:
     """Write a month's statements under ``Period=period``; nothing for an empty month.
 
-    Returns the commission total of the written statements (0 when none were written).
+    Returns the commission total of the statements that this call wrote (0 when none).
     """
-    spark = statements.sparkSession
-    write_by_key(statements, f"{path}/statements", "Period")
-    try:
-        written = spark.read.parquet(f"{path}/statements").where(F.col("Period") == period)
-    except Exception as err:  # nothing was ever written there
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        written = statements.limit(0)
-    total = commission_total(written, period)
-    write_by_key(total, f"{path}/commission_total", "Period")
-    return total
+    if statements.isEmpty():
+        written = statements
+    else:
+        written = write_one_key(statements, f"{path}/statements", "Period", period)
+    return write_one_key(
+        commission_total(written, period), f"{path}/commission_total", "Period", period
+    ).withColumn("Period", F.lit(period)).select("Period", "Statements", "Total_Commission")
 
 
 def publish_daily_reports(report: DataFrame, path: str) -> None:

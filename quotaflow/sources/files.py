@@ -15,5 +15,9 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def children(self) -> list[str]:
+        """Names in a folder; none if there is no such folder."""
+        return [f.getPath().getName() for f in self._fs.listStatus(self._path)] if self.exists() else []
+
     def delete(self) -> None:
         self._fs.delete(self._path, True)

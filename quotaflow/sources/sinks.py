@@ -4,6 +4,8 @@
 * ``write_by_key`` writes one folder per key value (run date, month, day) and
   replaces only the key values present in the data; an empty result touches
   nothing.
+* ``write_one_key`` replaces one key value's folder, by nothing if the result is
+  empty.
 * ``write_text_by_key`` writes one text document per key value.
 """
 
@@ -33,6 +35,13 @@ def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> No
     writer.save(path)
 
 
+def write_one_key(df: DataFrame, path: str, key: str, value) -> DataFrame:
+    """Replace the folder of one ``key`` value by ``df``, also if ``df`` is empty; returns what was written."""
+    folder = f"{path}/{key}={value}"
+    df.drop(key).write.mode("overwrite").parquet(folder)
+    return df.sparkSession.read.schema(df.drop(key).schema).parquet(folder)
+
+
 def write_text_by_key(df: DataFrame, path: str, key: str, text: str) -> None:
     """One text file per ``key`` value holding the ``text`` column."""
     (

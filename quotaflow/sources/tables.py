@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from quotaflow.sources.files import HadoopPath
+
 TABLES = (
     "accounts", "contacts", "activities", "prospects", "call_log",
-    "opportunities", "sales_reps", "comp_plan",
+    "opportunities", "sales_reps", "comp_plan", "comp_plan_history", "stage_history",
 )
 
 
@@ -24,6 +24,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_optional(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
     """Read a table that a job can do without; ``None`` when it is not there."""
     path = table_path(data_dir, name)
-    if "://" not in path and not os.path.exists(path):
-        return None
-    return spark.read.parquet(path)
+    return spark.read.parquet(path) if HadoopPath(spark, path).exists() else None

@@ -1,13 +1,10 @@
 """Streaming jobs over the dialer log and the activity export.
 
-* ``ingest_call_log``: accepts each call once (the first post with a call
-  time), drops later re-posts however late they come, and quarantines posts
-  without a call time.  Posts arrive in ``Logged_At`` order and a re-post
-  keeps its original's ``Logged_At``, so deduplication within a watermark on
-  ``Logged_At`` is exact: an original is never behind the watermark, and a
-  re-post behind it is a copy of an accepted call and is rightly dropped.
-  The state holds only the call ids of the last ``dedup_horizon``.  Both
-  tables are written per batch id, so replays are idempotent.
+* ``ingest_call_log``: accepts each call once, drops later re-posts however
+  late they come and in whatever order files are delivered, and quarantines
+  posts without a call time.  A re-post keeps its original's ``Logged_At``, so
+  both tables are stored by arrival week and a batch is compared only with the
+  call ids of the weeks it contains.  No state grows and nothing is dropped for being late.
 * ``live_daily_kpis``, ``live_rep_breakdown``, ``streaming_activity_summary``
   and ``streaming_compensation``: stateful aggregations in update mode whose
   changed rows go to a ``ChangelogTable``.  Late rows are counted in their
@@ -29,67 +26,78 @@ from pyspark.sql import functions as F
 from quotaflow.functions.dates import crm_timestamp, month_key
 from quotaflow.functions.money import MONEY
 from quotaflow.functions.scoring import percent_rate_exact
+from quotaflow.operators.dedup import keep_first
 from quotaflow.plans.compensation import STATEMENT_COLUMNS, statements
 from quotaflow.sources.comp_plan import validate_plan
-from quotaflow.streaming.changelog import ChangelogTable
+from quotaflow.sources.files import HadoopPath
+from quotaflow.streaming.changelog import BATCH, ChangelogTable
+from quotaflow.streaming.schemas import CALL_LOG_SCHEMA
+
+ARRIVAL_WEEK = "_week"
+
 
 def _outcome():
     return F.col("Outcome")
 
 
-def _run(query) -> None:
+def _start(writer, every: str | None):
+    """Process what has arrived and stop; with ``every`` keep running and return the query."""
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise error
+    return None
 
 
 def ingest_call_log(
-    stream: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str, dedup_horizon: str = "7 days"
-) -> None:
+    stream: DataFrame, accepted_path: str, quarantine_path: str, checkpoint: str, every: str | None = None
+):
     """Accept the first post of each call; posts without a call time go to quarantine.
 
-    One query reads the log once and keeps one deduplication state.  Posts
-    of one call id are copies, so they agree on whether the call time is
-    missing.  Each micro-batch is split into the two tables under its batch
-    id, overwriting that batch's folders, so a batch replayed after a failure
-    cannot write rows twice.
+    Posts of one call id are copies.  Rows are written under their arrival week
+    and batch id, and a batch is not compared with rows of its own id, so a
+    batch replayed after a failure writes the same rows to the same place.
+    With ``every`` the query keeps running and is returned.
     """
     columns = stream.columns
-    # Watermarks need a zoned timestamp; the arrival time is copied, used, then dropped.
-    arrived = stream.withColumn("_arrival", F.col("Logged_At").cast("timestamp")).withWatermark(
-        "_arrival", dedup_horizon)
-    first_posts = arrived.dropDuplicatesWithinWatermark(["Call_ID"]).select(*columns)
+
+    def write_new(posts: DataFrame, path: str, weeks: list, batch_id: int) -> None:
+        spark = posts.sparkSession
+        folders = set(HadoopPath(spark, path).children())
+        known = [f"{path}/{ARRIVAL_WEEK}={week}" for week in weeks if f"{ARRIVAL_WEEK}={week}" in folders]
+        if known:
+            stored = spark.read.option("basePath", path).parquet(*known).where(F.col(BATCH) != batch_id)
+            posts = posts.join(stored.select("Call_ID"), "Call_ID", "left_anti").select(posts.columns)
+        posts.withColumn(BATCH, F.lit(batch_id)).hint("rebalance", ARRIVAL_WEEK).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic").partitionBy(ARRIVAL_WEEK, BATCH).parquet(path)
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        posts = keep_first(batch, ["Call_ID"], "Logged_At").select(
+            *columns, F.to_date(F.date_trunc("week", "Logged_At")).alias(ARRIVAL_WEEK)).persist()
         try:
-            batch.where(F.col("Date").isNotNull()).write.mode("overwrite").parquet(
-                f"{accepted_path}/_batch={int(batch_id)}")
-            batch.where(F.col("Date").isNull()).write.mode("overwrite").parquet(
-                f"{quarantine_path}/_batch={int(batch_id)}")
+            weeks = [r[0] for r in posts.select(ARRIVAL_WEEK).distinct().collect()]
+            write_new(posts.where(F.col("Date").isNotNull()), accepted_path, weeks, batch_id)
+            write_new(posts.where(F.col("Date").isNull()), quarantine_path, weeks, batch_id)
         finally:
-            batch.unpersist()
+            posts.unpersist()
 
-    query = (first_posts.writeStream.foreachBatch(split_batch).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    _run(query)
+    writer = stream.writeStream.foreachBatch(split_batch).option("checkpointLocation", checkpoint)
+    return _start(writer, every)
 
 
-def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """The rows an ingest wrote to ``path`` (accepted calls or quarantine), without batch ids."""
-    table = spark.read.option("basePath", path).parquet(f"{path}/_batch=*")
-    return table.drop("_batch")
+def read_ingested(spark: SparkSession, path: str, schema: str = CALL_LOG_SCHEMA) -> DataFrame:
+    """The rows an ingest wrote to ``path`` (accepted calls or quarantine)."""
+    return spark.read.schema(schema).parquet(path).drop(ARRIVAL_WEEK, BATCH)
 
 
 def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoint: str, every: str | None = None):
     """Start the update-mode query; with ``every`` it keeps running and the query is returned."""
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(table.write_batch)
               .option("checkpointLocation", checkpoint))
-    if every:
-        return writer.trigger(processingTime=every).start()
-    _run(writer.trigger(availableNow=True).start())
-    return None
+    return _start(writer, every)
 
 
 def run_live_daily_kpis(

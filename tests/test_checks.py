@@ -102,3 +102,12 @@ def test_reconciliation_counts_distinct_ids(spark):
     got = {(r.Account_ID, r.Month): (r.Crm_Calls, r.Dialer_Calls, r.Difference)
            for r in crm.activity_call_reconciliation(acts, log).collect()}
     assert got == {(7, "2025-03"): (1, 1, 0), (9, "2025-03"): (0, 1, 1)}
+
+
+def test_long_chain_in_an_unlucky_order_is_one_group(spark):
+    order = [1, *range(400, 1, -1)]
+    accounts = spark.createDataFrame([(i,) for i in order], "Account_ID long")
+    contacts = spark.createDataFrame(
+        [(a, f"mail{k}@x.org") for k, pair in enumerate(zip(order, order[1:])) for a in pair], "Account_ID long, Email string")
+    groups = crm.linked_account_groups(accounts, contacts).collect()
+    assert len(groups) == 400 and {(r.Group_ID, r.Group_Size) for r in groups} == {(1, 400)}

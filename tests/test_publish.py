@@ -51,3 +51,15 @@ def test_publish_daily_reports(spark, sf01, tmp_path):
     assert len(days) == report.count()
     text = spark.read.text(f"{path}/{days[0]}").collect()
     assert any("DAILY SALES REPORT" in r.value for r in text)
+
+
+def test_empty_reruns_leave_nothing_of_the_run_before(spark, sf01, tmp_path):
+    sheet = jobs.call_sheet(spark, sf01)
+    publish.publish_call_sheet(sheet.limit(5), str(tmp_path), "2026-01-01")
+    publish.publish_call_sheet(sheet.limit(4), str(tmp_path), "2026-01-02")
+    assert publish.publish_call_sheet(sheet.limit(0), str(tmp_path), "2026-01-01")["sheet"].count() == 0
+    assert spark.read.parquet(str(tmp_path / "sheet")).count() == 4
+    june = jobs.compensation(spark, sf01)
+    publish.publish_statements(june, str(tmp_path), "2025-06")
+    total = publish.publish_statements(june.limit(0), str(tmp_path), "2025-06").first()
+    assert (total.Statements, total.Total_Commission) == (0, 0.0)

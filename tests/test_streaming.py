@@ -6,13 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from quotaflow import jobs
 from quotaflow.plans import compensation as comp
 from quotaflow.plans import master as ms
 from quotaflow.plans import reporting as rp
 from quotaflow.sources.tables import read_table
 from quotaflow.streaming import live
+from quotaflow.streaming.changelog import ChangelogTable
 from quotaflow.streaming.schemas import ACTIVITY_SCHEMA, CALL_LOG_SCHEMA
-from quotaflow.streaming.sources import export_stream
+from quotaflow.streaming.sources import export_stream, table_stream
 from tests.compare import assert_same
 
 
@@ -121,7 +123,7 @@ def test_streaming_activity_summary_matches_batch(spark, sf01, tmp_path):
                 "streamed activity summary")
 
 
-def test_ingest_drops_reposts_inside_and_beyond_the_horizon(spark, tmp_path):
+def test_ingest_drops_reposts_however_late(spark, tmp_path):
     import datetime as dt
 
     def post(call_id, logged, date="keep"):
@@ -131,9 +133,9 @@ def test_ingest_drops_reposts_inside_and_beyond_the_horizon(spark, tmp_path):
 
     batches = [
         [post(1, 0), post(2, 0), post(9, 0, date=None)],
-        [post(3, 2), post(1, 0)],            # re-post of call 1 within the horizon
-        [post(4, 30), post(9, 0, date=None)],  # moves the watermark far ahead
-        [post(2, 0), post(5, 31)],           # re-post of call 2 behind the watermark
+        [post(3, 2), post(1, 0)],            # re-post of call 1
+        [post(4, 30), post(9, 0, date=None)],  
+        [post(2, 0), post(5, 31)],           # re-post of call 2 after a month
     ]
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -142,7 +144,36 @@ def test_ingest_drops_reposts_inside_and_beyond_the_horizon(spark, tmp_path):
         spark.createDataFrame(rows, CALL_LOG_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
         _drop_in(str(tmp_path / f"b{i}"), str(inbox), i)
         live.ingest_call_log(export_stream(spark, str(inbox), CALL_LOG_SCHEMA, "call_log-*.parquet"),
-                             f"{base}/calls", f"{base}/quarantine", f"{base}/ckpt", dedup_horizon="7 days")
+                             f"{base}/calls", f"{base}/quarantine", f"{base}/ckpt")
     calls = sorted(r.Call_ID for r in live.read_ingested(spark, f"{base}/calls").collect())
     assert calls == [1, 2, 3, 4, 5]
     assert [r.Call_ID for r in live.read_ingested(spark, f"{base}/quarantine").collect()] == [9]
+
+
+def test_ingest_in_any_file_order_and_replayed(spark, sf01, tmp_path):
+    log = read_table(spark, sf01, "call_log")
+    table, base = str(tmp_path / "call_log.parquet"), str(tmp_path / "ingest")
+    log.repartition(5, "Call_ID").write.parquet(table)
+    for attempt in ("a", "b"):
+        # The second checkpoint starts anew and so replays batch 0 over the first one's output.
+        live.ingest_call_log(table_stream(spark, table, CALL_LOG_SCHEMA), f"{base}/calls", f"{base}/quarantine", f"{base}/{attempt}")
+        calls = live.read_ingested(spark, f"{base}/calls")
+        expected = log.where(F.col("Date").isNotNull()).dropDuplicates(["Call_ID"])
+        assert_same([tuple(r) for r in calls.collect()], [tuple(r) for r in expected.collect()], "accepted calls")
+
+
+@pytest.mark.parametrize("job", ["ingest_call_log", "live_daily_kpis", "streaming_activity_summary"])
+def test_streamed_tables_may_be_folders(spark, sf01, tmp_path, job):
+    for name in ("call_log", "activities"):
+        read_table(spark, sf01, name).repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    run = getattr(jobs, job)
+    assert_same([tuple(r) for r in run(spark, str(tmp_path)).collect()], [tuple(r) for r in run(spark, sf01).collect()], job)
+
+
+def test_changelog_reads_from_its_last_snapshot(spark, tmp_path):
+    table = ChangelogTable(str(tmp_path / "t"), ["k"], snapshot_every=3)
+    for batch in range(8):
+        table.write_batch(spark.createDataFrame([(batch % 4, batch), (9, -batch)], "k int, v int"), batch)
+    table.write_batch(spark.createDataFrame([(3, 7), (9, -7)], "k int, v int"), 7)
+    assert {tuple(r) for r in table.current(spark).collect()} == {(0, 4), (1, 5), (2, 6), (3, 7), (9, -7)}
+    assert len(table.current(spark).inputFiles()) < 8
