@@ -71,8 +71,8 @@ def not_nan(c: Column) -> Column:
 
 
 def zero_filled(c: Column) -> Column:
-    """Null or NaN become 0."""
-    return F.coalesce(F.nanvl(c.cast("double"), F.lit(0.0)), F.lit(0.0))
+    """Null, NaN and text that is no number become 0."""
+    return F.coalesce(F.nanvl(c.try_cast("double"), F.lit(0.0)), F.lit(0.0))
 
 
 def recency(days: Column) -> Column:

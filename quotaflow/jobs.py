@@ -189,22 +189,22 @@ def prioritize_prospects(spark, data_dir):
 
 def top_leads(spark, data_dir):
     """The ten best-ranked prospect rows with name, score and next action."""
-    return ld.top_leads(prioritize_prospects(spark, data_dir), "Prospect_ID")
+    return ld.top_leads(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF), "Prospect_ID")
 
 
 def lead_summary(spark, data_dir):
     """Headline figures of a ranking: leads scored, mean score and number of distinct scores."""
-    return ld.lead_summary(prioritize_prospects(spark, data_dir))
+    return ld.lead_summary(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF))
 
 
 def next_action_mix(spark, data_dir):
     """How many prospects of each rep fall under each suggested next action."""
-    return ld.next_action_mix(prioritize_prospects(spark, data_dir))
+    return ld.next_action_mix(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF))
 
 
 def lead_score_percentiles(spark, data_dir):
     """Approximate priority-score percentiles per territory, to set thresholds."""
-    return ld.lead_score_percentiles(prioritize_prospects(spark, data_dir))
+    return ld.lead_score_percentiles(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF))
 
 
 def fit_by_industry(spark, data_dir):
@@ -484,3 +484,50 @@ def stale_accounts(spark, data_dir):
 def rep_outcome_mix(spark, data_dir):
     """Per month and rep, calls of each outcome and their share."""
     return rp.rep_outcome_mix(_t(spark, data_dir, "call_log"))
+
+
+def territory_weekly_kpis(spark, data_dir):
+    """Weekly KPIs per territory, for trend charts."""
+    return rp.territory_weekly_kpis(_t(spark, data_dir, "call_log"))
+
+
+def weakest_reps_trend(spark, data_dir):
+    """Whether each month's three weakest reps per territory improve in the next."""
+    return rp.weakest_reps_trend(_t(spark, data_dir, "call_log"))
+
+
+def best_call_hours(spark, data_dir):
+    """Per territory, weekday and hour, how often calls reach a person, to plan dialing."""
+    return rp.best_call_hours(_t(spark, data_dir, "call_log"))
+
+
+def outdated_master_records(spark, data_dir):
+    """Accounts whose latest export disagrees with the record the master keeps."""
+    return ms.outdated_master_records(_t(spark, data_dir, "accounts"))
+
+
+def stage_velocity(spark, data_dir):
+    """How long deals stay in each pipeline stage, and how many that reached it were won."""
+    return opp.stage_velocity(_t(spark, data_dir, "stage_history"), _t(spark, data_dir, "opportunities"))
+
+
+def missed_follow_ups(spark, data_dir):
+    """Qualified calls whose account was not contacted again within 14 days."""
+    return crm.missed_follow_ups(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "activities"))
+
+
+def touches_to_conversion(spark, data_dir):
+    """Per converted account, the calls, activities and days up to its first conversion."""
+    return crm.touches_to_conversion(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "activities"))
+
+
+def compensation_dated_plan(spark, data_dir):
+    """Statements of every month under the pay rule in force that month."""
+    return comp.compensation_dated_plan(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan_history"))
+
+
+def suspicious_values_detail(spark, data_dir):
+    """The rows behind each suspicious-value count, as review lists."""
+    return crm.suspicious_values_detail(
+        _t(spark, data_dir, "accounts"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "call_log"),
+        _t(spark, data_dir, "activities"), AS_OF)

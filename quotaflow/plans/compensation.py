@@ -112,6 +112,26 @@ def compensation_all_months(call_log: DataFrame, plan: DataFrame) -> DataFrame:
     return out.select("Period", *[c for c in STATEMENT_COLUMNS if c != "Period"])
 
 
+def compensation_dated_plan(call_log: DataFrame, history: DataFrame) -> DataFrame:
+    """Statements of every month under the rule in force on the month's first day.
+
+    Of a territory's rules that began by then, the latest counts, and of equal
+    dates the last one entered.  Without one the fallback rule applies.
+    """
+    split = revenue_split(call_log)
+    months = split.select("Period", "Territory").distinct()
+    started = F.col("Valid_From") <= F.to_date(F.concat("Period", F.lit("-01")))
+    rules = months.join(history, "Territory").where(started).groupBy("Period", "Territory").agg(
+        F.max_by(F.struct("Rule_ID", *RULE_FIELDS), F.struct("Valid_From", "Rule_ID")).alias("rule"))
+    # A rule holds for one month and territory, so the pair takes the place of the territory in the statements.
+    pair = F.struct("Period", "Territory")
+    dated = statements(
+        split.withColumn("Territory", pair), rules.select(pair.alias("Territory"), *[f"rule.{c}" for c in RULE_FIELDS]))
+    named = dated.withColumn("Territory", F.col("Territory.Territory")).join(
+        rules.select("Period", "Territory", "rule.Rule_ID"), ["Period", "Territory"], "left")
+    return named.select("Period", "Rep_Name", "Territory", "Rule_ID", *STATEMENT_COLUMNS[3:])
+
+
 def ytd_commission(all_months: DataFrame) -> DataFrame:
     """Year-to-date commission per rep and territory after each month with a statement."""
     year = F.substring("Period", 1, 4)

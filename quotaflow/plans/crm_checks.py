@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import crm_timestamp, month_key, strip_space, ts_literal
@@ -216,3 +216,53 @@ def activity_call_reconciliation(activities: DataFrame, call_log: DataFrame, yea
     return both.select("Account_ID", "Month", crm_n.alias("Crm_Calls"), dialer_n.alias("Dialer_Calls"),
                        (dialer_n - crm_n).alias("Difference"))
 
+
+
+def _contact_days(call_log: DataFrame, activities: DataFrame) -> DataFrame:
+    """Distinct days on which an account was called or had an activity."""
+    called = call_log.select("Account_ID", F.to_date("Date").alias("Contact_Day"))
+    noted = activities.select("Account_ID", F.to_date(crm_timestamp("Activity_Date")).alias("Contact_Day"))
+    return called.union(noted).dropna().distinct()
+
+
+def missed_follow_ups(
+    call_log: DataFrame, activities: DataFrame, as_of: str = "2026-01-01", days: int = 14
+) -> DataFrame:
+    """Qualified calls whose account had no contact in the ``days`` after, and when the next one came.
+
+    The next contact is looked up once per account and day in the ordered
+    contact days, so the account's calls never meet each other in a join.
+    """
+    limit = F.lit(as_of).cast("date")
+    contacts = _contact_days(call_log, activities).where(F.col("Contact_Day") < limit)
+    following = contacts.withColumn(
+        "Next_Contact", F.lead("Contact_Day").over(Window.partitionBy("Account_ID").orderBy("Contact_Day")))
+    missed = following.where(
+        (F.date_add("Contact_Day", days) < limit)
+        & (F.col("Next_Contact").isNull() | (F.col("Next_Contact") > F.date_add("Contact_Day", days))))
+    qualified = call_log.where((F.col("Outcome") == "Qualified") & F.col("Date").isNotNull()).select(
+        "Call_ID", F.to_date("Date").alias("Call_Day"), "Account_ID", "Rep_Name", "Territory").distinct()
+    return qualified.join(
+        missed.withColumnRenamed("Contact_Day", "Call_Day"), ["Account_ID", "Call_Day"]
+    ).select("Call_ID", "Call_Day", "Account_ID", "Rep_Name", "Territory", "Next_Contact")
+
+
+def touches_to_conversion(call_log: DataFrame, activities: DataFrame) -> DataFrame:
+    """Per converted account: its first conversion, and the calls, activities and days that led to it."""
+    calls = call_log.where(F.col("Account_ID").isNotNull() & F.col("Date").isNotNull())
+    won = calls.where(F.col("Outcome") == "Converted").groupBy("Account_ID").agg(F.min_by(
+        F.struct("Call_ID", F.col("Date").alias("Converted_At"), "Rep_Name", "Campaign_Type"),
+        F.struct("Date", "Call_ID")).alias("won"))
+    touches = calls.select("Account_ID", F.lit(True).alias("is_call"), F.col("Call_ID").alias("id"), F.col("Date").alias("at")).union(
+        activities.select("Account_ID", F.lit(False), "Activity_ID", crm_timestamp("Activity_Date")).dropna()).distinct()
+    before = F.when(F.col("is_call"), F.col("at") < F.col("won.Converted_At")).otherwise(
+        F.to_date("at") < F.to_date("won.Converted_At"))
+    led = touches.join(won, "Account_ID").where(before).groupBy("Account_ID").agg(
+        F.count_if("is_call").alias("calls"), F.count_if(~F.col("is_call")).alias("activities"),
+        F.to_date(F.min("at")).alias("first"))
+    day = F.to_date("won.Converted_At")
+    first = F.coalesce("first", day)
+    return won.join(led, "Account_ID", "left").select(
+        "Account_ID", "won.*", F.coalesce("calls", F.lit(0)).alias("Calls_Before"),
+        F.coalesce("activities", F.lit(0)).alias("Activities_Before"), first.alias("First_Touch"),
+        F.date_diff(day, first).cast("bigint").alias("Days_To_Convert"))

@@ -7,7 +7,7 @@ without an unpartitioned window (see ``operators.ranking``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import crm_timestamp, ts_literal
@@ -74,19 +74,26 @@ def display_name(df: DataFrame):
     return F.lit("Unknown")
 
 
-def top_leads(ranked: DataFrame, id_col: str = "Prospect_ID", n: int = 10) -> DataFrame:
-    """The first ``n`` rows by rank then id (rows, not ranks)."""
-    return ranked.orderBy("Priority_Rank", F.col(id_col).asc_nulls_last()).limit(n).select(
-        id_col, "Priority_Rank", display_name(ranked).alias("Name"), "Priority_Score", "Next_Action"
-    )
+def score_prospects_as_leads(
+    prospects: DataFrame, as_of="2026-01-01 00:00:00", settings: ScoreSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The lead scores and next action of every prospect, without a rank: enough for summaries."""
+    return with_lead_scores(prospects, crm_timestamp("Last_Contact"), ts_literal(as_of), settings)
+
+
+def top_leads(scored: DataFrame, id_col: str = "Prospect_ID", n: int = 10) -> DataFrame:
+    """The first ``n`` rows by priority score, then id; only these are ranked."""
+    best = scored.orderBy(F.col("Priority_Score").desc(), F.col(id_col).asc_nulls_last()).limit(n)
+    rank = F.dense_rank().over(Window.orderBy(F.col("Priority_Score").desc()))
+    return best.select(id_col, rank.cast("bigint").alias("Priority_Rank"), display_name(scored).alias("Name"), "Priority_Score", "Next_Action")
 
 
-def lead_summary(ranked: DataFrame) -> DataFrame:
-    """Lead count, mean priority score and the largest rank (the number of distinct scores)."""
-    return ranked.agg(
+def lead_summary(scored: DataFrame) -> DataFrame:
+    """Lead count, mean priority score and the number of distinct scores, which is the largest rank."""
+    return scored.agg(
         F.count(F.lit(1)).alias("Leads"),
         F.avg("Priority_Score").alias("Avg_Priority_Score"),
-        F.max("Priority_Rank").cast("bigint").alias("Max_Rank"),
+        F.count_distinct("Priority_Score").alias("Max_Rank"),
     )
 
 
@@ -140,7 +147,8 @@ def fit_by_industry(
     bonus); ``Industry_Fit_Score`` adds 1 for a target industry (exact name) and
     1 for a company size inside ``size_band`` (inclusive), capped at 10.
     """
-    acc = load_accounts(accounts)
+    acc = load_accounts(
+        accounts, ["Account_Name", "Industry", "Company_Size", "Campaign_Type", "Revenue_Potential"])
     base = lead_fit_score(F.col("Campaign_Type"), F.col("Revenue_Potential"))
     size = not_nan(F.col("Company_Size").cast("double"))
     industry_bonus = F.when(F.col("Industry").isin(*target_industries), F.lit(1.0)).otherwise(F.lit(0.0))
@@ -162,7 +170,7 @@ def inactive_rep_book(roster: DataFrame, prospects: DataFrame, accounts: DataFra
             F.count(F.lit(1)).alias("_rows"), F.sum(revenue).alias("_rev")
         ).select(F.lit(dataset).alias("_dataset"), F.col("Rep_Name").alias("_rep"), "_rows", "_rev")
 
-    books = book(prospects, "prospects").unionByName(book(load_accounts(accounts), "accounts"))
+    books = book(prospects, "prospects").unionByName(book(load_accounts(accounts, ["Rep_Name", "Revenue_Potential"]), "accounts"))
     inactive = roster.where(~F.col("Active")).select(
         F.explode(F.array(F.lit("prospects"), F.lit("accounts"))).alias("dataset"), "Rep_Name", "Territory"
     )

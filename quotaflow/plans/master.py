@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import crm_timestamp, days_between, is_missing_text, ts_literal
-from quotaflow.operators.dedup import duplicate_stats, keep_first
+from quotaflow.operators.dedup import duplicate_stats
+from quotaflow.functions.scoring import zero_filled
 from quotaflow.session import materialize
 from quotaflow.sources.loaders import (
     ACCOUNT_DATES,
     ACCOUNT_REQUIRED,
+    keep_first_exported,
     load_accounts,
     load_activities,
     load_contacts,
@@ -80,13 +82,10 @@ def build_master(
     """
     require_columns(accounts, ACCOUNT_REQUIRED, "accounts")
     keyed = _null_safe_key(accounts, "Account_ID")
-    order = "Export_Seq" if "Export_Seq" in accounts.columns else None
-    if order is None:
-        keyed = keyed.withColumn("_scan_order", F.monotonically_increasing_id())
-        order = "_scan_order"
-    master = keep_first(keyed, ["_k", "_k_null"], order)
-    if order == "_scan_order":
-        master = master.drop("_scan_order")
+    # An account's own phone or email stays beside the contact's, under another name.
+    for c in set(CONTACT_COLUMNS) & set(accounts.columns):
+        keyed = keyed.withColumnRenamed(c, f"Account_{c}")
+    master = keep_first_exported(keyed, ["_k", "_k_null"])
     for c in ACCOUNT_DATES:
         if c in master.columns:
             master = master.withColumn(c, crm_timestamp(c))
@@ -117,7 +116,7 @@ def build_master(
     for c in FILLED_COUNTS:
         if c in master.columns:
             master = master.withColumn(
-                c, F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(0.0)), F.lit(0.0)).try_cast("bigint")
+                c, zero_filled(F.col(c)).try_cast("bigint")
             )
     ordered = [c for c in master.columns if c not in CONTACT_COLUMNS + ACTIVITY_COLUMNS + keys]
     return master.select(*ordered, *CONTACT_COLUMNS, *ACTIVITY_COLUMNS)
@@ -133,55 +132,59 @@ def duplicate_count(accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     return one(accounts, "accounts", "Account_ID").unionByName(one(contacts, "contacts", "Contact_ID"))
 
 
-def _date_check(df: DataFrame, dataset: str, column: str) -> DataFrame:
-    raw = F.col(column).cast("string")
+def _date_counts(column) -> list:
+    raw = column.cast("string")
     present = ~is_missing_text(raw)
-    return df.agg(
-        F.count_if(present).alias("Present"),
-        F.count_if(present & crm_timestamp(raw).isNull()).alias("Invalid"),
-    ).select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column"), "Present", "Invalid")
+    return [F.count_if(present).alias("Present"), F.count_if(present & crm_timestamp(raw).isNull()).alias("Invalid")]
+
+
+def _date_check(df: DataFrame, dataset: str, column: str) -> DataFrame:
+    return df.agg(*_date_counts(F.col(column))).select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column"), "Present", "Invalid")
+
+
+def _account_date_checks(accounts: DataFrame) -> DataFrame:
+    """The date checks of the deduplicated accounts, all columns in one pass over keys and dates only."""
+    dates = [c for c in ACCOUNT_DATES if c in accounts.columns]
+    firsts = keep_first_exported(accounts, ["Account_ID"], dates)
+    checks = F.array(*[
+        F.struct(F.lit("accounts").alias("dataset"), F.lit(c).alias("column"), *_date_counts(F.col(c))) for c in dates
+    ]) if dates else F.array().cast("array<struct<dataset:string,column:string,Present:bigint,Invalid:bigint>>")
+    return firsts.agg(F.count(F.lit(1)), checks.alias("checks")).select(F.inline("checks"))
 
 
 def invalid_date_count(accounts: DataFrame, activities: DataFrame) -> DataFrame:
     """Present and unparseable date values per date column (accounts after dedup)."""
-    require_columns(accounts, ["Account_ID", "Account_Name", "Territory"], "accounts")
-    firsts = keep_first(accounts, ["Account_ID"], "Export_Seq")
-    parts = [_date_check(firsts, "accounts", c) for c in ACCOUNT_DATES if c in accounts.columns]
-    parts.append(_date_check(activities, "activities", "Activity_Date"))
-    return reduce(DataFrame.unionByName, parts)
+    require_columns(accounts, ACCOUNT_REQUIRED, "accounts")
+    return _account_date_checks(accounts).unionByName(_date_check(activities, "activities", "Activity_Date"))
 
 
 def quality_report(accounts: DataFrame, contacts: DataFrame | None, activities: DataFrame | None) -> DataFrame:
     """One finding per non-zero duplicate or invalid-date count of the master build."""
-    dup_frames = [duplicate_stats(accounts, "Account_ID").select(
+    duplicates = [duplicate_stats(accounts, "Account_ID").select(
         F.lit("accounts").alias("dataset"), F.lit("Account_ID").alias("column"), F.col("Duplicates").alias("n"))]
     if contacts is not None:
-        dup_frames.append(duplicate_stats(contacts, "Contact_ID").select(
+        duplicates.append(duplicate_stats(contacts, "Contact_ID").select(
             F.lit("contacts").alias("dataset"), F.lit("Contact_ID").alias("column"), F.col("Duplicates").alias("n")))
-    dups = reduce(DataFrame.unionByName, dup_frames).withColumn("check", F.lit("duplicate"))
-
-    firsts = keep_first(accounts, ["Account_ID"], "Export_Seq")
-    date_frames = [_date_check(firsts, "accounts", c) for c in ACCOUNT_DATES if c in accounts.columns]
+    dates = _account_date_checks(accounts)
     if activities is not None:
-        date_frames.append(_date_check(activities, "activities", "Activity_Date"))
-    findings = dups
-    if date_frames:
-        dates = reduce(DataFrame.unionByName, date_frames).select(
-            "dataset", "column", F.col("Invalid").alias("n"), F.lit("invalid_date").alias("check"))
-        findings = findings.unionByName(dates)
-    message = (
-        F.when(F.col("check") == "duplicate",
-               F.format_string("%s: removed %d duplicate rows by %s", "dataset", "n", "column"))
-        .otherwise(F.format_string("%s: %d invalid values in %s set to null", "dataset", "n", "column"))
-    )
-    return findings.where(F.col("n") > 0).select(
-        "dataset", "check", "column", F.col("n").cast("bigint").alias("n"), message.alias("message")
-    )
+        dates = dates.unionByName(_date_check(activities, "activities", "Activity_Date"))
+    return _findings(reduce(DataFrame.unionByName, duplicates), dates)
+
+
+def _findings(duplicates: DataFrame, dates: DataFrame) -> DataFrame:
+    """Non-zero counts with a message each."""
+    found = duplicates.withColumn("check", F.lit("duplicate")).unionByName(
+        dates.select("dataset", "column", F.col("Invalid").alias("n"), F.lit("invalid_date").alias("check")))
+    message = F.when(
+        F.col("check") == "duplicate", F.format_string("%s: removed %d duplicate rows by %s", "dataset", "n", "column")
+    ).otherwise(F.format_string("%s: %d invalid values in %s set to null", "dataset", "n", "column"))
+    return found.where(F.col("n") > 0).select(
+        "dataset", "check", "column", F.col("n").cast("bigint").alias("n"), message.alias("message"))
 
 
 def contact_coverage(accounts: DataFrame, contacts: DataFrame, activities: DataFrame) -> DataFrame:
     """Per territory: deduplicated accounts, and those without any contact or activity row."""
-    acc = load_accounts(accounts).where(F.col("Account_ID").isNotNull()).select("Account_ID", "Territory")
+    acc = load_accounts(accounts, ["Territory"]).where(F.col("Account_ID").isNotNull())
     with_contact = contacts.where(F.col("Account_ID").isNotNull()).select(
         F.col("Account_ID").alias("_c")).distinct()
     with_activity = activities.where(F.col("Account_ID").isNotNull()).select(
@@ -235,15 +238,15 @@ def merge_new_accounts(existing: DataFrame, later_export: DataFrame) -> tuple[Da
     where ``stats`` has one ``(metric, n)`` row each for rows read, rows
     inserted and keys skipped as already present.
     """
-    candidates = load_accounts(later_export)
-    keys = existing.select(F.col("Account_ID").alias("_k")).distinct()
-    inserts = candidates.join(keys, candidates["Account_ID"].eqNullSafe(keys["_k"]), "left_anti")
-    skipped = candidates.join(keys, candidates["Account_ID"].eqNullSafe(keys["_k"]), "left_semi")
-    stats = (
-        later_export.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_read").alias("metric"), "n")
-        .unionByName(inserts.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_inserted").alias("metric"), "n"))
-        .unionByName(skipped.agg(F.count(F.lit(1)).alias("n")).select(F.lit("keys_skipped").alias("metric"), "n"))
-    )
+    keys = existing.select(F.col("Account_ID").alias("_k"), F.lit(True).alias("_known")).distinct()
+    first = load_accounts(later_export)
+    marked = materialize(first.join(keys, first["Account_ID"].eqNullSafe(keys["_k"]), "left").drop("_k"), "merge-candidates")
+    inserts = marked.where(F.col("_known").isNull()).drop("_known")
+    stats = later_export.agg(F.count(F.lit(1)).alias("n")).select(F.lit("rows_read").alias("metric"), "n").unionByName(
+        marked.agg(F.array(
+            F.struct(F.lit("rows_inserted").alias("metric"), F.count_if(F.col("_known").isNull()).alias("n")),
+            F.struct(F.lit("keys_skipped").alias("metric"), F.count("_known").alias("n")),
+        ).alias("s")).select(F.inline("s")))
     return inserts, stats
 
 
@@ -298,7 +301,7 @@ def master_build(
     compared with running ``build_master`` and ``quality_report`` apart.
     """
     require_columns(accounts, ACCOUNT_REQUIRED, "accounts")
-    first_accounts = materialize(keep_first(accounts, ["Account_ID"], "Export_Seq"), "master-accounts")
+    first_accounts = materialize(keep_first_exported(accounts, ["Account_ID"]), "master-accounts")
     first_contacts = None
     if contacts is not None:
         first_contacts = materialize(load_contacts(contacts), "master-contacts")
@@ -313,18 +316,20 @@ def master_build(
     dups = [removed(accounts, first_accounts, "accounts", "Account_ID")]
     if contacts is not None:
         dups.append(removed(contacts, first_contacts, "contacts", "Contact_ID"))
-    found = reduce(DataFrame.unionByName, dups).withColumn("check", F.lit("duplicate"))
-    date_frames = [_date_check(first_accounts, "accounts", c) for c in ACCOUNT_DATES if c in accounts.columns]
+    dates = _account_date_checks(first_accounts)
     if activities is not None:
-        date_frames.append(_date_check(activities, "activities", "Activity_Date"))
-    if date_frames:
-        found = found.unionByName(reduce(DataFrame.unionByName, date_frames).select(
-            "dataset", "column", F.col("Invalid").alias("n"), F.lit("invalid_date").alias("check")))
-    message = (
-        F.when(F.col("check") == "duplicate",
-               F.format_string("%s: removed %d duplicate rows by %s", "dataset", "n", "column"))
-        .otherwise(F.format_string("%s: %d invalid values in %s set to null", "dataset", "n", "column"))
-    )
-    findings = found.where(F.col("n") > 0).select(
-        "dataset", "check", "column", F.col("n").cast("bigint").alias("n"), message.alias("message"))
-    return master, findings
+        dates = dates.unionByName(_date_check(activities, "activities", "Activity_Date"))
+    return master, _findings(reduce(DataFrame.unionByName, dups), dates)
+
+
+def outdated_master_records(accounts: DataFrame) -> DataFrame:
+    """Accounts whose latest export names another rep, territory or campaign than the record the master keeps."""
+    compared = ["Rep_Name", "Territory", "Campaign_Type"]
+    fields = F.struct("Account_Name", *compared)
+    both = accounts.where(F.col("Account_ID").isNotNull()).groupBy("Account_ID").agg(
+        F.count(F.lit(1)).alias("Records"), F.min_by(fields, "Export_Seq").alias("kept"),
+        F.max_by(fields, "Export_Seq").alias("latest"))
+    changed = reduce(lambda a, b: a | b, [~F.col(f"kept.{c}").eqNullSafe(F.col(f"latest.{c}")) for c in compared])
+    return both.where(changed).select(
+        "Account_ID", "kept.Account_Name", "Records",
+        *[F.col(f"{side}.{c}").alias(f"{side.title()}_{c}") for c in compared for side in ("kept", "latest")])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotaflow.functions.dates import strip_space
 from quotaflow.functions.money import MONEY
 from quotaflow.sources.loaders import load_accounts
 
@@ -34,7 +35,7 @@ def account_opportunity_summary(accounts: DataFrame, opportunities: DataFrame) -
                      F.col("Amount").cast("double") * F.col("Probability") / F.lit(100.0))).alias("_weighted"),
         F.max(F.when(won | lost, F.col("Close_Date"))).alias("Last_Close_Date"),
     )
-    acc = load_accounts(accounts).where(F.col("Account_ID").isNotNull()).select("Account_ID", "Account_Name")
+    acc = load_accounts(accounts, ["Account_Name"]).where(F.col("Account_ID").isNotNull())
     out = acc.join(per_account, acc["Account_ID"] == per_account["_id"], "left")
     zero = F.lit(0).cast(MONEY)
     return out.select(
@@ -62,3 +63,29 @@ def deal_velocity(opportunities: DataFrame) -> DataFrame:
     return out.select("Rep_Name", "Closed", "Won",
                       (F.col("Won").cast("double") / F.col("Closed").cast("double")).alias("Win_Rate"),
                       "Avg_Days_To_Close")
+
+
+def stage_velocity(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per pipeline stage: stays, their mean length in days, and how many deals that reached it were won.
+
+    Stages are compared without case and outer white space.  Saving the same
+    stage again doesn't begin a new stay.
+    """
+    key = F.lower(strip_space(F.col("Stage")))
+    order = Window.partitionBy("Opportunity_ID").orderBy("Entered_At", "Change_ID")
+    changes = stage_history.where(F.col("Entered_At").isNotNull()).select(
+        "Opportunity_ID", "Entered_At", "Change_ID", key.alias("Stage"))
+    stays = changes.withColumn("_before", F.lag("Stage").over(order)).where(
+        F.col("_before").isNull() | (F.col("_before") != F.col("Stage"))
+    ).withColumn("_end", F.lead("Entered_At").over(order))
+    days = F.timestamp_diff("MICROSECOND", F.col("Entered_At"), F.col("_end")) / F.lit(86400000000.0)
+    # One row per opportunity and stage, so that a deal that came back counts once.
+    reached = stays.groupBy("Opportunity_ID", "Stage").agg(
+        F.count(F.lit(1)).alias("Stays"), F.count("_end").alias("Finished"), F.sum(days).alias("_days"))
+    closed = opportunities.where(F.col("Is_Won").isNotNull()).select("Opportunity_ID", "Is_Won")
+    out = reached.join(closed, "Opportunity_ID", "left").groupBy("Stage").agg(
+        F.sum("Stays").alias("Stays"), F.sum("Finished").alias("Finished"), F.sum("_days").alias("_days"),
+        F.count("Is_Won").alias("Closed"), F.count_if("Is_Won").alias("Won"))
+    return out.select(
+        "Stage", "Stays", "Finished", F.try_divide("_days", F.col("Finished").cast("double")).alias("Avg_Days"),
+        "Closed", "Won", F.try_divide(F.col("Won").cast("double"), F.col("Closed").cast("double")).alias("Win_Share"))

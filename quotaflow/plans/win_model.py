@@ -38,7 +38,9 @@ def _log1p_pos(c: Column) -> Column:
 
 def opportunity_features(opportunities: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per opportunity with raw model features (nulls allowed) and the label."""
-    acc = load_accounts(accounts).where(F.col("Account_ID").isNotNull()).select(
+    acc = load_accounts(
+        accounts, ["Territory", "Industry", "Company_Size", "Revenue_Potential", "Historical_Conversion_Rate"]
+    ).where(F.col("Account_ID").isNotNull()).select(
         F.col("Account_ID").alias("_acc"), "Territory", "Industry",
         F.col("Company_Size").alias("_size"), F.col("Revenue_Potential").alias("_rp"),
         F.col("Historical_Conversion_Rate").alias("_hcr"))

@@ -3,9 +3,9 @@
 CSV exports mark missing values with blanks and a set of tokens (``NA``,
 ``N/A``, ``NULL``, ``NaN``, ...).  The reader takes every field as text, turns
 those tokens into nulls, binds columns by header name (not by position) and
-casts them to the declared types.  ``multiLine`` is on by default because
-exported free text may hold line breaks; turn it off for exports known to be
-single-line, which lets Spark split large files.
+casts them to the declared types, where text of another type gives null.
+Files are read line by line, so that Spark splits large ones; pass
+``multi_line=True`` for exports whose free text holds line breaks.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.functions.dates import MISSING_TOKENS
-from quotaflow.sources.loaders import require_columns
+from quotaflow.sources.loaders import EXPORT_ORDER, require_columns
 
-# Declared types of the account export.
+# Declared types of the exports.  Dates stay text: the loaders parse them.
 ACCOUNT_CSV_TYPES = {
     "Account_ID": "bigint",
     "Account_Name": "string",
@@ -31,6 +31,24 @@ ACCOUNT_CSV_TYPES = {
     "Historical_Conversion_Rate": "double",
     "Export_Seq": "bigint",
 }
+CONTACT_CSV_TYPES = {
+    "Contact_ID": "bigint", "Account_ID": "bigint", "Full_Name": "string", "Phone": "string", "Email": "string",
+}
+ACTIVITY_CSV_TYPES = {
+    "Activity_ID": "bigint", "Account_ID": "bigint", "Activity_Type": "string", "Activity_Date": "string",
+    "Subject": "string", "Owner": "string",
+}
+PROSPECT_CSV_TYPES = {
+    "Prospect_ID": "bigint", "Prospect_Name": "string", "Rep_Name": "string", "Territory": "string",
+    "Campaign_Type": "string", "Last_Contact": "string", "Total_Interactions": "double", "Company_Size": "double",
+    "Revenue_Potential": "double", "Historical_Conversion_Rate": "double", "Phone": "string", "Email": "string",
+    "Account_ID": "bigint",
+}
+CALL_LOG_CSV_TYPES = {
+    "Call_ID": "bigint", "Date": "string", "Logged_At": "string", "Rep_Name": "string", "Territory": "string",
+    "Account_ID": "bigint", "Campaign_Type": "string", "Outcome": "string", "Revenue_Type": "string",
+    "Revenue": "decimal(18,2)", "Duration_Sec": "bigint", "Notes": "string",
+}
 
 
 def read_csv_typed(
@@ -39,11 +57,12 @@ def read_csv_typed(
     types: dict[str, str],
     required=(),
     label: str = "export",
-    multi_line: bool = True,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headed CSV; missing tokens become null; columns cast by header name.
 
-    Declared columns absent from the file are added as nulls unless required.
+    Declared columns absent from the file are added as nulls unless required;
+    only the export sequence is not, since the loaders then go by file order.
     A missing file raises an error.
     """
     raw = (
@@ -59,8 +78,8 @@ def read_csv_typed(
         if name in raw.columns:
             text = F.col(f"`{name}`")
             clean = F.when(~text.isin(*MISSING_TOKENS) & (text != ""), text)
-            cols.append(clean.cast(dtype).alias(name))
-        else:
+            cols.append(clean.try_cast(dtype).alias(name))
+        elif name != EXPORT_ORDER:
             cols.append(F.lit(None).cast(dtype).alias(name))
     extras = [F.col(f"`{c}`") for c in raw.columns if c not in types]
     return raw.select(*cols, *extras)

@@ -43,23 +43,24 @@ def require_columns(df: DataFrame, columns, label: str) -> DataFrame:
     return df
 
 
-def _export_order(df: DataFrame) -> tuple[DataFrame, str, bool]:
-    if EXPORT_ORDER in df.columns:
-        return df, EXPORT_ORDER, False
-    # Without an export sequence, fall back to scan order captured before any shuffle.
-    return df.withColumn("_scan_order", F.monotonically_increasing_id()), "_scan_order", True
-
+def keep_first_exported(df: DataFrame, keys: list[str], columns: list[str] | None = None) -> DataFrame:
+    """The earliest exported record of each key, reduced to ``columns`` before any shuffle if they are given.
 
-def _dedup_in_export_order(df: DataFrame, key: str) -> DataFrame:
-    df, order, added = _export_order(df)
-    out = keep_first(df, [key], order)
-    return out.drop(order) if added else out
+    Without an export sequence the order is that of the files by name and of
+    the rows in them; Spark may read files in another order.
+    """
+    payload = [c for c in df.columns if columns is None or c in columns or c in keys]
+    if EXPORT_ORDER in df.columns:
+        order = F.col(EXPORT_ORDER)
+    else:
+        order = F.struct(F.input_file_name(), F.input_file_block_start(), F.monotonically_increasing_id())
+    return keep_first(df.select(*payload, order.alias("_order")), keys, "_order").drop("_order")
 
 
-def load_accounts(accounts: DataFrame) -> DataFrame:
-    """One row per account key, earliest exported record, dates parsed."""
+def load_accounts(accounts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per account key, earliest exported record, dates parsed; only ``columns`` if they are given."""
     require_columns(accounts, ACCOUNT_REQUIRED, "accounts")
-    return parse_dates_if_present(_dedup_in_export_order(accounts, "Account_ID"), ACCOUNT_DATES)
+    return parse_dates_if_present(keep_first_exported(accounts, ["Account_ID"], columns), ACCOUNT_DATES)
 
 
 def load_contacts(contacts: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def load_contacts(contacts: DataFrame) -> DataFrame:
     for name in ("Phone", "Email"):
         if name not in contacts.columns:
             contacts = contacts.withColumn(name, F.lit(None).cast("string"))
-    return _dedup_in_export_order(contacts, "Contact_ID")
+    return keep_first_exported(contacts, ["Contact_ID"])
 
 
 def load_activities(activities: DataFrame) -> DataFrame:
@@ -90,5 +91,7 @@ def load_prospects(prospects: DataFrame) -> DataFrame:
 def load_call_log(call_log: DataFrame, required=CALL_LOG_REQUIRED) -> DataFrame:
     """The sales log, repeats kept, plus ``Day`` (calendar date) and ``Period`` (``yyyy-MM``)."""
     require_columns(call_log, required, "call_log")
+    if dict(call_log.dtypes)["Date"] == "string":
+        call_log = call_log.withColumn("Date", crm_timestamp("Date"))
     date = F.col("Date").cast("timestamp_ntz")
     return call_log.withColumn("Day", F.to_date(date)).withColumn("Period", month_key(date))

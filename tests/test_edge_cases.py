@@ -31,7 +31,7 @@ def test_contacts_without_phone_or_email(spark):
     assert (row.Full_Name, row.Phone, row.Email) == ("Pat", None, None)
 
 
-def test_text_layout_pads_but_never_truncates(spark):
+def test_text_layout_keeps_long_names_whole(spark):
     t = dt.datetime(2025, 6, 16, 9)
     name = "Maximiliana Featherstonehaugh-Smythe"
     log = spark.createDataFrame(
@@ -39,9 +39,9 @@ def test_text_layout_pads_but_never_truncates(spark):
         "Call_ID bigint, Date timestamp_ntz, Rep_Name string, Outcome string, Revenue decimal(18,2), "
         "Campaign_Type string")
     text = rp.render_report(rp.daily_report(log, "2025-06-16")).first().report
-    assert f"  {name} " in text and "A campaign name longer than twenty-five chars 1 calls" in text
-    short = rp.render_report(rp.daily_report(log.withColumn("Rep_Name", F.lit("Al")), "2025-06-16")).first().report
-    assert "  Al                      1      1 $     5.00" in short
+    lines = text.split("\n")
+    assert f"    1           5.00      1  {name}" in lines
+    assert "    1        100.0 %      1  A campaign name longer than twenty-five chars" in lines
 
 
 def test_results_survive_repartitioning(spark, sf01, tmp_path):

@@ -118,10 +118,12 @@ def test_text_report(spark):
     t = dt.datetime(2025, 6, 16, 9)
     log = spark.createDataFrame([_call(1, t, rep="Al", revenue="1234.5")], LOG)
     text = rp.render_report(rp.daily_report(log, "2025-06-16")).first().report
-    assert "DAILY SALES REPORT — 2025-06-16" in text
-    assert "  Revenue          : $1,234.50" in text
-    assert "  Al                      1      1 $ 1,234.50" in text
-    assert "    Referral                  1 calls, 1 conv (100.0%)" in text
+    assert "Monday, 16 June 2025" in text
+    assert "1 sales from 1 calls (100.0 %), worth 1,234.50" in text
+    assert "    1       1,234.50      1  Al" in text
+    assert "    1        100.0 %      1  Referral" in text
+    quiet = rp.render_report(rp.daily_report(log, "2025-06-17")).first().report
+    assert quiet == "Tuesday, 17 June 2025\n\nNo calls were logged."
 
 
 def test_rolling_week_fills_gaps(spark):

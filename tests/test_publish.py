@@ -50,7 +50,7 @@ def test_publish_daily_reports(spark, sf01, tmp_path):
     days = sorted(d for d in os.listdir(path) if d.startswith("date="))
     assert len(days) == report.count()
     text = spark.read.text(f"{path}/{days[0]}").collect()
-    assert any("DAILY SALES REPORT" in r.value for r in text)
+    assert any("sales from" in r.value for r in text)
 
 
 def test_empty_reruns_leave_nothing_of_the_run_before(spark, sf01, tmp_path):

@@ -25,7 +25,7 @@ def test_csv_round_trip_of_odd_values(spark, tmp_path):
     df = spark.createDataFrame(rows, ", ".join(f"{k} {v}" for k, v in ACCOUNT_CSV_TYPES.items()))
     path = str(tmp_path / "csv")
     write_csv(df.select(*reversed(df.columns)), path)
-    back = read_csv_typed(spark, path, ACCOUNT_CSV_TYPES, required=["Account_ID"])
+    back = read_csv_typed(spark, path, ACCOUNT_CSV_TYPES, required=["Account_ID"], multi_line=True)
     assert back.columns == list(ACCOUNT_CSV_TYPES)
 
     def expected(v):
