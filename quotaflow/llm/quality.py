@@ -59,7 +59,8 @@ def text_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))).alias("sorted"))
     same = lambda i, j: F.coalesce(_field("sorted", i, "hash") == _field("sorted", j, "hash"), F.lit(False))
     repeated = ordered.select("row", *counts, F.when(F.col("sorted").isNotNull(), F.sort_array(F.transform(
-        F.filter(F.sequence(F.lit(0), F.size("sorted") - 1), lambda i: same(i, i + 1) | ((i > 0) & same(i, F.greatest(i - 1, F.lit(0))))),
+        F.filter(F.sequence(F.lit(0), F.size("sorted") - 1),
+                 lambda i: same(i, i + 1) | ((i > 0) & same(i, F.greatest(i - 1, F.lit(0))))),
         lambda i: _field("sorted", i, "at")))).alias("starts"))
     covered = F.when(F.col("starts").isNull(), F.lit(0).cast("long")).otherwise(F.aggregate(
         F.sequence(F.lit(0), F.size("starts") - 1), F.lit(0).cast("long"),

@@ -15,7 +15,6 @@ same ``length`` bytes: these groups are exactly the repeated windows.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
