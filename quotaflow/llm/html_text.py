@@ -130,13 +130,17 @@ class Page:
 
     def render(self, source: str) -> str:
         at = 0
+        # No tag ends after the last ">", so that a long text with stray "<" isn't searched again for each.
+        last = source.rfind(">") + 1
         while True:
-            tag = TAG.search(source, at)
-            self._text(source[at:tag.start() if tag else len(source)])
+            tag = TAG.search(source, at, last)
+            self._text(source[at:tag.start()] if tag else source[at:].partition("<!--")[0])
             if not tag:
                 break
             at = tag.end()
             if not tag["name"]:
+                if tag[0].startswith("<!--") and not tag[0].endswith("-->"):
+                    break
                 continue
             name = tag["name"].lower()
             if tag["close"]:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,15 +24,36 @@ PIECES = ("doc_id long, piece int, start long, length long, tokens binary, seque
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SPECIAL = {"<|endoftext|>": 50256}
 END_ID = 0
+# White space runs from this length on would exhaust the tokenizer's pattern matcher.
+LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{100000,}")
 
 
-def load_tokenizer(folder: str):
+class Tokenizer:
     """The byte-level BPE tokenizer whose vocabulary is in ``byte_bpe_50k.tiktoken``."""
-    import tiktoken
 
-    with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
-    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
+    def __init__(self, folder: str):
+        with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as f:
+            self._ranks = {
+                base64.b64decode(token): int(rank) for token, rank in (line.split() for line in f if line.strip())}
+        self._words = self._encoding(SPLIT)
+        self._spaces = None
+
+    def _encoding(self, split: str):
+        import tiktoken
+
+        return tiktoken.Encoding("byte_bpe_50k", pat_str=split, mergeable_ranks=self._ranks, special_tokens=SPECIAL)
+
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text of any length."""
+        parts, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            # The last white space before a word belongs to what follows; the others are merged as one piece.
+            end = run.end() - (run.end() < len(text))
+            self._spaces = self._spaces or self._encoding(r"\s+")
+            parts += [self._words.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                      self._spaces.encode_to_numpy(text[run.start():end])]
+            at = end
+        return np.concatenate([*parts, self._words.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 class OpenSequences:
@@ -84,12 +106,12 @@ def pack_documents(
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(folder)
+        tokenizer = Tokenizer(folder)
         sequences = OpenSequences(capacity, open_sequences, TaskContext.get().partitionId() << 32)
         for batch in batches:
             pieces = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = np.append(tokenizer.encode_to_numpy(text or "", allowed_special="all"), END_ID).astype("<u4")
+                ids = np.append(tokenizer.encode(text or ""), END_ID).astype("<u4")
                 start, end = 0, (len(ids) - 1) % capacity + 1
                 for piece in range(-(-len(ids) // capacity)):
                     pieces.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
