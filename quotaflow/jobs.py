@@ -531,3 +531,30 @@ def suspicious_values_detail(spark, data_dir):
     return crm.suspicious_values_detail(
         _t(spark, data_dir, "accounts"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "call_log"),
         _t(spark, data_dir, "activities"), AS_OF)
+
+
+def late_pay_adjustments(spark, data_dir):
+    """Commission still owed or to be reclaimed because calls reached the log after their month closed."""
+    return comp.late_pay_adjustments(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"))
+
+
+def stalled_opportunities(spark, data_dir):
+    """Open deals that have been in their stage for longer than usual, for reps to chase."""
+    return opp.stalled_opportunities(_t(spark, data_dir, "stage_history"), _t(spark, data_dir, "opportunities"), AS_OF)
+
+
+def open_deal_forecast(spark, data_dir):
+    """Expected revenue of open deals per rep and closing month."""
+    return opp.open_deal_forecast(_t(spark, data_dir, "stage_history"), _t(spark, data_dir, "opportunities"))
+
+
+def reassign_inactive_book(spark, data_dir):
+    """A new owner for every prospect and account of inactive reps, evenly within each territory."""
+    return ld.reassign_inactive_book(
+        _t(spark, data_dir, "sales_reps"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "accounts"))
+
+
+def priority_score_backtest(spark, data_dir):
+    """Whether accounts with high priority scores converted in the month after scoring."""
+    return ld.priority_score_backtest(
+        _t(spark, data_dir, "accounts"), _t(spark, data_dir, "activities"), _t(spark, data_dir, "call_log"))

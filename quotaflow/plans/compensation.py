@@ -132,6 +132,33 @@ def compensation_dated_plan(call_log: DataFrame, history: DataFrame) -> DataFram
     return named.select("Period", "Rep_Name", "Territory", "Rule_ID", *STATEMENT_COLUMNS[3:])
 
 
+def late_pay_adjustments(call_log: DataFrame, plan: DataFrame) -> DataFrame:
+    """Commission to add to or take from closed months because calls reached the log late.
+
+    A month's pay closes when the next month begins.  Every statement with a
+    call logged after that is compared with what was payable at the close.
+    """
+    log = call_log.where(F.col("Date").isNotNull() & F.col("Rep_Name").isNotNull() & F.col("Territory").isNotNull())
+    closes = F.add_months(F.trunc("Date", "month"), 1).cast("timestamp_ntz")
+    late = F.col("Logged_At").cast("timestamp_ntz") >= closes
+    keys = ["Period", "Rep_Name", "Territory"]
+    kinds = ("Retention", "Acquisition")
+    sums = log.groupBy(month_key(F.col("Date")).alias("Period"), "Rep_Name", "Territory").agg(
+        F.count_if(late).alias("Late_Rows"),
+        *[exact_sum_decimal(F.col("Revenue"), F.col("Revenue_Type") == k).alias(f"final_{k}") for k in kinds],
+        *[exact_sum_decimal(F.col("Revenue"), (F.col("Revenue_Type") == k) & ~late).alias(f"paid_{k}") for k in kinds],
+    ).where("Late_Rows > 0")
+    rules = validate_plan(plan)
+
+    def pay(state: str) -> DataFrame:
+        split = sums.select(*keys, *[F.col(f"{state}_{k}").cast("double").alias(f"{k}_Revenue") for k in kinds])
+        return statements(split, rules).select(*keys, F.col("Total_Commission").alias(f"{state.title()}_Commission"))
+
+    change = F.col("Final_Commission").cast(MONEY) - F.col("Paid_Commission").cast(MONEY)
+    return sums.select(*keys, "Late_Rows").join(pay("paid"), keys).join(pay("final"), keys).select(
+        *keys, "Late_Rows", "Paid_Commission", "Final_Commission", change.cast("double").alias("Adjustment"))
+
+
 def ytd_commission(all_months: DataFrame) -> DataFrame:
     """Year-to-date commission per rep and territory after each month with a statement."""
     year = F.substring("Period", 1, 4)

@@ -14,14 +14,16 @@ from quotaflow.functions.dates import crm_timestamp, ts_literal
 from quotaflow.functions.scoring import (
     DEFAULT_SETTINGS,
     ScoreSettings,
+    assign_tier,
     lead_fit_score,
     not_nan,
     with_lead_scores,
+    zero_filled,
 )
 from quotaflow.operators.ranking import dense_rank_by_value
 from quotaflow.plans.master import build_master
 from quotaflow.session import materialize
-from quotaflow.sources.loaders import load_accounts
+from quotaflow.sources.loaders import EXPORT_ORDER, load_accounts, load_activities
 from quotaflow.sources.sinks import write_table
 
 LEAD_COLUMNS = ["Engagement_Score", "LTV_Score", "Fit_Score", "Priority_Score", "Priority_Rank", "Next_Action"]
@@ -182,3 +184,79 @@ def inactive_rep_book(roster: DataFrame, prospects: DataFrame, accounts: DataFra
         F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("Rows"),
         F.coalesce(F.col("_rev"), F.lit(0.0)).alias("Revenue_Potential"),
     )
+
+
+def reassign_inactive_book(
+    roster: DataFrame, prospects: DataFrame, accounts: DataFrame, pieces: int = 1024
+) -> DataFrame:
+    """A new owner for every prospect and account of an inactive rep: active reps of the territory in turn.
+
+    The rows of a book and territory are numbered in ``pieces`` chosen by a hash
+    of their id, each piece going on where the one before it ends, so a large
+    territory isn't sorted in one task.  A territory without an active rep
+    leaves the new owner null.
+    """
+    rows = prospects.select(F.lit("prospects").alias("dataset"), F.col("Prospect_ID").alias("Row_ID"), "Rep_Name").union(
+        load_accounts(accounts, ["Rep_Name"]).select(F.lit("accounts"), "Account_ID", "Rep_Name"))
+    inactive = roster.where(~F.col("Active")).select("Rep_Name", "Territory")
+    book, piece = ["dataset", "Territory"], ["dataset", "Territory", "_piece"]
+    owned = rows.join(inactive, "Rep_Name").withColumn("_piece", F.pmod(F.xxhash64("Row_ID"), F.lit(pieces)))
+    before = Window.partitionBy(*book).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = owned.groupBy(*piece).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *piece, F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    place = F.row_number().over(Window.partitionBy(*piece).orderBy("Row_ID")) - 1
+
+    active = roster.where("Active").select(
+        "Territory", F.col("Rep_Name").alias("New_Rep"),
+        (F.row_number().over(Window.partitionBy("Territory").orderBy("Rep_Name")) - 1).cast("bigint").alias("_turn"))
+    reps = active.groupBy("Territory").agg(F.count(F.lit(1)).alias("_reps"))
+    numbered = owned.withColumn("_place", place).join(offsets, piece).join(reps, "Territory", "left")
+    return numbered.withColumn("_turn", (F.col("_place") + F.col("_offset")) % F.col("_reps")).join(
+        active, ["Territory", "_turn"], "left").select(
+        "dataset", "Row_ID", F.col("Rep_Name").alias("Old_Rep"), "Territory", "New_Rep")
+
+
+def priority_score_backtest(
+    accounts: DataFrame, activities: DataFrame, call_log: DataFrame, settings: ScoreSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """How many accounts of each priority tier were called and converted in the month after scoring.
+
+    Accounts are scored at the start of every month with calls, from what was
+    known then, once by the rule of the ranking (a blank conversion rate counts
+    as the highest) and once with blanks as 0.  Activities and calls are summed
+    per account and month before they meet the scores.
+    """
+    month = lambda c: F.trunc(c, "month")
+    calls = call_log.where(F.col("Date").isNotNull()).groupBy(month("Date").alias("As_Of"), "Account_ID").agg(
+        F.bool_or(F.coalesce(F.col("Outcome") == "Converted", F.lit(False))).alias("_converted"))
+    # One value per calendar month of the log.
+    months = [r[0] for r in calls.select("As_Of").distinct().orderBy("As_Of").collect()]
+    months = F.array(*map(F.lit, months)).cast("array<date>")
+
+    monthly = load_activities(activities).where(
+        F.col("Account_ID").isNotNull() & F.col("Activity_Date").isNotNull()
+    ).withColumn("_month", month("Activity_Date")).groupBy("Account_ID", "_month").agg(
+        F.count("Activity_ID").alias("Total_Interactions"), F.max("Activity_Date").alias("Last_Contact"),
+        *[F.count_if(F.col("Activity_Type") == kind).alias(f"{kind}s") for kind in ("Call", "Email", "Meeting")])
+    known = monthly.withColumn("As_Of", F.explode(F.filter(months, lambda m: m > F.col("_month")))).groupBy(
+        "Account_ID", "As_Of").agg(
+        F.max("Last_Contact").alias("Last_Contact"),
+        *[F.sum(c).alias(c) for c in ("Total_Interactions", "Calls", "Emails", "Meetings")])
+
+    master = build_master(accounts.select(
+        "Account_ID", "Account_Name", "Territory", "Campaign_Type", "Company_Size", "Revenue_Potential",
+        "Historical_Conversion_Rate", *[c for c in accounts.columns if c == EXPORT_ORDER]))
+    leads = master.where(F.col("Account_ID").isNotNull()).select(
+        "Account_ID", "Campaign_Type", "Company_Size", "Revenue_Potential", "Historical_Conversion_Rate",
+        F.explode(months).alias("As_Of"))
+    leads = leads.join(known, ["Account_ID", "As_Of"], "left").join(calls, ["Account_ID", "As_Of"], "left").fillna(
+        0, ["Total_Interactions", "Calls", "Emails", "Meetings"])
+    rate = F.col("Historical_Conversion_Rate")
+    both = leads.withColumn("Blank_As_Zero", F.explode(F.array(F.lit(False), F.lit(True)))).withColumn(
+        "Historical_Conversion_Rate", F.when(F.col("Blank_As_Zero"), zero_filled(rate)).otherwise(rate))
+    scored = with_lead_scores(both, F.col("Last_Contact"), F.col("As_Of").cast("timestamp_ntz"), settings)
+    tier = assign_tier(F.col("Priority_Score"), settings).cast("bigint")
+    return scored.groupBy("As_Of", "Blank_As_Zero", tier.alias("Tier")).agg(
+        F.count(F.lit(1)).alias("Accounts"), F.count("_converted").alias("Called"),
+        F.count_if("_converted").alias("Converted")
+    ).withColumn("Conversion_Rate", F.try_divide(F.col("Converted").cast("double"), F.col("Called").cast("double")))

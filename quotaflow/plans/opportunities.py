@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotaflow.functions.dates import strip_space
-from quotaflow.functions.money import MONEY
+from quotaflow.functions.dates import month_key, strip_space, ts_literal
+from quotaflow.functions.money import MONEY, exact_sum_decimal
 from quotaflow.sources.loaders import load_accounts
 
 WON = "Closed Won"
@@ -65,20 +65,32 @@ def deal_velocity(opportunities: DataFrame) -> DataFrame:
                       "Avg_Days_To_Close")
 
 
-def stage_velocity(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Per pipeline stage: stays, their mean length in days, and how many deals that reached it were won.
+def _stage_key(stage: Column) -> Column:
+    """Stages are compared without case and outer white space."""
+    return F.lower(strip_space(stage))
+
 
-    Stages are compared without case and outer white space.  Saving the same
-    stage again doesn't begin a new stay.
+def _stays(stage_history: DataFrame) -> DataFrame:
+    """Each stay of an opportunity in a stage, from ``Entered_At`` to ``_end`` (null for the last one).
+
+    Saving the same stage again doesn't begin a new stay.
     """
-    key = F.lower(strip_space(F.col("Stage")))
     order = Window.partitionBy("Opportunity_ID").orderBy("Entered_At", "Change_ID")
     changes = stage_history.where(F.col("Entered_At").isNotNull()).select(
-        "Opportunity_ID", "Entered_At", "Change_ID", key.alias("Stage"))
-    stays = changes.withColumn("_before", F.lag("Stage").over(order)).where(
+        "Opportunity_ID", "Entered_At", "Change_ID", _stage_key(F.col("Stage")).alias("Stage"))
+    return changes.withColumn("_before", F.lag("Stage").over(order)).where(
         F.col("_before").isNull() | (F.col("_before") != F.col("Stage"))
     ).withColumn("_end", F.lead("Entered_At").over(order))
-    days = F.timestamp_diff("MICROSECOND", F.col("Entered_At"), F.col("_end")) / F.lit(86400000000.0)
+
+
+def _days(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", start, end) / F.lit(86400000000.0)
+
+
+def stage_velocity(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per pipeline stage: stays, their mean length in days, and how many deals that reached it were won."""
+    stays = _stays(stage_history)
+    days = _days(F.col("Entered_At"), F.col("_end"))
     # One row per opportunity and stage, so that a deal that came back counts once.
     reached = stays.groupBy("Opportunity_ID", "Stage").agg(
         F.count(F.lit(1)).alias("Stays"), F.count("_end").alias("Finished"), F.sum(days).alias("_days"))
@@ -89,3 +101,37 @@ def stage_velocity(stage_history: DataFrame, opportunities: DataFrame) -> DataFr
     return out.select(
         "Stage", "Stays", "Finished", F.try_divide("_days", F.col("Finished").cast("double")).alias("Avg_Days"),
         "Closed", "Won", F.try_divide(F.col("Won").cast("double"), F.col("Closed").cast("double")).alias("Win_Share"))
+
+
+def stalled_opportunities(
+    stage_history: DataFrame, opportunities: DataFrame, as_of="2026-01-01 00:00:00"
+) -> DataFrame:
+    """Open opportunities that have been in their stage for longer than deals usually stay there.
+
+    The usual stay is the mean length of all finished stays in the stage.
+    """
+    when = ts_literal(as_of)
+    present = _stays(stage_history).where(F.col("Entered_At") < when).groupBy("Opportunity_ID").agg(
+        F.max_by(F.struct("Stage", "Entered_At"), F.struct("Entered_At", "Change_ID")).alias("stay")
+    ).select("Opportunity_ID", "stay.Stage", _days(F.col("stay.Entered_At"), when).alias("Days_In_Stage"))
+    usual = stage_velocity(stage_history, opportunities).select("Stage", F.col("Avg_Days").alias("Usual_Days"))
+    deals = opportunities.where(F.col("Is_Won").isNull()).select(
+        "Opportunity_ID", "Rep_Name", "Account_ID", F.col("Amount").cast(MONEY).alias("Amount"))
+    return deals.join(present, "Opportunity_ID").join(usual, "Stage").where("Days_In_Stage > Usual_Days").select(
+        "Opportunity_ID", "Rep_Name", "Account_ID", "Amount", "Stage", "Days_In_Stage", "Usual_Days")
+
+
+def open_deal_forecast(stage_history: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Per closing month and rep: open deals, their amount, and the part of it that is likely to be won.
+
+    An amount is weighted by the share of won deals among those that reached
+    the same stage.  Amounts are summed per stage before they are weighted.
+    """
+    deals = opportunities.where(F.col("Is_Won").isNull() & F.col("Rep_Name").isNotNull()).groupBy(
+        month_key(F.col("Close_Date")).alias("Month"), "Rep_Name", _stage_key(F.col("Stage")).alias("Stage")).agg(
+        F.count(F.lit(1)).alias("_deals"), exact_sum_decimal(F.col("Amount")).alias("_amount"))
+    shares = stage_velocity(stage_history, opportunities).select("Stage", "Win_Share")
+    likely = F.col("_amount").cast("double") * F.coalesce("Win_Share", F.lit(0.0))
+    return deals.join(shares, "Stage", "left").groupBy("Month", "Rep_Name").agg(
+        F.sum("_deals").alias("Deals"), F.sum("_amount").cast("double").alias("Amount"),
+        F.sum(likely).alias("Expected_Amount"))

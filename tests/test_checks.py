@@ -1,9 +1,17 @@
 """Cross-export checks: linked accounts, unknown reps, re-posts, reconciliation."""
 
 import datetime as dt
+import os
+from collections import Counter
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
+from quotaflow import jobs
 from quotaflow.plans import crm_checks as crm
+from quotaflow.plans.leads import reassign_inactive_book
+from quotaflow.sources.tables import read_table
 
 CON = "Contact_ID bigint, Account_ID bigint, Full_Name string, Phone string, Email string, Export_Seq bigint"
 
@@ -111,3 +119,21 @@ def test_long_chain_in_an_unlucky_order_is_one_group(spark):
         [(a, f"mail{k}@x.org") for k, pair in enumerate(zip(order, order[1:])) for a in pair], "Account_ID long, Email string")
     groups = crm.linked_account_groups(accounts, contacts).collect()
     assert len(groups) == 400 and {(r.Group_ID, r.Group_Size) for r in groups} == {(1, 400)}
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_inactive_books_are_shared_evenly(spark, data_root, data):
+    folder = os.path.join(data_root, data)
+    rows = jobs.reassign_inactive_book(spark, folder).collect()
+    books = Counter((r.dataset, r.Old_Rep) for r in rows)
+    assert books == {(r.dataset, r.Rep_Name): r.Rows for r in jobs.inactive_rep_book(spark, folder).collect() if r.Rows}
+    roster = read_table(spark, folder, "sales_reps").collect()
+    shares = Counter((r.dataset, r.Territory, r.New_Rep) for r in rows)
+    for dataset, territory in {(r.dataset, r.Territory) for r in rows}:
+        active = [r.Rep_Name for r in roster if r.Active and r.Territory == territory]
+        given = [shares[dataset, territory, rep] for rep in active]
+        assert max(given) - min(given) <= 1 if active else shares[dataset, territory, None]
+        assert bool(active) != bool(shares[dataset, territory, None])
+    prospects, accounts, reps = (
+        read_table(spark, folder, t).repartition(5, F.rand(3)) for t in ("prospects", "accounts", "sales_reps"))
+    assert set(reassign_inactive_book(reps, prospects, accounts).collect()) == set(rows)
