@@ -25,9 +25,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Rows that share an id stay together as long as one of them is the first of its group.
+    """
     groups = near_duplicate_groups(docs.select("doc_id", "text"))
-    extra = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
+    extra = groups.groupBy("doc_id").agg(
+        F.bool_and(~F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("extra")).where("extra")
     return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
 
 

@@ -108,8 +108,9 @@ def quality_verdicts(
     measured = materialize(measured.select(
         "id", "host", "counts", base_failed(F.col("counts")).alias("base_failed"),
         doubtful(F.col("counts")).alias("doubtful")), "quality-counts")
-    hosts = measured.groupBy("host").agg(
-        F.count(F.lit(1)).alias("docs"), F.count_if(F.col("base_failed") | F.col("doubtful")).alias("failed"))
+    # Written so that Spark knows its size and, if it is too large to broadcast, can split a busy host in the join.
+    hosts = materialize(measured.groupBy("host").agg(
+        F.count(F.lit(1)).alias("docs"), F.count_if(F.col("base_failed") | F.col("doubtful")).alias("failed")), "hosts")
     alpha, beta = beta_prior(hosts)
     rates = hosts.select(
         F.col("host").alias("_host"), ((F.col("failed") + alpha) / (F.col("docs") + alpha + beta)).alias("host_rate"))

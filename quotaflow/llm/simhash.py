@@ -108,7 +108,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id that can be reached over links between
     fingerprints at most ``max_bits`` bits apart, the document itself included.
     Documents without text share fingerprint 0 and are linked like any other.
-    Repeated ids form one group with all that they link to; a null id never
+    Rows that share an id are grouped each by its own text; a null id never
     names a group unless the group has no other.
     """
     prints = materialize(

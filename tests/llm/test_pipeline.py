@@ -35,6 +35,14 @@ def test_stages_take_an_empty_table(spark, odd):
         assert stage(spark, docs, odd).count() == 0, name
 
 
+def test_one_document_of_each_group_stays(spark):
+    long = " ".join(f"word{i}" for i in range(300))
+    rows = [(1, long), (2, long), (3, long + " more"), (4, "something else"), (5, None), (6, ""), (7, long), (7, "only here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()}
+    assert {1, 4, 5, 7} <= kept and not kept & {2, 6}
+
+
 def test_models_without_anything_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "words", None), (2, None, None), (3, "12 !", None)], "doc_id long, text string, lang string")
     model = train_language_model(docs)
