@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.dates import MISSING_TOKENS
 from quotaflow.sources.loaders import EXPORT_ORDER, require_columns
 
-# Declared types of the exports.  Dates stay text: the loaders parse them.
+# Declared types of the exports.  Dates that people enter stay text, since the loaders parse them; the dialer's are times.
 ACCOUNT_CSV_TYPES = {
     "Account_ID": "bigint",
     "Account_Name": "string",
@@ -33,6 +33,7 @@ ACCOUNT_CSV_TYPES = {
 }
 CONTACT_CSV_TYPES = {
     "Contact_ID": "bigint", "Account_ID": "bigint", "Full_Name": "string", "Phone": "string", "Email": "string",
+    "Export_Seq": "bigint",
 }
 ACTIVITY_CSV_TYPES = {
     "Activity_ID": "bigint", "Account_ID": "bigint", "Activity_Type": "string", "Activity_Date": "string",
@@ -45,7 +46,7 @@ PROSPECT_CSV_TYPES = {
     "Account_ID": "bigint",
 }
 CALL_LOG_CSV_TYPES = {
-    "Call_ID": "bigint", "Date": "string", "Logged_At": "string", "Rep_Name": "string", "Territory": "string",
+    "Call_ID": "bigint", "Date": "timestamp_ntz", "Logged_At": "timestamp_ntz", "Rep_Name": "string", "Territory": "string",
     "Account_ID": "bigint", "Campaign_Type": "string", "Outcome": "string", "Revenue_Type": "string",
     "Revenue": "decimal(18,2)", "Duration_Sec": "bigint", "Notes": "string",
 }
