@@ -47,17 +47,45 @@ def _words(text: str) -> list[bytes]:
     return pc.utf8_lower(pa.scalar(text)).as_py().encode().translate(ALNUM_WORDS).split()
 
 
-def overlap(part: list[bytes], passage: list[bytes], size: int = SHINGLE) -> float:
-    """Share of the words of ``part`` that lie in one of its shingles found in ``passage`` (1 without words)."""
+def words_in_order(part: list[bytes], passage: list[bytes]) -> int:
+    """The most words of ``part`` that stand in order in a stretch of ``passage`` of at most twice its length.
+
+    This is the longest common subsequence, with a bit for each word of ``part``
+    that is cleared once the word is matched.  Every stretch of up to one and a
+    half times the length of ``part`` is compared as a whole.
+    """
+    places: dict[bytes, int] = {}
+    for i, word in enumerate(part):
+        places[word] = places.get(word, 0) | 1 << i
+    hits = [(at, places[word]) for at, word in enumerate(passage) if word in places]
+    starts, full, most = [at for at, _ in hits], (1 << len(part)) - 1, 0
+    step = -(-len(part) // 2)
+    for lo in range(0, max(1, len(passage) - len(part)), step):
+        own = hits[bisect_left(starts, lo):bisect_left(starts, lo + 2 * len(part))]
+        if len(own) > most:
+            free = full
+            for _, place in own:
+                matched = free & place
+                free = (free + matched) | (free - matched)
+            most = max(most, len(part) - (free & full).bit_count())
+    return most
+
+
+def words_found(part: list[bytes], passage: list[bytes], size: int = SHINGLE) -> int:
+    """How many words of ``part`` are in ``passage``: in order and close together, or in unbroken runs of ``size``.
+
+    The order survives changed words, the runs survive moved sentences; the larger count holds.
+    """
+    if not part:
+        return 0
     size = min(size, len(part))
-    if not size:
-        return 1.0
     found = set(zip(*(passage[i:] for i in range(size))))
     covered = bytearray(len(part))
     for i in range(len(part) - size + 1):
         if tuple(part[i:i + size]) in found:
             covered[i:i + size] = b"\1" * size
-    return sum(covered) / len(part)
+    run = sum(covered)
+    return run if run == len(part) else max(run, words_in_order(part, passage))
 
 
 class BenchmarkIndex:
@@ -199,8 +227,11 @@ def _leaks(index: BenchmarkIndex, column: pa.Array, min_question: float, min_ans
             distinct = set(passage)
         for i, score in index.search(distinct, block):
             item_id, question, answer = index.items[i]
-            asked = overlap(question, passage)
-            if asked < min_question or (told := overlap(answer, passage)) < min_answer:
+            in_question, in_answer = words_found(question, passage), words_found(answer, passage)
+            asked = in_question / len(question) if question else 1.0
+            told = in_answer / len(answer) if answer else 1.0
+            missing = len(question) + len(answer) - in_question - in_answer
+            if missing > 1 and (asked < min_question or told < min_answer):
                 continue
             known = found[row].get(item_id)
             if known is None or (asked + told, score) > (known["question_overlap"] + known["answer_overlap"], known["score"]):
@@ -217,8 +248,9 @@ def find_leaks(
 
     ``items`` has ``item_id``, ``question`` and ``answer``; nulls are empty.  An
     item is found if a passage reaches ``threshold`` of the item's own BM25
-    score and has the given shares of its question and answer in runs of five
-    words (or the whole part, if shorter).  Items are sent to the tasks in
+    score and has the given shares of the words of its question and answer, in
+    order or in runs of five.  One missing word in all is always forgiven, since
+    it can be a large share of a short part.  Items are sent to the tasks in
     shares of bounded size, each indexed on its own.  A null or empty text has
     no leaks.
     """
