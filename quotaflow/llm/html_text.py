@@ -28,6 +28,8 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset("head script style template title noscript iframe object video audio canvas svg math datalist "
                    "select textarea noembed noframes".split())
+# Any other tag, and any text, ends an open head.
+IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 # Blank lines around these, a new line around the other blocks.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body address article aside details dialog dd div dt figcaption footer form header "
@@ -43,6 +45,7 @@ IMPLIED_END = {
     **{t: (frozenset("thead tbody tfoot tr td th p caption colgroup".split()), SCOPE) for t in ("thead", "tbody", "tfoot")},
     "body": (frozenset(("head",)), frozenset()),
 }
+FOREIGN = frozenset(("svg", "math"))
 MAX_CELL_PADDING = 60
 
 
@@ -127,6 +130,8 @@ class Page:
         # Of each open table: the flow around it and its rows.
         self._tables: list[tuple[Flow, list[list[list[str]]]]] = []
         self._pre = 0
+        # The open drawings and formulas.
+        self._foreign: list[str] = []
 
     def render(self, source: str) -> str:
         at = 0
@@ -147,6 +152,10 @@ class Page:
                 self._end(name)
                 continue
             self._begin(name, tag["attrs"])
+            # Only in and of drawings and formulas does a slash close an element.
+            if self._foreign and tag["attrs"].endswith("/") and name not in VOID:
+                self._close()
+                continue
             if name in RAW:
                 end = re.compile(f"</{re.escape(name)}", re.I).search(source, at)
                 at = end.start() if end else len(source)
@@ -155,6 +164,8 @@ class Page:
         return "\n".join(self._flow.finish())
 
     def _text(self, raw: str) -> None:
+        if raw and self._open and self._open[-1] == "head" and raw.strip():
+            self._close()
         if raw and self._hidden_from is None:
             text = html.unescape(raw) if "&" in raw else raw
             if self._pre:
@@ -163,6 +174,8 @@ class Page:
                 self._flow.text(text)
 
     def _begin(self, name: str, attrs: str) -> None:
+        if self._open and self._open[-1] == "head" and name not in IN_HEAD:
+            self._close()
         ended, scope = IMPLIED_END.get(name, (frozenset(), frozenset()))
         if ended:
             last = None
@@ -190,6 +203,8 @@ class Page:
                 self._show(name, attrs)
         if name not in VOID:
             self._open.append(name)
+            if name in FOREIGN:
+                self._foreign.append(name)
 
     def _show(self, name: str, attrs: str) -> None:
         if name in BLOCKS:
@@ -224,6 +239,8 @@ class Page:
 
     def _close(self) -> None:
         name = self._open.pop()
+        if self._foreign and name == self._foreign[-1]:
+            self._foreign.pop()
         if self._hidden_from is not None:
             if len(self._open) == self._hidden_from:
                 self._hidden_from = None
