@@ -26,14 +26,14 @@ SPACE = re.compile(r"[ \t\n\f\r]+")
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
-HIDDEN = frozenset("head script style template title noscript iframe object video audio canvas svg math datalist "
-                   "select textarea noembed noframes".split())
+HIDDEN = frozenset("head script style template title noscript iframe object video audio canvas datalist "
+                   "noembed noframes annotation annotation-xml mphantom".split())
 # Any other tag, and any text, ends an open head.
 IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes style script template".split())
 # Blank lines around these, a new line around the other blocks.
-SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure fieldset hr".split())
+SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table pre xmp blockquote figure fieldset hr".split())
 BLOCKS = SPACED | frozenset("html body address article aside details dialog dd div dt figcaption footer form header "
-                            "hgroup legend li main nav search section summary caption center".split())
+                            "hgroup legend li main nav search section summary caption center option optgroup".split())
 # An opening tag ends the open elements on the left, up to the nearest element on the right.
 SCOPE = frozenset("table template html".split())
 IMPLIED_END = {
@@ -44,8 +44,15 @@ IMPLIED_END = {
     "tr": (frozenset("tr td th p caption colgroup".split()), SCOPE),
     **{t: (frozenset("thead tbody tfoot tr td th p caption colgroup".split()), SCOPE) for t in ("thead", "tbody", "tfoot")},
     "body": (frozenset(("head",)), frozenset()),
+    "option": (frozenset(("option",)), frozenset(("select", "datalist")) | SCOPE),
+    "optgroup": (frozenset(("option", "optgroup")), frozenset(("select", "datalist")) | SCOPE),
 }
 FOREIGN = frozenset(("svg", "math"))
+# Of a drawing, only the text in these is shown, and none in definitions.
+DRAWN = frozenset(("text", "foreignobject"))
+NOT_DRAWN = frozenset("defs symbol clippath mask pattern marker desc metadata".split())
+# The parts of these formula elements stand apart.
+APART = frozenset("mfrac mroot msub msup msubsup munder mover munderover mtr".split())
 MAX_CELL_PADDING = 60
 
 
@@ -130,7 +137,7 @@ class Page:
         # Of each open table: the flow around it and its rows.
         self._tables: list[tuple[Flow, list[list[list[str]]]]] = []
         self._pre = 0
-        # The open drawings and formulas.
+        # The open drawings and formulas, and the elements with text in drawings.
         self._foreign: list[str] = []
 
     def render(self, source: str) -> str:
@@ -153,12 +160,14 @@ class Page:
                 continue
             self._begin(name, tag["attrs"])
             # Only in and of drawings and formulas does a slash close an element.
-            if self._foreign and tag["attrs"].endswith("/") and name not in VOID:
+            if self._foreign and self._foreign[-1] != "foreignobject" and tag["attrs"].endswith("/") and name not in VOID:
                 self._close()
                 continue
             if name in RAW:
                 end = re.compile(f"</{re.escape(name)}", re.I).search(source, at)
-                at = end.start() if end else len(source)
+                start, at = at, end.start() if end else len(source)
+                if name in ("textarea", "xmp"):
+                    self._typed(source[start:at] if name == "xmp" else html.unescape(source[start:at]))
         while self._open:
             self._close()
         return "\n".join(self._flow.finish())
@@ -166,13 +175,20 @@ class Page:
     def _text(self, raw: str) -> None:
         if raw and self._open and self._open[-1] == "head" and raw.strip():
             self._close()
-        if raw and self._hidden_from is None:
+        if raw and self._hidden_from is None and self._foreign[-1:] != ["svg"]:
             text = html.unescape(raw) if "&" in raw else raw
             if self._pre:
                 self._flow.verbatim(text)
             elif not self._tables or self._open[-1] not in ("table", "tr", "tbody", "thead", "tfoot") or text.strip():
                 self._flow.text(text)
 
+    def _typed(self, text: str) -> None:
+        """Text shown as it is typed, on lines of its own."""
+        if text and self._hidden_from is None:
+            self._flow.end_line()
+            self._flow.verbatim(text.removeprefix("\n"))
+            self._flow.end_line()
+
     def _begin(self, name: str, attrs: str) -> None:
         if self._open and self._open[-1] == "head" and name not in IN_HEAD:
             self._close()
@@ -197,16 +213,18 @@ class Page:
                         self._flow._start(False)
                     self._flow.end_line(name == "hr")
                 return
-            if _hidden(name, attrs):
+            if _hidden(name, attrs) or self._foreign and name in NOT_DRAWN:
                 self._hidden_from = len(self._open)
             else:
                 self._show(name, attrs)
         if name not in VOID:
             self._open.append(name)
-            if name in FOREIGN:
+            if name in FOREIGN or self._foreign and name in DRAWN:
                 self._foreign.append(name)
 
     def _show(self, name: str, attrs: str) -> None:
+        if self._foreign and name in DRAWN:
+            self._flow.end_line()
         if name in BLOCKS:
             self._flow.end_line(name in SPACED and not (name in ("ul", "ol") and self._lists))
         if name in ("ul", "ol"):
@@ -239,12 +257,17 @@ class Page:
 
     def _close(self) -> None:
         name = self._open.pop()
-        if self._foreign and name == self._foreign[-1]:
+        drawn = bool(self._foreign) and name == self._foreign[-1]
+        if drawn:
             self._foreign.pop()
         if self._hidden_from is not None:
             if len(self._open) == self._hidden_from:
                 self._hidden_from = None
             return
+        if drawn and name in DRAWN:
+            self._flow.end_line()
+        elif self._open and self._open[-1] in APART:
+            self._flow.text(" ")
         if name in ("td", "th") and self._tables:
             rows = self._tables[-1][1]
             if not rows:
