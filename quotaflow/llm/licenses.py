@@ -23,6 +23,8 @@ class Notice(NamedTuple):
     label: str
     words: str
     edits: int
+    # A start of the notice that begins a word and carries no edits, as short words are soon mistaken for others.
+    fixed: str = ""
 
 
 # Names of licenses, matched word for word.
@@ -31,8 +33,11 @@ PHRASES = (
     Notice("apache", "apache license", 0),
     Notice("gpl", "general public license", 0),
 )
-# Lines by which texts declare a license, matched with about one edit per ten characters.
+# The same names and lines by which texts declare a license, matched with about one edit per ten characters.
 NOTICES = (
+    Notice("mit", "mit license", 1, "mit "),
+    Notice("apache", "apache license", 2),
+    Notice("gpl", "general public license", 2),
     Notice("mit", "released under the mit license", 3),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 7),
     Notice("apache", "licensed under the apache license version 2 0", 4),
@@ -76,7 +81,9 @@ class NoticeFinder:
         patterns = [n.words if n.edits else f" {n.words} " for n in notices]
         self._lengths = [len(p) for p in patterns]
         self._fuzzy = [
-            regex.compile(f"(?:{regex.escape(p, special_only=True)}){{e<={n.edits}}}", regex.BESTMATCH)
+            regex.compile(
+                (f"(?<= ){n.fixed}" if n.fixed else "")
+                + f"(?:{regex.escape(p[len(n.fixed):], special_only=True)}){{e<={n.edits}}}", regex.BESTMATCH)
             for n, p in zip(notices, patterns)
         ]
         seeds: dict[str, list[tuple[int, int]]] = {}
