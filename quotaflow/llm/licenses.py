@@ -113,8 +113,13 @@ class NoticeFinder:
                     known.append(region)
         for i, spans in regions.items():
             for lo, hi in spans:
-                for m in self._fuzzy[i].finditer(text, lo, min(hi, len(text))):
-                    found.append((i, m.start(), m.end(), sum(m.fuzzy_counts)))
+                # The best match of a stretch comes first, then those before and after it.
+                stretches = [(lo, min(hi, len(text)))]
+                while stretches:
+                    lo, hi = stretches.pop()
+                    if hi - lo >= self._lengths[i] - self.notices[i].edits and (m := self._fuzzy[i].search(text, lo, hi)):
+                        found.append((i, m.start(), m.end(), sum(m.fuzzy_counts)))
+                        stretches += [(lo, m.start()), (m.end(), hi)]
         return sorted(found, key=lambda x: (x[1], x[0]))
 
 
