@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotaflow.llm.decontaminate import find_leaks, split_items
+from quotaflow.llm.filter_audit import audit_filters, failed_filters
 from quotaflow.llm.html_text import visible_text
+from quotaflow.llm.infill import fill_in_middle, restore
 from quotaflow.llm.language import detect_language, train_language_model
 from quotaflow.llm.licenses import scan_licenses
 from quotaflow.llm.packing import pack_documents
 from quotaflow.llm.quality import quality_verdicts
 from quotaflow.llm.repeats import remove_repeats
+from quotaflow.llm.rule_ensemble import quality_scores, train_quality
 from quotaflow.llm.secrets import LEARNED, scan_secrets, train_secret_model
 from quotaflow.llm.simhash import near_duplicate_groups
 from quotaflow.llm.text import read_documents
@@ -94,3 +97,28 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", scan_secrets(F.col("text"), train_secret_model(docs)).alias("found")).select(
         "doc_id", count("assign"), count("access"), count("hex"),
         F.sha2(listed(matched).cast("binary"), 256).alias("base_sha256"), listed(found).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per source in every order, with the good and the toxic documents among it."""
+    labels = read_documents(spark, data_dir, "labels").groupBy(F.col("doc_id").alias("id")).agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    failed = failed_filters(read_documents(spark, data_dir)).join(labels, "id", "left")
+    return audit_filters(failed, "ABCDE", tallies=("good", "toxic"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is rearranged for learning to fill in its middle, with digests of the result and of its inverse."""
+    moved = fill_in_middle(read_documents(spark, data_dir))
+    digest = lambda text: F.sha2(text, 256)
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(restore(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels outside the held-out fold."""
+    docs = read_documents(spark, data_dir)
+    scores = quality_scores(docs, train_quality(docs, read_documents(spark, data_dir, "labels")))
+    return scores.select(
+        "doc_id", (fold(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
