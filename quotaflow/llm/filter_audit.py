@@ -22,23 +22,25 @@ MOST_FILTERS = 6
 # Each level of the recursion puts one more unused filter behind every prefix, for every mask.  A mask that holds a
 # bit applied before is gone by then.
 ORDERS = """
-WITH RECURSIVE filters AS (
-    SELECT letter, shiftleft(1, pos) AS bit FROM (SELECT posexplode(split(:letters, '')) AS (pos, letter))
-), cells AS (
+WITH RECURSIVE cells AS (
     SELECT explode(sequence(0, shiftleft(1, length(:letters)) - 1)) AS mask
+), unused AS (
+    SELECT mask AS applied, letter, shiftleft(1, pos) AS bit
+    FROM cells LATERAL VIEW posexplode(split(:letters, '')) AS pos, letter
+    WHERE mask & shiftleft(1, pos) = 0
 ), steps (prefix, step, applied, mask, letter, kept, removed, redundant, unique_fails) AS (
     SELECT '', 0, 0, mask, '', 1, 0, 0, 0 FROM cells
     UNION ALL
-    SELECT concat(prefix, filters.letter), step + 1, applied | bit, mask, filters.letter,
-        CAST(mask & (applied | bit) = 0 AS INT), CAST(mask & (applied | bit) = bit AND mask & applied = 0 AS INT),
-        CAST(mask & bit <> 0 AND mask & applied <> 0 AS INT), CAST(mask = bit AS INT)
-    FROM steps JOIN filters ON applied & bit = 0
+    SELECT concat(prefix, unused.letter), step + 1, steps.applied | bit, mask, unused.letter,
+        CAST(mask & (steps.applied | bit) = 0 AS INT), CAST(mask & (steps.applied | bit) = bit AS INT),
+        CAST(mask & bit <> 0 AND mask & steps.applied <> 0 AS INT), CAST(mask = bit AS INT)
+    FROM steps JOIN unused ON steps.applied = unused.applied
 ), orders AS (
-    SELECT prefix AS filter_order FROM steps WHERE step = length(:letters) AND mask = 0
+    SELECT prefix AS filter_order, explode(sequence(1, step)) AS place FROM steps WHERE step = length(:letters) AND mask = 0
 )
 SELECT filter_order, step, mask, kept, removed, redundant, unique_fails,
     sum(removed) OVER (PARTITION BY mask, letter) AS shapley
-FROM orders JOIN steps ON step > 0 AND prefix = left(filter_order, step)
+FROM orders JOIN steps ON prefix = left(filter_order, place)
 """
 
 
