@@ -9,6 +9,7 @@ Two related models exist and are kept apart:
   (calls, emails, meetings), caps engagement at 10, and adds a revenue bonus to
   fit.  Its inputs are not zero-filled: a null or NaN input inside a
   ``min(10, ...)`` term counts as the full 10, which is what ``least`` does.
+  With ``null_as_zero`` a blank input counts as 0 instead.
 
 Every component score is rounded to 2 places on its exact value; the weighted
 score is rounded on the scaled double (see ``rounding``).
@@ -98,16 +99,22 @@ def interaction_kinds(*counts: Column) -> Column:
     return total
 
 
-def lead_engagement_score(last_contact: Column, interactions: Column, kinds: Column, as_of: Column) -> Column:
+def lead_engagement_score(
+    last_contact: Column, interactions: Column, kinds: Column, as_of: Column, null_as_zero: bool = False
+) -> Column:
     """0 without a contact date, else R2(min(10, recency*0.5 + frequency*0.3 + 0.5*kinds))."""
     days = days_between(last_contact, as_of)
+    interactions = zero_filled(interactions) if null_as_zero else interactions
     raw = recency(days) * _d(0.5) + frequency(interactions) * _d(0.3) + _d(0.5) * kinds.cast("double")
     return F.when(last_contact.isNull(), F.lit(0.0)).otherwise(round_exact(F.least(F.lit(10.0), raw), 2))
 
 
-def ltv_score(company_size: Column, revenue_potential: Column, conversion_rate: Column) -> Column:
+def ltv_score(
+    company_size: Column, revenue_potential: Column, conversion_rate: Column, null_as_zero: bool = False
+) -> Column:
     """R2(min(10, size/100)*0.40 + min(10, revenue/10000)*0.35 + min(10, rate*10)*0.25); no lower bound."""
-    return round_exact(_ltv_raw(company_size, revenue_potential, conversion_rate), 2)
+    inputs = company_size, revenue_potential, conversion_rate
+    return round_exact(_ltv_raw(*map(zero_filled, inputs) if null_as_zero else inputs), 2)
 
 
 def call_fit_score(campaign: Column) -> Column:
@@ -232,14 +239,17 @@ def with_lead_scores(
     last_contact: Column,
     as_of: Column,
     settings: ScoreSettings = DEFAULT_SETTINGS,
+    null_as_zero: bool = False,
 ) -> DataFrame:
     """Add ``Engagement_Score``, ``LTV_Score``, ``Fit_Score``, ``Priority_Score`` and ``Next_Action``.
 
-    Inputs are used as they are: a missing scoring column counts as 0 and a
-    null or NaN value inside a ``min(10, ...)`` term counts as 10.
+    A missing scoring column counts as 0.  A null or NaN value inside a
+    ``min(10, ...)`` term counts as 10, or as 0 with ``null_as_zero``.
     """
     def num(name: str) -> Column:
-        return F.col(name).cast("double") if name in df.columns else F.lit(0.0)
+        if name not in df.columns:
+            return F.lit(0.0)
+        return zero_filled(F.col(name)) if null_as_zero else F.col(name).cast("double")
 
     kinds = interaction_kinds(*[F.col(c) for c in ("Calls", "Emails", "Meetings") if c in df.columns])
     staged = df.withColumn("_lc", last_contact)

@@ -2,9 +2,9 @@
 
 ``data_dir`` is a folder holding the exports as Parquet tables named
 ``accounts``, ``contacts``, ``activities``, ``prospects``, ``call_log``,
-``opportunities``, ``sales_reps`` and ``comp_plan``.  The parameters below are
-the defaults of a scheduled run; call the functions in ``quotaflow.plans`` to
-choose others.
+``opportunities``, ``sales_reps`` and ``comp_plan``, or as CSV files of these
+names.  Jobs for a day or month take it as ``day`` (scores are then as of its
+midnight) or ``month``; the functions in ``quotaflow.plans`` have more parameters.
 """
 
 from __future__ import annotations
@@ -28,11 +28,9 @@ from quotaflow.streaming import live
 from quotaflow.streaming.schemas import ACTIVITY_SCHEMA, CALL_LOG_SCHEMA
 from quotaflow.streaming.sources import table_stream
 
-AS_OF = "2026-01-01 00:00:00"
 RUN_DATE = "2026-01-01"
 REPORT_DAY = "2025-06-16"
 PAY_PERIOD = "2025-06"
-PAY_CUTOFF = "2025-06-16 00:00:00"
 HISTORY_FIRST = "2025-12-01"
 HISTORY_LAST = "2025-12-31"
 CAPACITY = 25
@@ -42,6 +40,10 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _midnight(day: str) -> str:
+    return f"{day} 00:00:00"
+
+
 # Account master and data quality.
 
 def load_accounts(spark, data_dir):
@@ -117,33 +119,33 @@ def load_prospects(spark, data_dir):
     return loaders.load_prospects(_t(spark, data_dir, "prospects"))
 
 
-def score_prospects(spark, data_dir):
+def score_prospects(spark, data_dir, day=RUN_DATE):
     """Call-sheet scores and tier of every prospect, before the per-rep cap."""
-    return cs.score_prospects(_t(spark, data_dir, "prospects"), AS_OF)
+    return cs.score_prospects(_t(spark, data_dir, "prospects"), _midnight(day))
 
 
-def call_sheet(spark, data_dir):
+def call_sheet(spark, data_dir, day=RUN_DATE):
     """Whom each rep should call: scored prospects, at most 25 per rep, best first."""
-    return cs.call_sheet(_t(spark, data_dir, "prospects"), AS_OF, CAPACITY)
+    return cs.call_sheet(_t(spark, data_dir, "prospects"), _midnight(day), CAPACITY)
 
 
-def tier_breakdown(spark, data_dir):
+def tier_breakdown(spark, data_dir, day=RUN_DATE):
     """Size of the call sheet and its rows per priority tier."""
-    return cs.tier_breakdown(call_sheet(spark, data_dir))
+    return cs.tier_breakdown(call_sheet(spark, data_dir, day))
 
 
-def rep_distribution(spark, data_dir):
+def rep_distribution(spark, data_dir, day=RUN_DATE):
     """Call-sheet rows per rep, largest first."""
-    return cs.rep_distribution(call_sheet(spark, data_dir))
+    return cs.rep_distribution(call_sheet(spark, data_dir, day))
 
 
-def master_call_sheet(spark, data_dir):
+def master_call_sheet(spark, data_dir, day=RUN_DATE):
     """The call sheet built from the account master, so reps call their own accounts."""
     return cs.master_call_sheet(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
         read_optional(spark, data_dir, "activities"),
-        AS_OF, CAPACITY,
+        _midnight(day), CAPACITY,
     )
 
 
@@ -152,59 +154,59 @@ def call_sheet_history(spark, data_dir):
     return cs.call_sheet_history(_t(spark, data_dir, "prospects"), HISTORY_FIRST, HISTORY_LAST, CAPACITY)
 
 
-def call_sheet_by_roster_capacity(spark, data_dir):
+def call_sheet_by_roster_capacity(spark, data_dir, day=RUN_DATE):
     """Call sheet capped by each rep's roster capacity instead of one cap."""
     return cs.call_sheet_by_roster_capacity(
-        _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), AS_OF, CAPACITY)
+        _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), _midnight(day), CAPACITY)
 
 
-def rep_capacity_utilization(spark, data_dir):
+def rep_capacity_utilization(spark, data_dir, day=RUN_DATE):
     """Per roster rep: how full the call sheet is and how many listings wait."""
     return cs.rep_capacity_utilization(
-        _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), AS_OF, CAPACITY)
+        _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), _midnight(day), CAPACITY)
 
 
-def assign_calls_by_roster(spark, data_dir):
+def assign_calls_by_roster(spark, data_dir, day=RUN_DATE):
     """Each territory's best prospects dealt round-robin to its active reps up to capacity."""
     return cs.assign_calls_by_roster(
-        _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), AS_OF, CAPACITY)
+        _t(spark, data_dir, "prospects"), _t(spark, data_dir, "sales_reps"), _midnight(day), CAPACITY)
 
 
 # Lead ranking.
 
-def prioritize_leads(spark, data_dir):
+def prioritize_leads(spark, data_dir, day=RUN_DATE):
     """Lead ranking of the account master: scores, dense priority rank and next action."""
     return ld.prioritize_leads(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
         read_optional(spark, data_dir, "activities"),
-        AS_OF,
+        _midnight(day),
     )
 
 
-def prioritize_prospects(spark, data_dir):
+def prioritize_prospects(spark, data_dir, day=RUN_DATE):
     """Lead ranking of the prospect export as it is: scores, dense rank and next action."""
-    return ld.prioritize_prospects(_t(spark, data_dir, "prospects"), AS_OF)
+    return ld.prioritize_prospects(_t(spark, data_dir, "prospects"), _midnight(day))
 
 
-def top_leads(spark, data_dir):
+def top_leads(spark, data_dir, day=RUN_DATE):
     """The ten best-ranked prospect rows with name, score and next action."""
-    return ld.top_leads(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF), "Prospect_ID")
+    return ld.top_leads(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), _midnight(day)), "Prospect_ID")
 
 
-def lead_summary(spark, data_dir):
+def lead_summary(spark, data_dir, day=RUN_DATE):
     """Headline figures of a ranking: leads scored, mean score and number of distinct scores."""
-    return ld.lead_summary(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF))
+    return ld.lead_summary(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), _midnight(day)))
 
 
-def next_action_mix(spark, data_dir):
+def next_action_mix(spark, data_dir, day=RUN_DATE):
     """How many prospects of each rep fall under each suggested next action."""
-    return ld.next_action_mix(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF))
+    return ld.next_action_mix(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), _midnight(day)))
 
 
-def lead_score_percentiles(spark, data_dir):
+def lead_score_percentiles(spark, data_dir, day=RUN_DATE):
     """Approximate priority-score percentiles per territory, to set thresholds."""
-    return ld.lead_score_percentiles(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), AS_OF))
+    return ld.lead_score_percentiles(ld.score_prospects_as_leads(_t(spark, data_dir, "prospects"), _midnight(day)))
 
 
 def fit_by_industry(spark, data_dir):
@@ -240,14 +242,14 @@ def revenue_split(spark, data_dir):
     return comp.revenue_split(_t(spark, data_dir, "call_log"))
 
 
-def compensation(spark, data_dir):
-    """June 2025 commission statements per rep and territory."""
-    return comp.compensation(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"), PAY_PERIOD)
+def compensation(spark, data_dir, month=PAY_PERIOD):
+    """Commission statements of a month per rep and territory."""
+    return comp.compensation(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"), month)
 
 
-def commission_total(spark, data_dir):
-    """Total commission payable for June 2025."""
-    return comp.commission_total(compensation(spark, data_dir), PAY_PERIOD)
+def commission_total(spark, data_dir, month=PAY_PERIOD):
+    """Total commission payable for a month."""
+    return comp.commission_total(compensation(spark, data_dir, month), month)
 
 
 def compensation_all_months(spark, data_dir):
@@ -260,10 +262,10 @@ def ytd_commission(spark, data_dir):
     return comp.ytd_commission(compensation_all_months(spark, data_dir))
 
 
-def projected_pay(spark, data_dir):
-    """Month-to-date June 2025 commission and its projection to month end."""
-    return comp.projected_pay(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"), PAY_PERIOD,
-                              PAY_CUTOFF)
+def projected_pay(spark, data_dir, day=REPORT_DAY):
+    """Commission from the start of the month up to a day, and its projection to month end."""
+    return comp.projected_pay(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"), day[:7],
+                              _midnight(day))
 
 
 def territory_commission_summary(spark, data_dir):
@@ -278,29 +280,29 @@ def rep_month_scorecard(spark, data_dir):
 
 # Reports.
 
-def daily_kpis(spark, data_dir):
-    """Headline call KPIs of 2025-06-16."""
-    return rp.daily_kpis(_t(spark, data_dir, "call_log"), REPORT_DAY)
+def daily_kpis(spark, data_dir, day=REPORT_DAY):
+    """Headline call KPIs of a day."""
+    return rp.daily_kpis(_t(spark, data_dir, "call_log"), day)
 
 
-def rep_breakdown(spark, data_dir):
-    """Per rep on 2025-06-16: calls with an outcome, conversions and revenue."""
-    return rp.rep_breakdown(_t(spark, data_dir, "call_log"), REPORT_DAY)
+def rep_breakdown(spark, data_dir, day=REPORT_DAY):
+    """Per rep on a day: calls with an outcome, conversions and revenue."""
+    return rp.rep_breakdown(_t(spark, data_dir, "call_log"), day)
 
 
-def campaign_breakdown(spark, data_dir):
-    """Per campaign on 2025-06-16: calls, conversions and conversion rate."""
-    return rp.campaign_breakdown(_t(spark, data_dir, "call_log"), REPORT_DAY)
+def campaign_breakdown(spark, data_dir, day=REPORT_DAY):
+    """Per campaign on a day: calls, conversions and conversion rate."""
+    return rp.campaign_breakdown(_t(spark, data_dir, "call_log"), day)
 
 
-def rep_leaderboard(spark, data_dir):
-    """The reps of 2025-06-16 ranked by conversions."""
-    return rp.rep_leaderboard(_t(spark, data_dir, "call_log"), REPORT_DAY)
+def rep_leaderboard(spark, data_dir, day=REPORT_DAY):
+    """The reps of a day ranked by conversions."""
+    return rp.rep_leaderboard(_t(spark, data_dir, "call_log"), day)
 
 
-def daily_report(spark, data_dir):
-    """The daily report of 2025-06-16: KPIs with nested rep and campaign breakdowns."""
-    return rp.daily_report(_t(spark, data_dir, "call_log"), REPORT_DAY)
+def daily_report(spark, data_dir, day=REPORT_DAY):
+    """The daily report of a day: KPIs with nested rep and campaign breakdowns."""
+    return rp.daily_report(_t(spark, data_dir, "call_log"), day)
 
 
 def daily_report_text(spark, data_dir):
@@ -308,9 +310,9 @@ def daily_report_text(spark, data_dir):
     return rp.render_report(rp.daily_report_all_days(_t(spark, data_dir, "call_log")))
 
 
-def weekly_trend(spark, data_dir):
-    """Calls, conversions and rate per day over the week ending 2025-06-16."""
-    return rp.weekly_trend(_t(spark, data_dir, "call_log"), REPORT_DAY)
+def weekly_trend(spark, data_dir, day=REPORT_DAY):
+    """Calls, conversions and rate per day over the week ending on a day."""
+    return rp.weekly_trend(_t(spark, data_dir, "call_log"), day)
 
 
 def daily_report_all_days(spark, data_dir):
@@ -333,9 +335,9 @@ def territory_daily_kpis(spark, data_dir):
     return rp.territory_daily_kpis(_t(spark, data_dir, "call_log"))
 
 
-def weakest_reps(spark, data_dir):
-    """Per territory, the three reps with the lowest June 2025 conversion rate, for coaching."""
-    return rp.weakest_reps(_t(spark, data_dir, "call_log"), PAY_PERIOD)
+def weakest_reps(spark, data_dir, month=PAY_PERIOD):
+    """Per territory, the three reps with the lowest conversion rate of a month, for coaching."""
+    return rp.weakest_reps(_t(spark, data_dir, "call_log"), month)
 
 
 def late_call_report(spark, data_dir):
@@ -365,11 +367,11 @@ def campaign_month_breakdown(spark, data_dir):
 
 # Cross-export checks.
 
-def suspicious_values(spark, data_dir):
+def suspicious_values(spark, data_dir, day=RUN_DATE):
     """Counts of implausible values in the exports, to review before scoring and pay."""
     return crm.suspicious_values(
         _t(spark, data_dir, "accounts"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "call_log"),
-        _t(spark, data_dir, "activities"), AS_OF)
+        _t(spark, data_dir, "activities"), _midnight(day))
 
 
 def call_log_duplicates(spark, data_dir):
@@ -471,13 +473,13 @@ def streaming_compensation(spark, data_dir):
 
 # Further jobs.
 
-def stale_accounts(spark, data_dir):
+def stale_accounts(spark, data_dir, day=RUN_DATE):
     """Master accounts idle for more than 90 days, or never contacted, per owner."""
     return ms.stale_accounts(
         _t(spark, data_dir, "accounts"),
         read_optional(spark, data_dir, "contacts"),
         read_optional(spark, data_dir, "activities"),
-        AS_OF,
+        _midnight(day),
     )
 
 
@@ -526,11 +528,11 @@ def compensation_dated_plan(spark, data_dir):
     return comp.compensation_dated_plan(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan_history"))
 
 
-def suspicious_values_detail(spark, data_dir):
+def suspicious_values_detail(spark, data_dir, day=RUN_DATE):
     """The rows behind each suspicious-value count, as review lists."""
     return crm.suspicious_values_detail(
         _t(spark, data_dir, "accounts"), _t(spark, data_dir, "prospects"), _t(spark, data_dir, "call_log"),
-        _t(spark, data_dir, "activities"), AS_OF)
+        _t(spark, data_dir, "activities"), _midnight(day))
 
 
 def late_pay_adjustments(spark, data_dir):
@@ -538,9 +540,9 @@ def late_pay_adjustments(spark, data_dir):
     return comp.late_pay_adjustments(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"))
 
 
-def stalled_opportunities(spark, data_dir):
+def stalled_opportunities(spark, data_dir, day=RUN_DATE):
     """Open deals that have been in their stage for longer than usual, for reps to chase."""
-    return opp.stalled_opportunities(_t(spark, data_dir, "stage_history"), _t(spark, data_dir, "opportunities"), AS_OF)
+    return opp.stalled_opportunities(_t(spark, data_dir, "stage_history"), _t(spark, data_dir, "opportunities"), _midnight(day))
 
 
 def open_deal_forecast(spark, data_dir):

@@ -26,7 +26,7 @@ from quotaflow.functions.scoring import (
 from quotaflow.operators.ranking import top_n_per_group
 from quotaflow.plans.master import build_master
 from quotaflow.sources.loaders import load_prospects, require_columns
-from quotaflow.sources.sinks import write_by_key
+from quotaflow.sources.sinks import write_one_key
 
 SCORE_COLUMNS = ["Engagement_Score", "LTV_Score", "Fit_Score", "Combined_Score", "Tier"]
 SHEET_COLUMNS = [
@@ -83,8 +83,8 @@ def call_sheet(
 
 
 def write_call_sheet(sheet: DataFrame, path: str, run_date) -> None:
-    """Write a sheet under its run date, replacing only that date's output."""
-    write_by_key(sheet.withColumn("Run_Date", F.lit(str(run_date)).cast("date")), path, "Run_Date")
+    """Write a sheet under its run date, replacing only that date's output, by nothing if the sheet is empty."""
+    write_one_key(sheet, path, "Run_Date", run_date)
 
 
 def tier_breakdown(sheet: DataFrame) -> DataFrame:

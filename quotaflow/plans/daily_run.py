@@ -14,23 +14,12 @@ from quotaflow.plans.compensation import compensation
 from quotaflow.plans.leads import LEAD_COLUMNS, add_lead_scores
 from quotaflow.plans.master import CONTACT_COLUMNS, build_master, master_build
 from quotaflow.plans.reporting import daily_report
-from quotaflow.sources import csv, loaders
+from quotaflow.sources import loaders
+from quotaflow.sources.csv import read_export
 from quotaflow.sources.sinks import write_table
 
-# Of each export: its column types and the columns that must be there.
-EXPORTS = {
-    "accounts": (csv.ACCOUNT_CSV_TYPES, loaders.ACCOUNT_REQUIRED),
-    "contacts": (csv.CONTACT_CSV_TYPES, loaders.CONTACT_REQUIRED),
-    "activities": (csv.ACTIVITY_CSV_TYPES, loaders.ACTIVITY_REQUIRED),
-    "prospects": (csv.PROSPECT_CSV_TYPES, loaders.PROSPECT_REQUIRED),
-    "call_log": (csv.CALL_LOG_CSV_TYPES, loaders.CALL_LOG_REQUIRED),
-}
-
-
-def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The export ``<folder>/<name>.csv``, a file or a folder of part files, with its declared types."""
-    types, required = EXPORTS[name]
-    return csv.read_csv_typed(spark, f"{folder.rstrip('/')}/{name}.csv", types, required, name)
+# The exports that a day's delivery holds.
+DELIVERED = ("accounts", "contacts", "activities", "prospects", "call_log")
 
 
 def master_from_csv(spark: SparkSession, folder: str, path: str) -> DataFrame:
@@ -55,7 +44,7 @@ def daily_run(spark: SparkSession, folder: str, plan: DataFrame, path: str, day:
     Returns control totals of what was written, one row per output, and the
     quality findings of the master.
     """
-    exports = {name: read_export(spark, folder, name) for name in EXPORTS}
+    exports = {name: read_export(spark, folder, name) for name in DELIVERED}
     midnight, period = f"{day} 00:00:00", day[:7]
     master, findings = publish.publish_master(
         *master_build(exports["accounts"], exports["contacts"], exports["activities"]), path)

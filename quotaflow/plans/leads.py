@@ -29,13 +29,16 @@ from quotaflow.sources.sinks import write_table
 LEAD_COLUMNS = ["Engagement_Score", "LTV_Score", "Fit_Score", "Priority_Score", "Priority_Rank", "Next_Action"]
 
 
-def add_lead_scores(df: DataFrame, last_contact, as_of, settings: ScoreSettings = DEFAULT_SETTINGS) -> DataFrame:
-    """Add scores, dense priority rank and next action; inputs are used as they are.
+def add_lead_scores(
+    df: DataFrame, last_contact, as_of, settings: ScoreSettings = DEFAULT_SETTINGS, null_as_zero: bool = False
+) -> DataFrame:
+    """Add scores, dense priority rank and next action.
 
-    ``last_contact`` is the parsed contact time (a column expression).
+    ``last_contact`` is the parsed contact time (a column expression).  Blank
+    numbers score the most, or nothing with ``null_as_zero``.
     """
     when = ts_literal(as_of) if not hasattr(as_of, "alias") else as_of
-    scored = with_lead_scores(df, last_contact, when, settings)
+    scored = with_lead_scores(df, last_contact, when, settings, null_as_zero)
     # The rank reads the scores twice (distinct values, then the join back);
     # writing the scored table to the shared checkpoint folder computes it once.
     return dense_rank_by_value(materialize(scored, "scored-leads"), "Priority_Score", "Priority_Rank")
@@ -47,19 +50,21 @@ def prioritize_leads(
     activities: DataFrame | None,
     as_of="2026-01-01 00:00:00",
     settings: ScoreSettings = DEFAULT_SETTINGS,
+    null_as_zero: bool = False,
 ) -> DataFrame:
     """Build the master, then score, rank and suggest an action for every account."""
     master = build_master(accounts, contacts, activities)
-    ranked = add_lead_scores(master, F.col("Last_Contact"), as_of, settings)
+    ranked = add_lead_scores(master, F.col("Last_Contact"), as_of, settings, null_as_zero)
     return ranked.select(*master.columns, *LEAD_COLUMNS).orderBy(
         "Priority_Rank", F.col("Account_ID").asc_nulls_last())
 
 
 def prioritize_prospects(
-    prospects: DataFrame, as_of="2026-01-01 00:00:00", settings: ScoreSettings = DEFAULT_SETTINGS
+    prospects: DataFrame, as_of="2026-01-01 00:00:00", settings: ScoreSettings = DEFAULT_SETTINGS,
+    null_as_zero: bool = False,
 ) -> DataFrame:
     """Lead ranking on the prospect export as it is; ``Last_Contact`` stays text."""
-    ranked = add_lead_scores(prospects, crm_timestamp("Last_Contact"), as_of, settings)
+    ranked = add_lead_scores(prospects, crm_timestamp("Last_Contact"), as_of, settings, null_as_zero)
     return ranked.select(*prospects.columns, *LEAD_COLUMNS).orderBy("Priority_Rank", "Prospect_ID")
 
 

@@ -8,6 +8,8 @@ keyed by date or month replace only the keys written.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from quotaflow.plans.call_sheet import rep_distribution, tier_breakdown
 from quotaflow.plans.compensation import commission_total
 from quotaflow.plans.leads import lead_summary, top_leads
 from quotaflow.plans.reporting import render_report
-from quotaflow.sources.sinks import write_one_key, write_table, write_text_by_key
+from quotaflow.sources.sinks import write_by_key, write_one_key, write_table, write_text_by_key
 
 
 def publish_master(master: DataFrame, findings: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -66,3 +68,27 @@ def publish_statements(statements: DataFrame, path: str, period: str) -> DataFra
 def publish_daily_reports(report: DataFrame, path: str) -> None:
     """Write one fixed-width text report per date under ``path/date=<day>``."""
     write_text_by_key(render_report(report), path, "date", "report")
+
+
+def publish_call_sheet_history(history: DataFrame, path: str, first: str, last: str) -> None:
+    """Write the sheets of the days ``first`` to ``last``, one folder per ``Run_Date``; other days stay."""
+    start, end = dt.date.fromisoformat(str(first)), dt.date.fromisoformat(str(last))
+    write_by_key(history, path, "Run_Date", covered=[start + dt.timedelta(i) for i in range((end - start).days + 1)])
+
+
+def publish_statement_months(statements: DataFrame, path: str, months: tuple[str, ...] = ()) -> None:
+    """Write the statements of several months, one folder per ``Period``; other months stay.
+
+    Months that the run was made for are emptied if they have no statements.
+    """
+    write_by_key(statements, path, "Period", covered=months)
+
+
+def publish_report_history(reports: DataFrame, path: str, days: tuple[str, ...] = ()) -> None:
+    """Write daily reports, one folder per ``date``, and empty those of ``days`` without calls; other days stay."""
+    write_by_key(reports, path, "date", covered=days)
+
+
+def publish_review_lists(details: DataFrame, path: str) -> None:
+    """Replace the review lists by those of ``suspicious_values_detail``, one folder per dataset and check."""
+    details.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset", "check").parquet(path)

@@ -2,8 +2,8 @@
 
 * ``write_table`` replaces a whole output (the master, a lead ranking).
 * ``write_by_key`` writes one folder per key value (run date, month, day) and
-  replaces only the key values present in the data; an empty result touches
-  nothing.
+  replaces only the key values present in the data, and those that it is told
+  the run covers, so that a day or month left without rows doesn't keep old ones.
 * ``write_one_key`` replaces one key value's folder, by nothing if the result is
   empty.
 * ``write_text_by_key`` writes one text document per key value.
@@ -11,7 +11,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
@@ -22,10 +25,16 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     writer.save(path)
 
 
-def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> None:
-    """Write one partition per ``key`` value, replacing only the values written."""
+def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "parquet", covered: Iterable = ()) -> None:
+    """Write one partition per ``key`` value, replacing only the values written.
+
+    Values in ``covered`` (dates, months: a short list) are emptied if ``df``
+    has no rows for them.
+    """
+    written = Observation()
     writer = (
-        df.write.mode("overwrite")
+        df.observe(written, F.collect_set(F.col(key).cast("string")).alias("values"))
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(key)
         .format(fmt)
@@ -33,6 +42,9 @@ def write_by_key(df: DataFrame, path: str, key: str, fmt: str = "parquet") -> No
     if fmt == "csv":
         writer = writer.option("header", True).option("escape", '"')
     writer.save(path)
+    covered = {str(value) for value in covered}
+    for value in covered.difference(written.get["values"]) if covered else ():
+        df.drop(key).limit(0).write.mode("overwrite").format(fmt).save(f"{path}/{key}={value}")
 
 
 def write_one_key(df: DataFrame, path: str, key: str, value) -> DataFrame:

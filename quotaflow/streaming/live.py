@@ -75,7 +75,8 @@ def ingest_call_log(
             "partitionOverwriteMode", "dynamic").partitionBy(ARRIVAL_WEEK, BATCH).parquet(path)
 
     def split_batch(batch: DataFrame, batch_id: int) -> None:
-        posts = keep_first(batch, ["Call_ID"], "Logged_At").select(
+        # A call may be posted without its time first and with it later, so its dated posts are kept apart.
+        posts = keep_first(batch.withColumn("_dated", F.col("Date").isNotNull()), ["Call_ID", "_dated"], "Logged_At").select(
             *columns, F.to_date(F.date_trunc("week", "Logged_At")).alias(ARRIVAL_WEEK)).persist()
         try:
             weeks = [r[0] for r in posts.select(ARRIVAL_WEEK).distinct().collect()]

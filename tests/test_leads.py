@@ -24,6 +24,23 @@ def test_blank_inputs_score_full_share(spark):
     assert row.Fit_Score == 5.0
 
 
+def test_blank_inputs_score_nothing_if_asked(spark):
+    df = spark.createDataFrame([
+        (1, "A", "R", "T", "Referral", "2025-12-30", None, None, None, float("nan")),
+        (2, "A", "R", "T", "Referral", "2025-12-30", 0.0, 0.0, 0.0, 0.0),
+        (3, "A", "R", "T", "Referral", None, 4.0, 200.0, None, 0.1)], SCHEMA)
+    blank, zero, partly = leads.prioritize_prospects(df, AS_OF, null_as_zero=True).orderBy("Prospect_ID").collect()
+    assert blank[11:-1] == zero[11:-1] and blank.LTV_Score == 0.0 and blank.Engagement_Score == 4.8
+    assert (partly.LTV_Score, partly.Engagement_Score) == (1.05, 0.0)
+    numbers = [F.col(c) for c in ("Company_Size", "Revenue_Potential", "Historical_Conversion_Rate")]
+    alone = df.orderBy("Prospect_ID").select(
+        scoring.ltv_score(*numbers, null_as_zero=True).alias("l"),
+        scoring.lead_engagement_score(
+            F.lit(AS_OF).cast("timestamp_ntz"), F.col("Total_Interactions"), F.lit(0), F.lit(AS_OF).cast("timestamp_ntz"), True
+        ).alias("e")).collect()
+    assert [tuple(r) for r in alone] == [(0.0, 5.0), (0.0, 5.0), (1.05, 5.6)]
+
+
 def test_absent_columns_score_zero(spark):
     df = spark.createDataFrame([(1, "A", "R", "T", "Referral", "2025-12-30")],
                                "Prospect_ID bigint, Prospect_Name string, Rep_Name string, Territory string, "

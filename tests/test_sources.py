@@ -6,6 +6,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from quotaflow.plans.call_sheet import call_sheet
+from quotaflow.plans.reporting import daily_kpis
 from quotaflow.sources.comp_plan import read_plan_json
 from quotaflow.sources.csv import ACCOUNT_CSV_TYPES, read_csv_typed, write_csv
 from quotaflow.sources.sinks import write_by_key
@@ -25,8 +27,10 @@ def test_csv_round_trip_of_odd_values(spark, tmp_path):
     df = spark.createDataFrame(rows, ", ".join(f"{k} {v}" for k, v in ACCOUNT_CSV_TYPES.items()))
     path = str(tmp_path / "csv")
     write_csv(df.select(*reversed(df.columns)), path)
-    back = read_csv_typed(spark, path, ACCOUNT_CSV_TYPES, required=["Account_ID"], multi_line=True)
+    back = read_csv_typed(spark, path, ACCOUNT_CSV_TYPES, required=["Account_ID"])
     assert back.columns == list(ACCOUNT_CSV_TYPES)
+    # Reading two columns of them must not tear a record at its line break.
+    assert back.select("Account_ID", "Territory").count() == len(rows)
 
     def expected(v):
         if isinstance(v, str) and (v == "" or v in TOKENS):
@@ -75,6 +79,8 @@ def test_write_by_key_replaces_only_written_keys(spark, tmp_path):
     write_by_key(spark.createDataFrame([("b", 3)], "k string, v int"), path, "k")
     write_by_key(spark.createDataFrame([], "k string, v int"), path, "k")
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [("a", 1), ("b", 3)]
+    write_by_key(spark.createDataFrame([("c", 4)], "k string, v int"), path, "k", covered=["b", "c", "d"])
+    assert sorted(tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()) == [("a", 1), ("c", 4)]
 
 
 def test_command_line_runner(spark, sf01, tmp_path):
@@ -84,4 +90,33 @@ def test_command_line_runner(spark, sf01, tmp_path):
     assert cli.main(["call_sheet", sf01, out, "--format", "csv"]) == 0
     back = spark.read.option("header", True).csv(out)
     assert back.count() > 0 and "Prospect_ID" in back.columns
+    assert cli.main(["daily_kpis", sf01, out, "--day", "2025-03-04"]) == 0
+    assert_same(spark.read.parquet(out).collect(), daily_kpis(read_table(spark, sf01, "call_log"), "2025-03-04").collect(), "day")
+    for wrong in (["--month", "2025-03"], ["--day", "2025-02-30"]):
+        with pytest.raises(SystemExit):
+            cli.main(["daily_kpis", sf01, out, *wrong])
     assert "call_sheet" in cli.job_names() and "stale_accounts" in cli.job_names()
+
+
+def test_runner_takes_csv_exports_with_line_breaks(spark, sf01, tmp_path):
+    from quotaflow import cli
+
+    folder = str(tmp_path / "exports")
+    tables = {name: read_table(spark, sf01, name) for name in ("accounts", "contacts", "activities", "prospects", "call_log", "comp_plan")}
+    # Made-up names with a line break, a quote and a comma in every seventh listing.
+    tables["prospects"] = tables["prospects"].withColumn("Prospect_Name", F.expr(
+        """if(Prospect_ID % 7 = 0, concat('Line one\\nline "two", ', Prospect_ID), Prospect_Name)"""))
+    for name, table in tables.items():
+        write_csv(table, f"{folder}/{name}.csv")
+    out = str(tmp_path / "sheet")
+    assert cli.main(["call_sheet", folder, out, "--day", "2025-12-30"]) == 0
+    key = ["Prospect_ID", "Prospect_Name", "Combined_Score"]
+    expected = call_sheet(tables["prospects"], "2025-12-30 00:00:00").select(*key)
+    assert_same(spark.read.parquet(out).select(*key).collect(), expected.collect(), "sheet from csv")
+    assert expected.where(F.col("Prospect_Name").contains("\n")).count() > 0
+
+    published = str(tmp_path / "published")
+    assert cli.main(["daily_run", folder, published, "--day", "2025-12-30"]) == 0
+    assert spark.read.parquet(f"{published}/call_sheets/sheet/Run_Date=2025-12-30").count() == expected.count()
+    with pytest.raises(SystemExit):
+        cli.main(["daily_run", folder, published])

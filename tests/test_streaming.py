@@ -177,3 +177,21 @@ def test_changelog_reads_from_its_last_snapshot(spark, tmp_path):
     table.write_batch(spark.createDataFrame([(3, 7), (9, -7)], "k int, v int"), 7)
     assert {tuple(r) for r in table.current(spark).collect()} == {(0, 4), (1, 5), (2, 6), (3, 7), (9, -7)}
     assert len(table.current(spark).inputFiles()) < 8
+
+
+@pytest.mark.parametrize("batches", [1, 2])
+def test_ingest_accepts_a_call_first_posted_without_its_time(spark, tmp_path, batches):
+    row = "cast({} as bigint) Call_ID, cast({} as timestamp_ntz) Date, timestamp_ntz'2025-06-02 {}:00:00' Logged_At"
+    posts = [row.format(1, "null", 10), row.format(1, "'2025-06-02 09:00:00'", 11), row.format(2, "null", 11)]
+    names = [c.split()[0] for c in CALL_LOG_SCHEMA.split(", ")]
+    inbox, base = tmp_path / "inbox", str(tmp_path / "out")
+    inbox.mkdir()
+    for i, part in enumerate([posts] if batches == 1 else [posts[:1], posts[1:]]):
+        rows = spark.sql(" union all ".join(f"select {p}" for p in part))
+        rows.select(*[c if c in rows.columns else F.lit(None).alias(c) for c in names]).to(
+            spark.createDataFrame([], CALL_LOG_SCHEMA).schema).coalesce(1).write.parquet(str(tmp_path / f"b{i}"))
+        _drop_in(str(tmp_path / f"b{i}"), str(inbox), i)
+        live.ingest_call_log(export_stream(spark, str(inbox), CALL_LOG_SCHEMA, "call_log-*.parquet"),
+                             f"{base}/calls", f"{base}/quarantine", f"{base}/ckpt")
+    assert [(r.Call_ID, r.Date.hour) for r in live.read_ingested(spark, f"{base}/calls").collect()] == [(1, 9)]
+    assert sorted(r.Call_ID for r in live.read_ingested(spark, f"{base}/quarantine").collect()) == [1, 2]
