@@ -28,6 +28,11 @@ def strip_space(c: Column) -> Column:
     return F.regexp_replace(c, f"^{_SPACE}+|{_SPACE}+$", "")
 
 
+def collapse_space(c: Column) -> Column:
+    """Remove outer white space and turn each inner run of it into one space."""
+    return F.regexp_replace(strip_space(c), f"{_SPACE}+", " ")
+
+
 def crm_timestamp(c) -> Column:
     """Parse export date text into ``timestamp_ntz``; invalid text gives null.
 

@@ -13,18 +13,21 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotaflow.plans import businesses as biz
+from quotaflow.plans import call_patterns as pat
 from quotaflow.plans import call_sheet as cs
 from quotaflow.plans import compensation as comp
 from quotaflow.plans import crm_checks as crm
 from quotaflow.plans import leads as ld
 from quotaflow.plans import master as ms
 from quotaflow.plans import opportunities as opp
+from quotaflow.plans import reach
 from quotaflow.plans import reporting as rp
 from quotaflow.plans import win_model
 from quotaflow.session import checkpoint_dir
 from quotaflow.sources import loaders
 from quotaflow.sources.tables import read_optional, read_table, table_path
-from quotaflow.streaming import live
+from quotaflow.streaming import follow_ups, live
 from quotaflow.streaming.schemas import ACTIVITY_SCHEMA, CALL_LOG_SCHEMA
 from quotaflow.streaming.sources import table_stream
 
@@ -560,3 +563,68 @@ def priority_score_backtest(spark, data_dir):
     """Whether accounts with high priority scores converted in the month after scoring."""
     return ld.priority_score_backtest(
         _t(spark, data_dir, "accounts"), _t(spark, data_dir, "activities"), _t(spark, data_dir, "call_log"))
+
+
+def misspelled_account_duplicates(spark, data_dir):
+    """Account names that differ only by a typing error or two: probable duplicates to review."""
+    return biz.misspelled_account_duplicates(_t(spark, data_dir, "accounts"))
+
+
+def match_prospects_to_accounts(spark, data_dir):
+    """The account behind each prospect listing that names none, by name, phone or email."""
+    return biz.match_prospects_to_accounts(*[_t(spark, data_dir, name) for name in ("prospects", "accounts", "contacts")])
+
+
+def business_master(spark, data_dir):
+    """The account master with one row per business, so that two reps don't work the same one."""
+    return biz.business_master(*[_t(spark, data_dir, name) for name in ("accounts", "contacts", "activities")])
+
+
+def rep_call_sessions(spark, data_dir):
+    """Each rep's blocks of uninterrupted calling, with talk time and results."""
+    return pat.rep_call_sessions(_t(spark, data_dir, "call_log"))
+
+
+def winning_call_sequences(spark, data_dir):
+    """How often the next call converts after each sequence of up to three outcomes."""
+    return pat.winning_call_sequences(_t(spark, data_dir, "call_log"))
+
+
+def campaign_attribution(spark, data_dir):
+    """Conversions divided among the campaigns that led to them, to divide the budget."""
+    return pat.campaign_attribution(_t(spark, data_dir, "call_log"))
+
+
+def rep_conversion_shifts(spark, data_dir):
+    """The week in which each rep's conversion rate changed most, and whether by more than chance."""
+    return pat.rep_conversion_shifts(_t(spark, data_dir, "call_log"))
+
+
+def deal_survival(spark, data_dir, day=RUN_DATE):
+    """Share of deals still open and already won by days since creation, per campaign."""
+    return opp.deal_survival(_t(spark, data_dir, "opportunities"), day)
+
+
+def call_log_drift(spark, data_dir):
+    """Months in which a column of the log looks unlike the month before, to catch broken exports."""
+    return rp.call_log_drift(_t(spark, data_dir, "call_log"))
+
+
+def payroll_ledger(spark, data_dir):
+    """What each monthly pay run pays or reclaims, corrections of earlier months included."""
+    return comp.payroll_ledger(_t(spark, data_dir, "call_log"), _t(spark, data_dir, "comp_plan"))
+
+
+def live_missed_follow_ups(spark, data_dir, day=RUN_DATE):
+    """Alerts for qualified calls without a follow-up, raised and withdrawn while calls stream in."""
+    base = _run_folder(spark, "live_missed_follow_ups")
+    table = follow_ups.run_follow_up_alerts(
+        _call_stream(spark, data_dir), _t(spark, data_dir, "activities"), f"{base}/table", f"{base}/checkpoint")
+    return table.current(spark, day)
+
+
+def accounts_reached_any_range(spark, data_dir):
+    """Accounts called per territory in every range of whole months of 2025, from stored daily summaries."""
+    path = f"{_run_folder(spark, 'accounts_reached')}/daily"
+    reach.store_daily_reach(_t(spark, data_dir, "call_log"), path)
+    return reach.accounts_reached(spark, path, reach.month_ranges(2025))

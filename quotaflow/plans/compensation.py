@@ -159,6 +159,31 @@ def late_pay_adjustments(call_log: DataFrame, plan: DataFrame) -> DataFrame:
         *keys, "Late_Rows", "Paid_Commission", "Final_Commission", change.cast("double").alias("Adjustment"))
 
 
+def payroll_ledger(call_log: DataFrame, plan: DataFrame) -> DataFrame:
+    """What each monthly pay run pays or reclaims, for its own month and as corrections to earlier ones.
+
+    A run pays what the log shows by the end of its month, less what was paid
+    before, so the amounts of a statement add up to its final commission.
+    """
+    log = call_log.where(F.col("Date").isNotNull() & F.col("Rep_Name").isNotNull() & F.col("Territory").isNotNull())
+    kinds, statement = ("Retention", "Acquisition"), ["Period", "Rep_Name", "Territory"]
+    monthly = log.groupBy(
+        month_key(F.col("Logged_At")).alias("Pay_Month"), month_key(F.col("Date")).alias("Period"), "Rep_Name", "Territory"
+    ).agg(*[exact_sum_decimal(F.col("Revenue"), F.col("Revenue_Type") == k).alias(k) for k in kinds])
+    by_month = Window.partitionBy(*statement).orderBy("Pay_Month")
+    known = by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The pay month travels with the rep through the pricing.
+    split = monthly.select(
+        "Period", F.struct("Pay_Month", "Rep_Name").alias("Rep_Name"), "Territory",
+        *[F.sum(k).over(known).cast("double").alias(f"{k}_Revenue") for k in kinds])
+    due = statements(split, validate_plan(plan)).select(
+        "Rep_Name.*", "Period", "Territory", F.col("Total_Commission").alias("Due"))
+    paid = due.withColumn("Paid_Before", F.lag("Due", 1, 0.0).over(by_month))
+    return paid.select(
+        "Pay_Month", *statement, (F.col("Period") < F.col("Pay_Month")).alias("Correction"), "Paid_Before", "Due",
+        (F.col("Due").cast(MONEY) - F.col("Paid_Before").cast(MONEY)).cast("double").alias("Amount"))
+
+
 def ytd_commission(all_months: DataFrame) -> DataFrame:
     """Year-to-date commission per rep and territory after each month with a statement."""
     year = F.substring("Period", 1, 4)

@@ -135,3 +135,27 @@ def open_deal_forecast(stage_history: DataFrame, opportunities: DataFrame) -> Da
     return deals.join(shares, "Stage", "left").groupBy("Month", "Rep_Name").agg(
         F.sum("_deals").alias("Deals"), F.sum("_amount").cast("double").alias("Amount"),
         F.sum(likely).alias("Expected_Amount"))
+
+
+def deal_survival(opportunities: DataFrame, as_of: str = "2026-01-01") -> DataFrame:
+    """Share of each campaign's deals still open, and won, by days since creation.
+
+    Open deals count as watched until ``as_of``, so young ones don't pull the
+    shares up or down.  Deals are counted per age before any ordering.
+    """
+    limit, created = F.lit(as_of).cast("date"), F.to_date("Created_Date")
+    closed = F.col("Is_Won").isNotNull() & (F.col("Close_Date") < limit)
+    until = F.when(closed, F.col("Close_Date")).otherwise(limit)
+    known = opportunities.where(F.col("Is_Won").isNull() | F.col("Close_Date").isNotNull())
+    ages = known.select(
+        "Campaign_Type", F.date_diff(until, created).cast("bigint").alias("Age"), F.coalesce(closed, F.lit(False)).alias("closed"),
+        "Is_Won").where("Age >= 0").groupBy("Campaign_Type", "Age").agg(
+        F.count(F.lit(1)).alias("deals"), F.count_if("closed").alias("Closed"), F.count_if(F.col("closed") & F.col("Is_Won")).alias("Won"))
+    by_age = Window.partitionBy("Campaign_Type").orderBy("Age")
+    so_far = by_age.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    at_risk = ages.withColumn("At_Risk", F.sum("deals").over(by_age.rowsBetween(Window.currentRow, Window.unboundedFollowing)))
+    shares = at_risk.where("Closed > 0").withColumn(
+        "Open_Share", F.product(1 - F.col("Closed") / F.col("At_Risk")).over(so_far))
+    won = F.col("Won") / F.col("At_Risk") * F.lag("Open_Share", 1, 1.0).over(by_age)
+    return shares.withColumn("_won", won).select(
+        "Campaign_Type", "Age", "At_Risk", "Closed", "Won", "Open_Share", F.sum("_won").over(so_far).alias("Won_Share"))

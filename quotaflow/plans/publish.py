@@ -13,10 +13,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotaflow.functions.money import exact_sum
 from quotaflow.plans.call_sheet import rep_distribution, tier_breakdown
 from quotaflow.plans.compensation import commission_total
 from quotaflow.plans.leads import lead_summary, top_leads
 from quotaflow.plans.reporting import render_report
+from quotaflow.session import materialize
 from quotaflow.sources.sinks import write_by_key, write_one_key, write_table, write_text_by_key
 
 
@@ -92,3 +94,13 @@ def publish_report_history(reports: DataFrame, path: str, days: tuple[str, ...]
 def publish_review_lists(details: DataFrame, path: str) -> None:
     """Replace the review lists by those of ``suspicious_values_detail``, one folder per dataset and check."""
     details.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("dataset", "check").parquet(path)
+
+
+def publish_payments(ledger: DataFrame, path: str, months: tuple[str, ...] = ()) -> DataFrame:
+    """Write a payment list per ``Pay_Month`` and return the total amount of each month written.
+
+    Other months stay; those of ``months`` are emptied if they have no payments.
+    """
+    total = materialize(ledger, "payments")
+    write_by_key(total, path, "Pay_Month", covered=months)
+    return total.groupBy("Pay_Month").agg(exact_sum(F.col("Amount")).alias("Amount"))

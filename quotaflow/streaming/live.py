@@ -40,7 +40,7 @@ def _outcome():
     return F.col("Outcome")
 
 
-def _start(writer, every: str | None):
+def run_stream(writer, every: str | None):
     """Process what has arrived and stop; with ``every`` keep running and return the query."""
     if every:
         return writer.trigger(processingTime=every).start()
@@ -86,7 +86,7 @@ def ingest_call_log(
             posts.unpersist()
 
     writer = stream.writeStream.foreachBatch(split_batch).option("checkpointLocation", checkpoint)
-    return _start(writer, every)
+    return run_stream(writer, every)
 
 
 def read_ingested(spark: SparkSession, path: str, schema: str = CALL_LOG_SCHEMA) -> DataFrame:
@@ -98,7 +98,7 @@ def _update_to_changelog(aggregated: DataFrame, table: ChangelogTable, checkpoin
     """Start the update-mode query; with ``every`` it keeps running and the query is returned."""
     writer = (aggregated.writeStream.outputMode("update").foreachBatch(table.write_batch)
               .option("checkpointLocation", checkpoint))
-    return _start(writer, every)
+    return run_stream(writer, every)
 
 
 def run_live_daily_kpis(
