@@ -18,6 +18,7 @@ from quotaflow.plans import call_patterns as pat
 from quotaflow.plans import call_sheet as cs
 from quotaflow.plans import compensation as comp
 from quotaflow.plans import crm_checks as crm
+from quotaflow.plans import estimates as est
 from quotaflow.plans import leads as ld
 from quotaflow.plans import master as ms
 from quotaflow.plans import opportunities as opp
@@ -628,3 +629,13 @@ def accounts_reached_any_range(spark, data_dir):
     path = f"{_run_folder(spark, 'accounts_reached')}/daily"
     reach.store_daily_reach(_t(spark, data_dir, "call_log"), path)
     return reach.accounts_reached(spark, path, reach.month_ranges(2025))
+
+
+def call_volume_forecast(spark, data_dir, day=RUN_DATE):
+    """Expected calls per territory for the next 28 days, with a backtest on the last 28."""
+    return est.call_volume_forecast(_t(spark, data_dir, "call_log"), day)
+
+
+def campaign_lift_intervals(spark, data_dir):
+    """How much better each campaign converts than the others, with a 95 % interval."""
+    return est.campaign_lift_intervals(_t(spark, data_dir, "call_log"))
