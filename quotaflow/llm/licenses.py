@@ -25,6 +25,8 @@ class Notice(NamedTuple):
     edits: int
     # A start of the notice that begins a word and carries no edits, as short words are soon mistaken for others.
     fixed: str = ""
+    # A last word that ends with the match and has one letter too many at most, so that it isn't taken for a longer one.
+    last: str = ""
 
 
 # Names of licenses, matched word for word.
@@ -35,9 +37,9 @@ PHRASES = (
 )
 # The same names and lines by which texts declare a license, matched with about one edit per ten characters.
 NOTICES = (
-    Notice("mit", "mit license", 1, "mit "),
-    Notice("apache", "apache license", 2),
-    Notice("gpl", "general public license", 2),
+    Notice("mit", "mit license", 1, "mit ", "license"),
+    Notice("apache", "apache license", 2, last="license"),
+    Notice("gpl", "general public license", 2, last="license"),
     Notice("mit", "released under the mit license", 3),
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy", 7),
     Notice("apache", "licensed under the apache license version 2 0", 4),
@@ -80,12 +82,7 @@ class NoticeFinder:
         # A phrase includes the spaces around it, so it starts and ends with whole words.
         patterns = [n.words if n.edits else f" {n.words} " for n in notices]
         self._lengths = [len(p) for p in patterns]
-        self._fuzzy = [
-            regex.compile(
-                (f"(?<= ){n.fixed}" if n.fixed else "")
-                + f"(?:{regex.escape(p[len(n.fixed):], special_only=True)}){{e<={n.edits}}}", regex.BESTMATCH)
-            for n, p in zip(notices, patterns)
-        ]
+        self._fuzzy = [regex.compile(self._expression(n), regex.BESTMATCH) for n in notices]
         seeds: dict[str, list[tuple[int, int]]] = {}
         for i, (notice, pattern) in enumerate(zip(notices, patterns)):
             for offset, piece in _pieces(pattern, notice.edits):
@@ -95,31 +92,60 @@ class NoticeFinder:
             self._automaton.add_word(piece, (len(piece), uses))
         self._automaton.make_automaton()
 
+    @staticmethod
+    def _expression(notice: Notice) -> str:
+        middle = notice.words[len(notice.fixed):len(notice.words) - len(notice.last)]
+        return (
+            (f"(?<= ){notice.fixed}" if notice.fixed else "") + (f"(?:{middle}){{e<={notice.edits}}}" if middle else "")
+            + (f"(?:{notice.last}){{i<=1,d<={notice.edits},s<={notice.edits},e<={notice.edits}}}(?= )" if notice.last else ""))
+
+    def _matches(self, i: int, starts: list[int], text: str) -> list[tuple[int, int, int, int]]:
+        """Matches of a notice that may begin near ``starts``; of overlapping ones that with the fewest edits.
+
+        Each search is limited to a stretch little longer than the notice, so a
+        text that repeats a notice takes time in proportion to its length.
+        """
+        length, slack = self._lengths[i], self.notices[i].edits
+        found: list[tuple[int, int, int, int]] = []
+
+        def search(lo: int, hi: int) -> None:
+            if hi - lo >= length - slack and (m := self._fuzzy[i].search(text, lo, hi)) and sum(m.fuzzy_counts) <= slack:
+                found.append((i, m.start(), m.end(), sum(m.fuzzy_counts)))
+
+        starts = sorted(starts)
+        first = 0
+        for k in range(1, len(starts) + 1):
+            if k < len(starts) and starts[k] - starts[first] <= 2 * slack:
+                continue
+            # One more character, to see that the last word ends.
+            lo, hi = max(0, starts[first] - slack), min(len(text), starts[k - 1] + length + slack + 1)
+            first, before = k, len(found)
+            search(lo, hi)
+            if len(found) == before or before == 0 or found[-1][1] >= found[-2][2]:
+                continue
+            new, old = found.pop(), found.pop()
+            free = found[-1][2] if found else 0
+            if new[3] < old[3]:
+                search(max(free, old[1] - slack), new[1])
+                found.append(new)
+            else:
+                found.append(old)
+                search(old[2], hi)
+        return found
+
     def find(self, text: str) -> list[tuple[int, int, int, int]]:
         """``(notice, start, end, edits)`` of every match, by start."""
-        regions: dict[int, list[list[int]]] = {}
+        near: dict[int, list[int]] = {}
         found = []
         for last, (length, uses) in self._automaton.iter(text):
             for i, offset in uses:
-                start, slack = last + 1 - length - offset, self.notices[i].edits
-                if not slack:
-                    found.append((i, start, start + self._lengths[i], 0))
-                    continue
-                region = [max(0, start - slack), start + self._lengths[i] + slack]
-                known = regions.setdefault(i, [])
-                if known and region[0] <= known[-1][1]:
-                    known[-1] = [min(known[-1][0], region[0]), max(known[-1][1], region[1])]
+                start = last + 1 - length - offset
+                if self.notices[i].edits:
+                    near.setdefault(i, []).append(start)
                 else:
-                    known.append(region)
-        for i, spans in regions.items():
-            for lo, hi in spans:
-                # The best match of a stretch comes first, then those before and after it.
-                stretches = [(lo, min(hi, len(text)))]
-                while stretches:
-                    lo, hi = stretches.pop()
-                    if hi - lo >= self._lengths[i] - self.notices[i].edits and (m := self._fuzzy[i].search(text, lo, hi)):
-                        found.append((i, m.start(), m.end(), sum(m.fuzzy_counts)))
-                        stretches += [(lo, m.start()), (m.end(), hi)]
+                    found.append((i, start, start + self._lengths[i], 0))
+        for i, starts in near.items():
+            found += self._matches(i, starts, text)
         return sorted(found, key=lambda x: (x[1], x[0]))
 
 
