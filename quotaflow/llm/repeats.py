@@ -157,7 +157,8 @@ def _joined(rows: DataFrame, groups: DataFrame, keys: list[str]) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of byte ranges covered by repeated windows of ``length`` bytes.
 
-    ``docs`` has ``doc_id`` and ``text``.  Ranges may overlap and touch.
+    ``docs`` has ``text`` and a ``doc_id`` that no two different texts share.
+    Ranges may overlap and touch.
     """
     group = min(GROUP, length)
     docs = docs.where(F.octet_length("text") >= length)
@@ -222,11 +223,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     Texts are UTF-8 bytes (null: empty), a string counts wherever it starts
     again, in the same document too, and is judged on the input.  Returns
     ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed
-    ranges) and ``kept`` (the remaining bytes).  Ids must be unique; rows that
-    repeat whole count as copies of each other.
+    ranges) and ``kept`` (the remaining bytes).  Ids may be null or shared:
+    rows are told apart by a hash of id and text, and rows that repeat whole
+    count as copies of each other.
     """
-    docs = docs.select("doc_id", "text")
-    spans = repeated_spans(docs, length).distinct().groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "end")).alias("spans"))
-    joined = docs.join(spans.hint("shuffle_hash"), "doc_id", "left")
+    docs = docs.select("doc_id", "text", F.xxhash64("text", "doc_id").alias("_row"))
+    spans = repeated_spans(docs.select(F.col("_row").alias("doc_id"), "text"), length).distinct().groupBy(
+        F.col("doc_id").alias("_row")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    joined = docs.join(spans.hint("shuffle_hash"), "_row", "left")
     return joined.select("doc_id", _remove_spans(F.col("text"), F.col("spans")).alias("r")).select("doc_id", "r.*")

@@ -60,6 +60,15 @@ def test_removed_bytes_equal_brute_force(spark, length):
     assert len(rows) == len(texts)
 
 
+def test_repeats_under_null_and_shared_ids(spark):
+    texts = passages()
+    for ids in ([None] * len(texts), [1] * len(texts), [None if i % 3 else i % 4 for i in range(len(texts))]):
+        rows = remove_repeats(spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string"), 200).collect()
+        expected = brute_removal(texts, 200)
+        assert sorted((repr(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in rows) == sorted(
+            (repr(i), *expected[d]) for d, i in enumerate(ids))
+
+
 def test_repeats_over_documents(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     expected = brute_removal([r.text for r in docs.orderBy("doc_id").collect()], 200)
