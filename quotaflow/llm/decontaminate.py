@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,11 @@ def words_in_order(part: list[bytes], passage: list[bytes]) -> int:
     return most
 
 
+def _stands_in(part: list[bytes], passage: list[bytes]) -> bool:
+    """Whether all words of ``part`` stand in ``passage`` one after another."""
+    return b" " + b" ".join(part) + b" " in b" " + b" ".join(passage) + b" "
+
+
 def words_found(part: list[bytes], passage: list[bytes], size: int = SHINGLE) -> int:
     """How many words of ``part`` are in ``passage``: in order and close together, or in unbroken runs of ``size``.
 
@@ -88,23 +94,42 @@ def words_found(part: list[bytes], passage: list[bytes], size: int = SHINGLE) ->
     return run if run == len(part) else max(run, words_in_order(part, passage))
 
 
+class Totals(NamedTuple):
+    """Number of test items and of their words, and how many items hold each word."""
+
+    items: int
+    words: int
+    holding: Counter
+
+    @classmethod
+    def of(cls, items: Iterable[tuple[int, str, str]]) -> Totals:
+        count, words, holding = 0, 0, Counter()
+        for _, question, answer in items:
+            own = _words(question) + _words(answer)
+            if len(own) > 1:
+                count, words = count + 1, words + len(own)
+                holding.update(set(own))
+        return cls(count, words, holding)
+
+
 class BenchmarkIndex:
     """BM25 index of test items; scores are shares of what an item scores against itself.
 
-    ``items`` has ``(item_id, question, answer)``.  Items with fewer words than
-    a shingle can't be told from ordinary text and are left out.
+    ``items`` has ``(item_id, question, answer)``; those of a single word are
+    left out, since any text may hold it.  The weights are those of the whole benchmark, described by ``totals``
+    if ``items`` is a share of it.
     """
 
-    def __init__(self, items: list[tuple[int, str, str]], threshold: float):
+    def __init__(self, items: list[tuple[int, str, str]], threshold: float, totals: Totals | None = None):
         self.threshold = threshold
-        parts = [(i, _words(q), _words(a)) for i, q, a in items]
-        self.items = [p for p in parts if len(p[1]) + len(p[2]) >= SHINGLE]
+        self.items = [p for p in ((i, _words(q), _words(a)) for i, q, a in items) if len(p[1]) + len(p[2]) > 1]
+        totals = totals or Totals.of(items)
         counts = [Counter(q + a) for _, q, a in self.items]
         lengths = [sum(c.values()) for c in counts]
         self.longest = max(lengths, default=SHINGLE)
-        mean = sum(lengths) / max(1, len(lengths))
+        mean = totals.words / max(1, totals.items)
         docs = Counter(w for c in counts for w in c)
-        idf = {w: log(1 + (len(counts) - n + 0.5) / (n + 0.5)) for w, n in docs.items()}
+        idf = {w: log(1 + (totals.items - totals.holding[w] + 0.5) / (totals.holding[w] + 0.5)) for w in docs}
         postings = defaultdict(list)
         for i, (own, length) in enumerate(zip(counts, lengths)):
             weights = {w: idf[w] * n * (K1 + 1) / (n + K1 * (1 - B + B * length / mean)) for w, n in own.items()}
@@ -231,7 +256,11 @@ def _leaks(index: BenchmarkIndex, column: pa.Array, min_question: float, min_ans
             asked = in_question / len(question) if question else 1.0
             told = in_answer / len(answer) if answer else 1.0
             missing = len(question) + len(answer) - in_question - in_answer
-            if missing > 1 and (asked < min_question or told < min_answer):
+            if len(question) + len(answer) < SHINGLE:
+                # So short an item is told from ordinary text only if it stands there word for word.
+                if not _stands_in(question + answer, passage):
+                    continue
+            elif missing > 1 and (asked < min_question or told < min_answer):
                 continue
             known = found[row].get(item_id)
             if known is None or (asked + told, score) > (known["question_overlap"] + known["answer_overlap"], known["score"]):
@@ -250,18 +279,19 @@ def find_leaks(
     item is found if a passage reaches ``threshold`` of the item's own BM25
     score and has the given shares of the words of its question and answer, in
     order or in runs of five.  One missing word in all is always forgiven, since
-    it can be a large share of a short part.  Items are sent to the tasks in
-    shares of bounded size, each indexed on its own.  A null or empty text has
-    no leaks.
+    it can be a large share of a short part; but an item of under five words has
+    to stand in the text word for word.  Items are sent to the tasks in shares of
+    bounded size, with weights taken over all of them.  A null or empty text has no leaks.
     """
     items = items.select(
         F.col("item_id").cast("long"), F.coalesce("question", F.lit("")).alias("question"),
         F.coalesce("answer", F.lit("")).alias("answer")).distinct()
     shares = -(-items.count() // SHARE_ITEMS) or 1
+    totals = Totals.of(items.toLocalIterator())
 
     def leaks_of(share: int) -> Column:
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shares)) == share).collect()
-        index = BenchmarkIndex(sorted(tuple(r) for r in own), threshold)
+        index = BenchmarkIndex(sorted(tuple(r) for r in own), threshold, totals)
 
         def emit(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for column in batches:
