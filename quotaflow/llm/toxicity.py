@@ -63,41 +63,39 @@ def hashed_terms(text: Column) -> Column:
     return arrow_column(emit, T.ArrayType(T.IntegerType()), text)
 
 
-def evidence(terms: np.ndarray, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    """Likelihood-ratio statistic of each hashed word's presence against the label."""
-    def surprise(found, expected):
-        return found * np.log(np.maximum(found, 1e-12) / np.maximum(expected, 1e-12))
+def fit(
+    term_lists: list[np.ndarray], labels: np.ndarray, min_docs: int = 5, kept: int = 1500, epochs: int = 20, **settings: float
+) -> FactorizationMachine:
+    """Learn the words that tell most about the label, alone or together with others.
 
-    docs = np.bincount(terms, minlength=1 << HASH_BITS).astype(float)
-    toxic = np.bincount(terms, labels[rows], minlength=1 << HASH_BITS)
-    share = labels.mean() if len(labels) else 0.0
-    inside = surprise(toxic, docs * share) + surprise(docs - toxic, docs * (1 - share))
-    rest, rest_toxic = len(labels) - docs, labels.sum() - toxic
-    return 2 * (inside + surprise(rest_toxic, rest * share) + surprise(rest - rest_toxic, rest * (1 - share)))
+    A few passes over all words in at least ``min_docs`` documents give each a
+    first weight and vector.  The ``kept`` words with the largest are then
+    learned anew, so that the many others don't blur the result.
+    """
+    docs = np.bincount(np.concatenate([np.zeros(0, np.int64), *term_lists]), minlength=1 << HASH_BITS)
+    common = np.flatnonzero(docs >= min_docs)
+    first = _descend(term_lists, labels, common, 3, **settings)
+    telling = np.abs(first.weights) + (first.factors ** 2).sum(axis=1)
+    chosen = np.sort(common[np.argsort(-telling, kind="stable")[:kept]])
+    return _descend(term_lists, labels, chosen, epochs, **settings)
 
 
-def fit(
-    term_lists: list[np.ndarray], labels: np.ndarray, min_evidence: float = 16.0, epochs: int = 30, rate: float = 0.1,
+def _descend(
+    term_lists: list[np.ndarray], labels: np.ndarray, chosen: np.ndarray, epochs: int, rate: float = 0.1,
     weight_decay: float = 1e-3, factor_decay: float = 1e-2, seed: int = 7,
 ) -> FactorizationMachine:
-    """Fit by AdaGrad steps on the log loss.
-
-    Only words whose presence tells something about the label are learned:
-    those with a likelihood-ratio statistic of ``min_evidence`` or more.
-    """
+    """Fit the ``chosen`` words by AdaGrad steps on the log loss."""
     place = np.full(1 << HASH_BITS, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
     rng = np.random.default_rng(seed)
-    rows = np.repeat(np.arange(len(labels)), [len(t) for t in term_lists])
-    terms = np.concatenate(term_lists) if term_lists else np.zeros(0, np.int64)
-    common = np.flatnonzero(evidence(terms, rows, labels) >= min_evidence)
-    place[common] = np.arange(len(common))
-    known = place[terms] >= 0
-    terms, rows = place[terms[known]], rows[known]
-    ends = np.searchsorted(rows, np.arange(len(labels) + 1))
-
-    weights, factors, bias = np.zeros(len(common)), rng.normal(0, 0.01, (len(common), FACTORS)), 0.0
-    sum_w, sum_v, sum_b = np.full(len(common), 1e-3), np.full((len(common), FACTORS), 1e-3), 1e-3
-    for _ in range(epochs if len(common) else 0):
+    own_terms = [place[t] for t in term_lists]
+    own_terms = [t[t >= 0] for t in own_terms]
+    terms = np.concatenate([np.zeros(0, np.int32), *own_terms])
+    ends = np.cumsum([0, *map(len, own_terms)])
+
+    weights, factors, bias = np.zeros(len(chosen)), rng.normal(0, 0.01, (len(chosen), FACTORS)), 0.0
+    sum_w, sum_v, sum_b = np.full(len(chosen), 1e-3), np.full((len(chosen), FACTORS), 1e-3), 1e-3
+    for _ in range(epochs if len(chosen) else 0):
         for batch in np.array_split(rng.permutation(len(labels)), max(1, len(labels) // 64)):
             own = np.concatenate([np.arange(ends[i], ends[i + 1]) for i in batch])
             row = np.repeat(np.arange(len(batch)), ends[batch + 1] - ends[batch])

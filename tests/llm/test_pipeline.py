@@ -2,12 +2,14 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotaflow.llm.language import detect_language, train_language_model
 from quotaflow.llm.toxicity import toxicity_score, train_toxicity
+from quotaflow.llm.training import fold
 
 
 @pytest.fixture(scope="module")
@@ -50,3 +52,18 @@ def test_models_without_anything_to_learn_from(spark):
     labels = spark.createDataFrame([(1, 0), (7, 1)], "doc_id long, toxic int")
     scores = [r[0] for r in docs.select(toxicity_score(F.col("text"), train_toxicity(docs, labels))).collect()]
     assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
+
+
+def test_toxicity_is_learned_from_words_that_tell_only_together(spark):
+    # Made-up words; a text is toxic exactly if it has both of the first two or neither.
+    rng = np.random.default_rng(2)
+    filler = [f"filler{chr(97 + i // 20)}{chr(97 + i % 20)}" for i in range(200)]
+    rows = []
+    for i in range(5000):
+        first, second = rng.integers(0, 2, 2)
+        words = [*rng.choice(filler, 12), *["quibble"] * int(first), *["zephyr"] * int(second)]
+        rows.append((i, " ".join(rng.permutation(words)), int(first == second)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = train_toxicity(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    held_out = table.where(fold(F.col("doc_id")) == 0).select(((toxicity_score(F.col("text"), machine) >= 0.5).cast("int") == F.col("toxic")).alias("right"))
+    assert held_out.agg(F.avg(F.col("right").cast("int"))).first()[0] > 0.9
