@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -104,26 +105,80 @@ class Flow:
         return self.lines
 
 
+def _attributes(attrs: str) -> dict[str, str]:
+    return {k.lower(): (v or "").strip("\"'").lower() for k, v in ATTRIBUTE.findall(attrs)}
+
+
 def _hidden(name: str, attrs: str) -> bool:
-    if name in HIDDEN:
+    if name in HIDDEN or name == "dialog" and "open" not in _attributes(attrs):
         return True
-    if not attrs or not re.search("hidden|style|dialog", attrs, re.I):
+    if not attrs or not re.search("hidden|style", attrs, re.I):
         return False
-    values = {k.lower(): (v or "").strip("\"'").lower() for k, v in ATTRIBUTE.findall(attrs)}
+    values = _attributes(attrs)
     style = re.sub(r"\s", "", values.get("style", ""))
     return "hidden" in values or "display:none" in style or "visibility:hidden" in style
 
 
-def _table_lines(rows: list[list[list[str]]]) -> Iterator[str]:
-    """Rows of cells, each a list of lines, with the columns aligned."""
-    widths: list[int] = []
-    for row in rows:
-        for i, cell in enumerate(row):
-            width = min(max(map(len, cell), default=0), MAX_CELL_PADDING)
-            widths[i:i + 1] = [max(widths[i], width) if i < len(widths) else width]
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
-            yield "  ".join((cell[k] if k < len(cell) else "").ljust(widths[i]) for i, cell in enumerate(row)).rstrip()
+class Table:
+    """Rows of cells, each a list of lines and the number of columns that it spans."""
+
+    def __init__(self):
+        self._rows: list[list[tuple[list[str], int]]] = []
+        # Of each column: in how many more rows a cell from above stands in it.
+        self._below: list[int] = []
+        self._column = 0
+
+    def add_row(self) -> None:
+        self._skip(to_end=True)
+        self._rows.append([])
+        self._column = 0
+
+    def _skip(self, to_end: bool = False) -> None:
+        """Leave columns empty in which a cell from above stands; ``to_end`` also those that the row lacks."""
+        while self._column < len(self._below) and (self._below[self._column] or to_end):
+            if self._rows:
+                self._rows[-1].append(([], 1))
+            self._below[self._column] = max(0, self._below[self._column] - 1)
+            self._column += 1
+
+    def add_cell(self, lines: list[str], columns: int, rows: int) -> None:
+        if not self._rows:
+            self.add_row()
+        self._skip()
+        self._rows[-1].append((lines, columns))
+        end = self._column + columns
+        self._below += [0] * (end - len(self._below))
+        self._below[self._column:end] = [rows - 1] * columns
+        self._column = end
+
+    def lines(self) -> Iterator[str]:
+        """The rows as text with the columns aligned; a cell over several columns doesn't widen them."""
+        widths = [0] * len(self._below)
+        for row in self._rows:
+            column = 0
+            for cell, span in row:
+                if span == 1 and cell:
+                    widths[column] = max(widths[column], min(max(map(len, cell)), MAX_CELL_PADDING))
+                column += span
+        for row in self._rows:
+            places, column = [], 0
+            for cell, span in row:
+                if cell:
+                    places.append((cell, sum(widths[:column]) + 2 * column))
+                column += span
+            for k in range(max((len(cell) for cell, _ in places), default=0)):
+                line = ""
+                for cell, at in places:
+                    if k < len(cell) and cell[k]:
+                        line = (line + "  " if line else "").ljust(at) + cell[k]
+                yield line
+
+
+def _spans(attrs: str) -> tuple[int, int]:
+    """Columns and rows that a cell spans, within the limits that HTML sets."""
+    values = _attributes(attrs) if "span" in attrs.lower() else {}
+    number = lambda name: int(values.get(name, "")) if re.fullmatch("[0-9]{1,9}", values.get(name, "")) else 1
+    return min(max(number("colspan"), 1), 1000), min(max(number("rowspan"), 1), 65534)
 
 
 class Page:
@@ -131,11 +186,16 @@ class Page:
 
     def __init__(self):
         self._open: list[str] = []
+        # How often each element is open, so that stray end tags needn't be looked for.
+        self._count: Counter[str] = Counter()
+        # Depths of closed <details>, of which only the summary shows.
+        self._folded: list[int] = []
         self._hidden_from: int | None = None
         self._flow = Flow()
         self._lists: list[tuple[int, str, str]] = []
-        # Of each open table: the flow around it and its rows.
-        self._tables: list[tuple[Flow, list[list[list[str]]]]] = []
+        # Of each open table: the flow around it and its cells.
+        self._tables: list[tuple[Flow, Table]] = []
+        self._spans: list[tuple[int, int]] = []
         self._pre = 0
         # The open drawings and formulas, and the elements with text in drawings.
         self._foreign: list[str] = []
@@ -175,13 +235,16 @@ class Page:
     def _text(self, raw: str) -> None:
         if raw and self._open and self._open[-1] == "head" and raw.strip():
             self._close()
-        if raw and self._hidden_from is None and self._foreign[-1:] != ["svg"]:
+        if raw and self._hidden_from is None and self._foreign[-1:] != ["svg"] and not self._in_fold():
             text = html.unescape(raw) if "&" in raw else raw
             if self._pre:
                 self._flow.verbatim(text)
             elif not self._tables or self._open[-1] not in ("table", "tr", "tbody", "thead", "tfoot") or text.strip():
                 self._flow.text(text)
 
+    def _in_fold(self) -> bool:
+        return bool(self._folded) and len(self._open) == self._folded[-1]
+
     def _typed(self, text: str) -> None:
         """Text shown as it is typed, on lines of its own."""
         if text and self._hidden_from is None:
@@ -193,7 +256,7 @@ class Page:
         if self._open and self._open[-1] == "head" and name not in IN_HEAD:
             self._close()
         ended, scope = IMPLIED_END.get(name, (frozenset(), frozenset()))
-        if ended:
+        if any(self._count[e] for e in ended):
             last = None
             for i in range(len(self._open) - 1, -1, -1):
                 if self._open[i] in scope:
@@ -208,17 +271,20 @@ class Page:
             self._begin("tr", "")
         if self._hidden_from is None:
             if name in VOID:
-                if name in ("br", "hr"):
+                if name in ("br", "hr") and not self._in_fold():
                     if name == "br":
                         self._flow._start(False)
                     self._flow.end_line(name == "hr")
                 return
-            if _hidden(name, attrs) or self._foreign and name in NOT_DRAWN:
+            if _hidden(name, attrs) or self._foreign and name in NOT_DRAWN or self._in_fold() and name != "summary":
                 self._hidden_from = len(self._open)
             else:
                 self._show(name, attrs)
         if name not in VOID:
             self._open.append(name)
+            self._count[name] += 1
+            if name == "details" and self._hidden_from is None and "open" not in _attributes(attrs):
+                self._folded.append(len(self._open))
             if name in FOREIGN or self._foreign and name in DRAWN:
                 self._foreign.append(name)
 
@@ -236,18 +302,19 @@ class Page:
             if self._lists:
                 self._lists[-1] = (number + 1, kind, indent)
         elif name == "table":
-            self._tables.append((self._flow, []))
+            self._tables.append((self._flow, Table()))
         elif name == "tr" and self._tables:
-            self._tables[-1][1].append([])
+            self._tables[-1][1].add_row()
         elif name in ("td", "th") and self._tables:
             self._flow = Flow()
+            self._spans.append(_spans(attrs))
         elif name == "pre":
             self._pre += 1
 
     def _end(self, name: str) -> None:
-        if name == "p" and "p" not in self._open:
+        if name == "p" and not self._count["p"]:
             self._begin("p", "")
-        for i in range(len(self._open) - 1, -1, -1):
+        for i in range(len(self._open) - 1, -1, -1) if self._count[name] else ():
             if self._open[i] == name:
                 while len(self._open) > i:
                     self._close()
@@ -256,7 +323,10 @@ class Page:
                 return
 
     def _close(self) -> None:
+        if self._in_fold():
+            self._folded.pop()
         name = self._open.pop()
+        self._count[name] -= 1
         drawn = bool(self._foreign) and name == self._foreign[-1]
         if drawn:
             self._foreign.pop()
@@ -269,14 +339,11 @@ class Page:
         elif self._open and self._open[-1] in APART:
             self._flow.text(" ")
         if name in ("td", "th") and self._tables:
-            rows = self._tables[-1][1]
-            if not rows:
-                rows.append([])
-            rows[-1].append(self._flow.finish())
+            self._tables[-1][1].add_cell(self._flow.finish(), *self._spans.pop())
             self._flow = self._tables[-1][0]
         elif name == "table" and self._tables:
-            self._flow, rows = self._tables.pop()
-            for line in _table_lines(rows):
+            self._flow, table = self._tables.pop()
+            for line in table.lines():
                 if line:
                     self._flow.verbatim(line)
                     self._flow.end_line()
@@ -292,8 +359,8 @@ class Page:
 def visible_text(source: Column) -> Column:
     """The visible text of an HTML page.
 
-    Scripts, styles, the head and elements hidden by attribute or inline style
-    are left out.  Broken markup is read as far as it goes: an unclosed element
+    Scripts, styles, the head, closed dialogs and details, and elements hidden
+    by attribute or inline style are left out.  Broken markup is read as far as it goes: an unclosed element
     ends with the page.  A null page gives null, an empty one an empty text.
     """
 
