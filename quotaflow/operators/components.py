@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from quotaflow.session import drop_materialized, materialize
 
 
+def _written(least: DataFrame) -> DataFrame:
+    """The smallest neighbour of each node as a table: Spark can split a busy node only if no side is an aggregation."""
+    return materialize(least, "least")
+
+
 def _stars(edges: DataFrame) -> DataFrame:
     """One contraction step: every node's neighbours are linked to the smallest of them.
 
@@ -15,11 +20,11 @@ def _stars(edges: DataFrame) -> DataFrame:
     then the smaller ones do.  Components stay the same while paths halve.
     """
     both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    least = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_least"))
+    least = _written(both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("_least")))
     large = both.join(least, "src").where(F.col("dst") > F.col("src")).select(
         F.col("dst").alias("src"), F.col("_least").alias("dst"))
     # Edges now point from the larger to the smaller node.
-    root = large.groupBy("src").agg(F.min("dst").alias("_least"))
+    root = _written(large.groupBy("src").agg(F.min("dst").alias("_least")))
     linked = large.join(root, "src")
     small = linked.where(F.col("dst") != F.col("_least")).select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
     return small.union(root.select("src", F.col("_least").alias("dst"))).distinct()
@@ -32,8 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and loops allowed.  Each round writes its edges to the shared checkpoint
     folder and the loop ends only when a round changes nothing, so a result is
     always complete.  The rounds needed grow with the logarithm of the longest
-    path.  No row holds more than one edge and all grouping is by partial
-    minimum, so a node with very many neighbours is no bottleneck.
+    path.  No row holds more than one edge, all grouping is by partial
+    minimum, and the joins can be split, so a node with very many neighbours is
+    no bottleneck.
     """
     larger, smaller = F.greatest("src", "dst"), F.least("src", "dst")
     current = materialize(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotaflow.functions.dates import month_key, month_range, ts_literal
 from quotaflow.functions.money import MONEY, exact_sum_decimal
 from quotaflow.functions.rounding import round_exact, round_scaled_even
+from quotaflow.session import materialize
 from quotaflow.sources.comp_plan import FALLBACK_RULE, RULE_FIELDS, validate_plan
 from quotaflow.sources.loaders import CALL_LOG_REQUIRED, require_columns
 
@@ -118,7 +119,8 @@ def compensation_dated_plan(call_log: DataFrame, history: DataFrame) -> DataFram
     Of a territory's rules that began by then, the latest counts, and of equal
     dates the last one entered.  Without one the fallback rule applies.
     """
-    split = revenue_split(call_log)
+    # Read three times below; the log itself only once.
+    split = materialize(revenue_split(call_log), "revenue-split")
     months = split.select("Period", "Territory").distinct()
     started = F.col("Valid_From") <= F.to_date(F.concat("Period", F.lit("-01")))
     rules = months.join(history, "Territory").where(started).groupBy("Period", "Territory").agg(
@@ -143,11 +145,12 @@ def late_pay_adjustments(call_log: DataFrame, plan: DataFrame) -> DataFrame:
     late = F.col("Logged_At").cast("timestamp_ntz") >= closes
     keys = ["Period", "Rep_Name", "Territory"]
     kinds = ("Retention", "Acquisition")
-    sums = log.groupBy(month_key(F.col("Date")).alias("Period"), "Rep_Name", "Territory").agg(
+    # Priced twice below; the log is read only once.
+    sums = materialize(log.groupBy(month_key(F.col("Date")).alias("Period"), "Rep_Name", "Territory").agg(
         F.count_if(late).alias("Late_Rows"),
         *[exact_sum_decimal(F.col("Revenue"), F.col("Revenue_Type") == k).alias(f"final_{k}") for k in kinds],
         *[exact_sum_decimal(F.col("Revenue"), (F.col("Revenue_Type") == k) & ~late).alias(f"paid_{k}") for k in kinds],
-    ).where("Late_Rows > 0")
+    ).where("Late_Rows > 0"), "late-revenue")
     rules = validate_plan(plan)
 
     def pay(state: str) -> DataFrame:

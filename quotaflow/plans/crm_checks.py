@@ -255,12 +255,16 @@ def touches_to_conversion(call_log: DataFrame, activities: DataFrame) -> DataFra
         F.struct("Date", "Call_ID")).alias("won"))
     touches = calls.select("Account_ID", F.lit(True).alias("is_call"), F.col("Call_ID").alias("id"), F.col("Date").alias("at")).union(
         activities.select("Account_ID", F.lit(False), "Activity_ID", crm_timestamp("Activity_Date")).dropna()).distinct()
-    before = F.when(F.col("is_call"), F.col("at") < F.col("won.Converted_At")).otherwise(
-        F.to_date("at") < F.to_date("won.Converted_At"))
-    led = touches.join(won, "Account_ID").where(before).groupBy("Account_ID").agg(
-        F.count_if("is_call").alias("calls"), F.count_if(~F.col("is_call")).alias("activities"),
-        F.to_date(F.min("at")).alias("first"))
     day = F.to_date("won.Converted_At")
+    # Days before the conversion count as a whole, so a busy account meets its conversion with a row per day.  Only
+    # on the day itself do the times of its calls matter.
+    daily = touches.groupBy("Account_ID", F.to_date("at").alias("day")).agg(
+        F.count_if("is_call").alias("calls"), F.count_if(~F.col("is_call")).alias("activities"))
+    same_day = touches.where("is_call").select("Account_ID", F.to_date("at").alias("day"), "at").join(
+        won.select("Account_ID", day.alias("day"), F.col("won.Converted_At").alias("until")), ["Account_ID", "day"]
+    ).where("at < until").groupBy("Account_ID", "day").agg(F.count(F.lit(1)).alias("calls"), F.lit(0).cast("bigint").alias("activities"))
+    led = daily.join(won, "Account_ID").where(F.col("day") < day).select(*daily.columns).unionByName(same_day).groupBy("Account_ID").agg(
+        F.sum("calls").alias("calls"), F.sum("activities").alias("activities"), F.min("day").alias("first"))
     first = F.coalesce("first", day)
     return won.join(led, "Account_ID", "left").select(
         "Account_ID", "won.*", F.coalesce("calls", F.lit(0)).alias("Calls_Before"),
