@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotaflow.plans import account_model
 from quotaflow.plans import businesses as biz
 from quotaflow.plans import call_patterns as pat
 from quotaflow.plans import call_sheet as cs
@@ -35,6 +36,7 @@ from quotaflow.streaming.sources import table_stream
 RUN_DATE = "2026-01-01"
 REPORT_DAY = "2025-06-16"
 PAY_PERIOD = "2025-06"
+SCORED_MONTH = "2025-12"
 HISTORY_FIRST = "2025-12-01"
 HISTORY_LAST = "2025-12-31"
 CAPACITY = 25
@@ -427,6 +429,12 @@ def conversion_likelihood(spark, data_dir):
     return win_model.conversion_likelihood(_t(spark, data_dir, "opportunities"), _t(spark, data_dir, "accounts"))
 
 
+def account_conversion_scores(spark, data_dir, month=SCORED_MONTH):
+    """Learned probability that each account converts in a month, from what was logged before it."""
+    return account_model.account_conversion_scores(
+        _t(spark, data_dir, "accounts"), _t(spark, data_dir, "activities"), _t(spark, data_dir, "call_log"), f"{month}-01")
+
+
 # Streaming jobs: each run streams the export folder into fresh output and
 # checkpoint folders under the shared checkpoint folder, then returns the
 # final table.

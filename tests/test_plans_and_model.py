@@ -29,7 +29,7 @@ def test_rank_has_no_unpartitioned_window_over_rows(spark, sf01):
 def test_win_model_is_deterministic_and_learns(spark, data_root):
     folder = f"{data_root}/sf0.1"
     opps, accounts = read_table(spark, folder, "opportunities"), read_table(spark, folder, "accounts")
-    auc = win_model.holdout_auc(opps, accounts)
+    _, auc = win_model.train_and_score(opps, accounts)
     assert auc >= 0.60
     first = {r.Opportunity_ID: r.Win_Probability for r in win_model.conversion_likelihood(opps, accounts).collect()}
     again = {r.Opportunity_ID: r.Win_Probability for r in win_model.conversion_likelihood(opps, accounts).collect()}
