@@ -116,7 +116,16 @@ def _hidden(name: str, attrs: str) -> bool:
         return False
     values = _attributes(attrs)
     style = re.sub(r"\s", "", values.get("style", ""))
-    return "hidden" in values or "display:none" in style or "visibility:hidden" in style
+    return "hidden" in values or "display:none" in style
+
+
+def _visibility(attrs: str) -> bool | None:
+    """Whether an element's style shows or hides its text, if it says so.  Unlike other hiding, parts can undo it."""
+    if "visibility" not in attrs.lower():
+        return None
+    style = re.sub(r"\s", "", _attributes(attrs).get("style", ""))
+    stated = re.findall("(?:^|;)visibility:(visible|hidden|collapse)", style)
+    return stated[-1] == "visible" if stated else None
 
 
 class Table:
@@ -191,6 +200,8 @@ class Page:
         # Depths of closed <details>, of which only the summary shows.
         self._folded: list[int] = []
         self._hidden_from: int | None = None
+        # Depths of the open elements that state whether they are visible, and what they state.
+        self._visible: list[tuple[int, bool]] = []
         self._flow = Flow()
         self._lists: list[tuple[int, str, str]] = []
         # Of each open table: the flow around it and its cells.
@@ -235,19 +246,22 @@ class Page:
     def _text(self, raw: str) -> None:
         if raw and self._open and self._open[-1] == "head" and raw.strip():
             self._close()
-        if raw and self._hidden_from is None and self._foreign[-1:] != ["svg"] and not self._in_fold():
+        if raw and self._shown() and self._foreign[-1:] != ["svg"] and not self._in_fold():
             text = html.unescape(raw) if "&" in raw else raw
             if self._pre:
                 self._flow.verbatim(text)
             elif not self._tables or self._open[-1] not in ("table", "tr", "tbody", "thead", "tfoot") or text.strip():
                 self._flow.text(text)
 
+    def _shown(self) -> bool:
+        return self._hidden_from is None and (not self._visible or self._visible[-1][1])
+
     def _in_fold(self) -> bool:
         return bool(self._folded) and len(self._open) == self._folded[-1]
 
     def _typed(self, text: str) -> None:
         """Text shown as it is typed, on lines of its own."""
-        if text and self._hidden_from is None:
+        if text and self._shown():
             self._flow.end_line()
             self._flow.verbatim(text.removeprefix("\n"))
             self._flow.end_line()
@@ -271,7 +285,7 @@ class Page:
             self._begin("tr", "")
         if self._hidden_from is None:
             if name in VOID:
-                if name in ("br", "hr") and not self._in_fold():
+                if name in ("br", "hr") and self._shown() and not self._in_fold():
                     if name == "br":
                         self._flow._start(False)
                     self._flow.end_line(name == "hr")
@@ -283,6 +297,9 @@ class Page:
         if name not in VOID:
             self._open.append(name)
             self._count[name] += 1
+            visible = _visibility(attrs)
+            if visible is not None:
+                self._visible.append((len(self._open), visible))
             if name == "details" and self._hidden_from is None and "open" not in _attributes(attrs):
                 self._folded.append(len(self._open))
             if name in FOREIGN or self._foreign and name in DRAWN:
@@ -325,6 +342,8 @@ class Page:
     def _close(self) -> None:
         if self._in_fold():
             self._folded.pop()
+        if self._visible and self._visible[-1][0] == len(self._open):
+            self._visible.pop()
         name = self._open.pop()
         self._count[name] -= 1
         drawn = bool(self._foreign) and name == self._foreign[-1]
@@ -360,8 +379,9 @@ def visible_text(source: Column) -> Column:
     """The visible text of an HTML page.
 
     Scripts, styles, the head, closed dialogs and details, and elements hidden
-    by attribute or inline style are left out.  Broken markup is read as far as it goes: an unclosed element
-    ends with the page.  A null page gives null, an empty one an empty text.
+    by attribute or inline style are left out.  Broken markup is read as far as
+    it goes: an unclosed element ends with the page.  A null page gives null, an
+    empty one an empty text.
     """
 
     def render(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
