@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotaflow.plans.crm_checks import missed_follow_ups
 from quotaflow.sources.tables import read_table
-from quotaflow.streaming.follow_ups import run_follow_up_alerts
+from quotaflow.streaming.follow_ups import FollowUpAlerts, run_follow_up_alerts
 from quotaflow.streaming.schemas import CALL_LOG_SCHEMA
 from quotaflow.streaming.sources import export_stream
 from tests.compare import assert_same
@@ -59,3 +59,14 @@ def test_alerts_of_an_empty_log(spark, sf01, tmp_path):
     table = run_follow_up_alerts(export_stream(spark, str(tmp_path / "inbox"), CALL_LOG_SCHEMA), read_table(spark, sf01, "activities"),
                                  str(tmp_path / "alerts"), str(tmp_path / "checkpoint"))
     assert table.current(spark, "2026-01-01").count() == 0
+
+
+def test_follow_ups_are_found_on_each_allowed_day_without_copies_per_day(spark, tmp_path):
+    table = FollowUpAlerts(str(tmp_path / "alerts"), days=14)
+    first = dt.date(2025, 3, 1)
+    days = [first + dt.timedelta(n) for n in range(60)]
+    calls = spark.createDataFrame([(n, 7, day) for n, day in enumerate(days[:30])], "Call_ID long, Account_ID long, Call_Day date")
+    contacts = spark.createDataFrame([(7, day) for day in days] + [(8, first)], "Account_ID long, Contact_Day date")
+    found = {(r.Call_ID, r.Contact_Day) for r in table._follow_ups(calls, contacts).collect()}
+    assert found == {(n, days[n + after]) for n in range(30) for after in range(1, 15)}
+    assert max(r["count"] for r in table._asked(calls).groupBy("Call_ID").count().collect()) == 2
