@@ -118,6 +118,17 @@ def test_history_scores_each_day_as_of_its_midnight(spark, four):
     assert hist.where(F.col("Run_Date") == "2026-03-03").count() == 4
 
 
+def test_history_sorts_a_bounded_number_of_prospects_per_task(spark, monkeypatch, capsys):
+    rows = [(i, f"P{i}", f"Rep {i % 5}", "East", "Winback", _day(60 + i % 90), float(i % 7), 10.0 * i, 99.0 * i, 0.1) for i in range(200)]
+    prospects = spark.createDataFrame(rows, SCHEMA)
+    whole = cs.call_sheet_history(prospects, "2025-12-01", "2025-12-10", 3).collect()
+    monkeypatch.setattr(cs, "SORTED_PER_TASK", 100)
+    spread = cs.call_sheet_history(prospects, "2025-12-01", "2025-12-10", 3)
+    spread.explain()
+    assert ", 21), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert spread.collect() == whole
+
+
 def test_roster_capacity(spark, four):
     roster = spark.createDataFrame(
         [("Rep A", "East", 1, "M", dt.date(2020, 1, 1), True), ("Rep B", "West", 0, "M", dt.date(2020, 1, 1), True)],
