@@ -63,6 +63,17 @@ def test_misspelled_names_of_any_length(spark):
     assert {tuple(r) for r in biz.misspelled_account_duplicates(accounts).collect()} == plain_pairs([r[:2] for r in rows])
 
 
+def test_keys_of_names_are_never_broadcast(spark, capsys):
+    # Hundreds of keys a name don't fit into the driver's memory, however small the table of names is.
+    accounts = spark.createDataFrame(
+        [(1, "Northern Lights Bakery", "East", 1), (2, "Northern Light Bakery", "East", 2)],
+        "Account_ID long, Account_Name string, Territory string, Export_Seq long")
+    pairs = biz.misspelled_account_duplicates(accounts)
+    pairs.explain()
+    assert capsys.readouterr().out.count("SortMergeJoin [key") == 2
+    assert [tuple(r) for r in pairs.collect()] == [("northern light bakery", "northern lights bakery", 1, 1, 1, 2, 1)]
+
+
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 def test_business_master_merges_linked_accounts(spark, data_root, data):
     folder = os.path.join(data_root, data)
